@@ -32,14 +32,18 @@ def build_session(master: str | None = None, app_name: str = "flowcut", conf: di
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``; raises when unset."""
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    """The shared folder named by ``spark.checkpoint.dir``.
+
+    When the session names none (a single-machine session), a fresh local
+    folder is made and set as the session's checkpoint folder, so later calls
+    agree.  Clusters must name a shared folder.
+    """
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
+        import tempfile
+
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="flowcut-"))
         path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; jobs need a shared folder for intermediate tables"
-        )
     return path.rstrip("/")
 
 
@@ -90,3 +94,10 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(root)))
     spark.sparkContext.addPyFile(archive)
     spark._flowcut_shipped = True
+
+
+def prepare(spark: SparkSession) -> SparkSession:
+    """Ready a session for the jobs: shared folder known, package on the executors."""
+    shared_dir(spark)
+    ship_package(spark)
+    return spark

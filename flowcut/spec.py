@@ -15,6 +15,7 @@ from dataclasses import dataclass
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # A decimal number: optional sign, digits with an optional fraction, optional exponent.
 DECIMAL_PATTERN = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
@@ -76,7 +77,7 @@ def parse_spec(version: str, mode: str | None = None, limit_text: str | None = N
     return BlockSpec(mode, float(text))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _format_g_udf(values: pd.Series) -> pd.Series:
     return values.map(lambda v: None if pd.isna(v) else format_g(float(v)))
 
