@@ -84,16 +84,18 @@ def packet_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tcp_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    g = FT.tcp_group()
+    g = F.col("tcp")
     names = {
         "win_c2s": g["wins"]["c2s"], "win_s2c": g["wins"]["s2c"],
         "total_ack": g["f_total"]["ack"], "total_psh": g["f_total"]["psh"], "total_syn": g["f_total"]["syn"],
         "s2d_ack": g["f_s2d"]["ack"], "s2d_psh": g["f_s2d"]["psh"], "s2d_syn": g["f_s2d"]["syn"],
         "d2s_ack": g["f_d2s"]["ack"], "d2s_psh": g["f_d2s"]["psh"], "d2s_syn": g["f_d2s"]["syn"],
     }
-    return kept_flows(spark, data_dir).select(
-        "capture", "seq", FT.is_tcp().alias("is_tcp"),
-        *[c.cast("bigint").alias(name) for name, c in names.items()],
+    grouped = kept_flows(spark, data_dir).select(
+        "capture", "seq", FT.is_tcp().alias("is_tcp"), FT.tcp_group().alias("tcp")
+    )
+    return grouped.select(
+        "capture", "seq", "is_tcp", *[c.cast("bigint").alias(name) for name, c in names.items()]
     )
 
 
