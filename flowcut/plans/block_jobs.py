@@ -127,3 +127,42 @@ def capture_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return names.join(counts, "capture", "left").select(
         "capture", F.coalesce("block_count", F.lit(0)).cast("bigint").alias("block_count")
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables as views) for the block ids, as a check
+# ---------------------------------------------------------------------------
+
+def anchored_blocks_sql(width: float, strict: bool = False, require_time: bool = False) -> str:
+    """Anchored time blocks of the flow table as a recursive query, one level per flow.
+
+    Output ``capture, seq, block_id, anchor, t`` plus the label and id
+    columns, one row per kept flow (copies included).
+    """
+    op = ">" if strict else ">="
+    time_filter = " AND first_seen IS NOT NULL" if require_time else ""
+    return f"""
+WITH RECURSIVE f AS MATERIALIZED (
+  SELECT capture, seq, coalesce(first_seen, 0) AS t,
+         coalesce(ndpi.proto, 'unknown') AS proto, coalesce(ndpi.category, 'unknown') AS cat,
+         CAST(coalesce(flow_id, 0) AS VARCHAR) AS id,
+         row_number() OVER (PARTITION BY capture ORDER BY seq) AS rn
+  FROM flows WHERE src_ip IS NOT NULL{time_filter}),
+w AS (
+  SELECT capture, rn, t AS anchor, CAST(0 AS BIGINT) AS block_id FROM f WHERE rn = 1
+  UNION ALL
+  SELECT f.capture, f.rn,
+         CASE WHEN f.t - w.anchor {op} {width!r} THEN f.t ELSE w.anchor END,
+         w.block_id + CAST(f.t - w.anchor {op} {width!r} AS INT)
+  FROM w JOIN f ON f.capture = w.capture AND f.rn = w.rn + 1)
+SELECT f.capture, f.seq, w.block_id, w.anchor, f.t, f.proto, f.cat, f.id
+FROM f JOIN w USING (capture, rn)"""
+
+
+TIME_BLOCKS_SQL = f"SELECT capture, seq, block_id FROM ({anchored_blocks_sql(0.5)})"
+TIME_BLOCKS_INCLUSIVE_SQL = (
+    f"SELECT capture, seq, block_id FROM ({anchored_blocks_sql(0.5, strict=True, require_time=True)})"
+)
+COUNT_BLOCKS_SQL = """
+SELECT capture, seq, (row_number() OVER (PARTITION BY capture ORDER BY seq) - 1) // 2 AS block_id
+FROM flows WHERE src_ip IS NOT NULL"""

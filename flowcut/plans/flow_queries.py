@@ -209,3 +209,54 @@ def flow_line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
         count(src).alias("kept_v2"),
         count(src & has_time).alias("kept_v1"),
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables as views), as a check of the projections
+# ---------------------------------------------------------------------------
+
+_KEPT = "FROM flows WHERE src_ip IS NOT NULL"
+
+NETWORK_FEATURES_SQL = f"""
+SELECT capture, seq, src_ip AS src, coalesce(dest_ip, '0.0.0.0') AS dst, coalesce(src_port, 0) AS sp,
+       coalesce(dst_port, 0) AS dp, coalesce(proto, 'UNK') AS proto, coalesce(ndpi.encrypted, 0) AS enc
+{_KEPT}"""
+
+CONTEXT_FEATURES_SQL = f"""
+SELECT capture, seq, coalesce(ndpi.hostname, 'none') AS host, coalesce(first_seen, 0) % 10000 AS start,
+       coalesce(duration, 0) AS dur
+{_KEPT}"""
+
+VOLUME_FEATURES_SQL = f"""
+SELECT capture, seq, coalesce(xfer.data_ratio, 0) AS ratio, coalesce(xfer.src2dst_packets, 0) AS s2d_pkts,
+       coalesce(xfer.src2dst_bytes, 0) AS s2d_bytes, coalesce(xfer.dst2src_packets, 0) AS d2s_pkts,
+       coalesce(xfer.dst2src_bytes, 0) AS d2s_bytes, coalesce(xfer.dst2src_goodput_bytes, 0) AS d2s_gp
+{_KEPT}"""
+
+TIMING_FEATURES_SQL = f"""
+SELECT capture, seq, coalesce(iat.flow_avg, 0) AS f_avg, coalesce(iat.flow_stddev, 0) AS f_std,
+       coalesce(iat.c_to_s_avg, 0) AS c2s_avg, coalesce(iat.c_to_s_max, 0) AS c2s_max,
+       coalesce(iat.s_to_c_avg, 0) AS s2c_avg
+{_KEPT}"""
+
+TCP_FEATURES_SQL = f"""
+SELECT capture, seq, coalesce(proto = 'TCP', false) AS is_tcp,
+       CASE WHEN proto = 'TCP' THEN coalesce(c_to_s_init_win, 0) END AS win_c2s,
+       CASE WHEN proto = 'TCP' THEN coalesce(s_to_c_init_win, 0) END AS win_s2c,
+       CASE WHEN proto = 'TCP' THEN coalesce(tcp_flags.ack_count, 0) END AS total_ack,
+       CASE WHEN proto = 'TCP' THEN coalesce(tcp_flags.psh_count, 0) END AS total_psh,
+       CASE WHEN proto = 'TCP' THEN coalesce(tcp_flags.syn_count, 0) END AS total_syn,
+       CASE WHEN proto = 'TCP' THEN coalesce(tcp_flags.src2dst_ack_count, 0) END AS s2d_ack,
+       CASE WHEN proto = 'TCP' THEN coalesce(tcp_flags.src2dst_psh_count, 0) END AS s2d_psh,
+       CASE WHEN proto = 'TCP' THEN coalesce(tcp_flags.src2dst_syn_count, 0) END AS s2d_syn,
+       CASE WHEN proto = 'TCP' THEN coalesce(tcp_flags.dst2src_ack_count, 0) END AS d2s_ack,
+       CASE WHEN proto = 'TCP' THEN coalesce(tcp_flags.dst2src_psh_count, 0) END AS d2s_psh,
+       CASE WHEN proto = 'TCP' THEN coalesce(tcp_flags.dst2src_syn_count, 0) END AS d2s_syn
+{_KEPT}"""
+
+FLOW_LABELS_SQL = f"""
+SELECT capture, seq, CAST(coalesce(flow_id, 0) AS VARCHAR) AS id, coalesce(ndpi.proto, 'unknown') AS proto,
+       coalesce(ndpi.category, 'unknown') AS cat
+{_KEPT}"""
+
+SHORT_TIMESTAMP_SQL = f"SELECT capture, seq, coalesce(first_seen, 0) % 10000 AS start {_KEPT}"

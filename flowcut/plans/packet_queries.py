@@ -159,3 +159,120 @@ def approx_heavy_servers(spark: SparkSession, data_dir: str, threshold: float =
     return sums.filter(F.col("est_bytes") >= F.lit(threshold * total)).select(
         "dest_ip", "est_bytes", (F.col("est_bytes") / F.lit(float(total))).alias("share")
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables as views), as a check of flow assembly
+# ---------------------------------------------------------------------------
+
+# Frames in flows: ``fr`` holds every IP frame with its flow key, ``seq``,
+# client endpoint and direction (``out`` when sent by the client).
+FRAMES_IN_FLOWS_SQL = """
+WITH p AS (
+  SELECT capture, pkt_no, ts_us, proto, wire_len, payload_len, tcp_flags, tcp_win,
+         {'ip': src_ip, 'port': coalesce(src_port, 0)} AS s_ep,
+         {'ip': dest_ip, 'port': coalesce(dst_port, 0)} AS d_ep
+  FROM packets WHERE src_ip IS NOT NULL AND dest_ip IS NOT NULL),
+g AS (SELECT *, least(s_ep, d_ep) AS ep_a, greatest(s_ep, d_ep) AS ep_b FROM p),
+n AS (SELECT *, ts_us - lag(ts_us) OVER (PARTITION BY capture, proto, ep_a, ep_b ORDER BY ts_us, pkt_no) AS gap
+      FROM g),
+fl AS (SELECT *, sum(CASE WHEN gap IS NULL OR gap > 30000000 THEN 1 ELSE 0 END)
+                 OVER (PARTITION BY capture, proto, ep_a, ep_b ORDER BY ts_us, pkt_no
+                       ROWS UNBOUNDED PRECEDING) AS flow_no
+       FROM n),
+k AS (SELECT *,
+        first_value(s_ep) OVER (PARTITION BY capture, proto, ep_a, ep_b, flow_no ORDER BY ts_us, pkt_no) AS client,
+        first_value(ts_us) OVER (PARTITION BY capture, proto, ep_a, ep_b, flow_no ORDER BY ts_us, pkt_no) AS first_ts,
+        first_value(pkt_no) OVER (PARTITION BY capture, proto, ep_a, ep_b, flow_no ORDER BY ts_us, pkt_no) AS first_pkt
+      FROM fl),
+s AS (SELECT capture, proto, ep_a, ep_b, flow_no,
+             row_number() OVER (PARTITION BY capture ORDER BY first_ts, first_pkt) - 1 AS seq
+      FROM (SELECT DISTINCT capture, proto, ep_a, ep_b, flow_no, first_ts, first_pkt FROM k)),
+fr AS (SELECT k.*, s.seq, k.s_ep = k.client AS out,
+              CASE WHEN k.client = k.ep_a THEN k.ep_b ELSE k.ep_a END AS server
+       FROM k JOIN s USING (capture, proto, ep_a, ep_b, flow_no))
+"""
+
+ASSEMBLE_FLOWS_SQL = FRAMES_IN_FLOWS_SQL + """
+SELECT capture, seq, any_value(client).ip AS client_ip, any_value(client).port AS client_port,
+       any_value(server).ip AS server_ip, any_value(server).port AS server_port, any_value(proto) AS proto,
+       min(ts_us) / 1e6 AS first_seen, (max(ts_us) - min(ts_us)) / 1e6 AS duration, count(*) AS packets
+FROM fr GROUP BY capture, seq"""
+
+FLOW_VOLUMES_SQL = FRAMES_IN_FLOWS_SQL + """,
+v AS (SELECT capture, seq,
+        count_if(out) AS src2dst_packets,
+        coalesce(sum(CASE WHEN out THEN wire_len END), 0) AS src2dst_bytes,
+        count_if(NOT out) AS dst2src_packets,
+        coalesce(sum(CASE WHEN NOT out THEN wire_len END), 0) AS dst2src_bytes,
+        coalesce(sum(CASE WHEN NOT out THEN coalesce(payload_len, 0) END), 0) AS dst2src_goodput_bytes
+      FROM fr GROUP BY capture, seq)
+SELECT *, CASE WHEN src2dst_bytes + dst2src_bytes > 0
+               THEN (src2dst_bytes - dst2src_bytes) / (src2dst_bytes + dst2src_bytes) ELSE 0 END AS data_ratio
+FROM v"""
+
+FLOW_PACKET_LENGTHS_SQL = FRAMES_IN_FLOWS_SQL + """
+SELECT capture, seq,
+       coalesce(avg(CASE WHEN out THEN wire_len END), 0) AS c_to_s_avg,
+       coalesce(stddev_pop(CASE WHEN out THEN wire_len END), 0) AS c_to_s_stddev,
+       coalesce(avg(CASE WHEN NOT out THEN wire_len END), 0) AS s_to_c_avg,
+       coalesce(stddev_pop(CASE WHEN NOT out THEN wire_len END), 0) AS s_to_c_stddev
+FROM fr GROUP BY capture, seq"""
+
+FLOW_INTERARRIVAL_SQL = FRAMES_IN_FLOWS_SQL + """,
+gaps AS (SELECT capture, seq, out,
+           (ts_us - lag(ts_us) OVER (PARTITION BY capture, seq ORDER BY ts_us, pkt_no)) / 1000.0 AS flow_gap,
+           (ts_us - lag(ts_us) OVER (PARTITION BY capture, seq, out ORDER BY ts_us, pkt_no)) / 1000.0 AS dir_gap
+         FROM fr)
+SELECT capture, seq,
+       coalesce(avg(flow_gap), 0) AS flow_avg, coalesce(stddev_pop(flow_gap), 0) AS flow_stddev,
+       coalesce(avg(CASE WHEN out THEN dir_gap END), 0) AS c_to_s_avg,
+       coalesce(max(CASE WHEN out THEN dir_gap END), 0) AS c_to_s_max,
+       coalesce(avg(CASE WHEN NOT out THEN dir_gap END), 0) AS s_to_c_avg
+FROM gaps GROUP BY capture, seq"""
+
+FLOW_TCP_STATS_SQL = FRAMES_IN_FLOWS_SQL + """
+SELECT capture, seq,
+       count_if(coalesce(tcp_flags & 16, 0) <> 0) AS ack_count,
+       count_if(coalesce(tcp_flags & 8, 0) <> 0) AS psh_count,
+       count_if(coalesce(tcp_flags & 2, 0) <> 0) AS syn_count,
+       count_if(out AND coalesce(tcp_flags & 16, 0) <> 0) AS src2dst_ack_count,
+       count_if(out AND coalesce(tcp_flags & 8, 0) <> 0) AS src2dst_psh_count,
+       count_if(out AND coalesce(tcp_flags & 2, 0) <> 0) AS src2dst_syn_count,
+       count_if(NOT out AND coalesce(tcp_flags & 16, 0) <> 0) AS dst2src_ack_count,
+       count_if(NOT out AND coalesce(tcp_flags & 8, 0) <> 0) AS dst2src_psh_count,
+       count_if(NOT out AND coalesce(tcp_flags & 2, 0) <> 0) AS dst2src_syn_count,
+       CAST(coalesce((arg_min({'w': tcp_win}, (ts_us, pkt_no)) FILTER (WHERE out)).w, 0) AS BIGINT)
+         AS c_to_s_init_win,
+       CAST(coalesce((arg_min({'w': tcp_win}, (ts_us, pkt_no)) FILTER (WHERE NOT out)).w, 0) AS BIGINT)
+         AS s_to_c_init_win
+FROM fr WHERE proto = 'TCP' GROUP BY capture, seq"""
+
+ATTACH_LABELS_SQL = """
+WITH f AS (""" + ASSEMBLE_FLOWS_SQL + """)
+SELECT f.capture, f.seq, coalesce(l.app_proto, 'unknown') AS app_proto, coalesce(l.category, 'unknown') AS category,
+       coalesce(l.hostname, 'none') AS hostname, CAST(coalesce(l.encrypted, 0) AS BIGINT) AS encrypted
+FROM f LEFT JOIN service_labels l
+  ON l.dest_ip = f.server_ip AND l.dst_port = f.server_port AND l.proto = f.proto"""
+
+UNLABELED_SERVICES_SQL = """
+WITH f AS (""" + ASSEMBLE_FLOWS_SQL + """)
+SELECT server_ip, server_port, f.proto, count(*) AS flows, sum(packets) AS packets,
+       count(DISTINCT capture) AS captures
+FROM f ANTI JOIN service_labels l
+  ON l.dest_ip = f.server_ip AND l.dst_port = f.server_port AND l.proto = f.proto
+GROUP BY ALL"""
+
+SERVICE_TRAFFIC_TOTALS_SQL = """
+SELECT dest_ip, dst_port, proto, count(*) AS frames, sum(wire_len) AS wire_bytes,
+       count(DISTINCT src_ip) AS senders
+FROM packets WHERE dest_ip IS NOT NULL GROUP BY ALL"""
+
+CAPTURE_TIME_SPAN_SQL = """
+WITH p AS (SELECT capture, pkt_no, ts_us, wire_len,
+                  max(ts_us) OVER (PARTITION BY capture ORDER BY pkt_no
+                                   RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior
+           FROM packets)
+SELECT capture, count(*) AS frames, sum(wire_len) AS wire_bytes, min(ts_us) AS first_ts_us,
+       max(ts_us) AS last_ts_us, count_if(ts_us < prior) AS out_of_order
+FROM p GROUP BY capture"""

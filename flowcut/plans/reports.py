@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from flowcut.operators import features as FT
 from flowcut.operators.dataset import with_blocks
+from flowcut.plans.block_jobs import anchored_blocks_sql
 from flowcut.plans.tables import table
 from flowcut.spec import V1_SPEC, BlockSpec
 
@@ -161,3 +162,55 @@ def approx_duration_quantiles(spark: SparkSession, data_dir: str, accuracy: int
         .agg(F.count(F.lit(1)).alias("flows"), q.alias("q"))
         .select("proto", "flows", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99"))
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables as views), as a check of the reports
+# ---------------------------------------------------------------------------
+
+_BLOCKS_60 = anchored_blocks_sql(60.0)
+
+BLOCK_SIZE_STATS_SQL = f"""
+WITH b AS ({_BLOCKS_60}),
+s AS (SELECT capture, block_id, count(*) AS n FROM b GROUP BY ALL)
+SELECT capture, count(*) AS blocks, min(n) AS min_flows, max(n) AS max_flows,
+       sum(n) / count(*) AS avg_flows
+FROM s GROUP BY capture"""
+
+LATE_FLOW_REPORT_SQL = f"""
+WITH b AS ({_BLOCKS_60})
+SELECT capture, count(*) AS flows, count_if(t < anchor) AS late_flows,
+       max(CASE WHEN t < anchor THEN anchor - t END) AS max_lateness
+FROM b GROUP BY capture"""
+
+REPEATED_FLOW_IDS_SQL = f"""
+WITH b AS ({_BLOCKS_60})
+SELECT capture, block_id, id, count(*) AS occurrences
+FROM b GROUP BY ALL HAVING count(*) >= 2"""
+
+BLOCK_LABEL_MIX_SQL = f"""
+WITH b AS ({_BLOCKS_60}),
+p AS (SELECT capture, block_id, proto, count(*) AS n FROM b GROUP BY ALL),
+top AS (SELECT capture, block_id, arg_min(proto, (-n, proto)) AS top_proto, max(n) AS top_n, sum(n) AS flow_count
+        FROM p GROUP BY ALL),
+d AS (SELECT capture, block_id, count(DISTINCT (proto, cat)) AS distinct_labels FROM b GROUP BY ALL)
+SELECT capture, block_id, flow_count, distinct_labels, top_proto, top_n / flow_count AS top_share
+FROM top JOIN d USING (capture, block_id)"""
+
+LABEL_BALANCE_SQL = """
+WITH k AS (SELECT capture, coalesce(ndpi.proto, 'unknown') AS proto, coalesce(ndpi.category, 'unknown') AS cat
+           FROM flows WHERE src_ip IS NOT NULL),
+c AS (SELECT capture, proto, cat, count(*) AS flows FROM k GROUP BY capture, proto, cat)
+SELECT capture, proto, cat, flows, flows / sum(flows) OVER (PARTITION BY capture) AS share FROM c"""
+
+ENCRYPTED_SHARE_SQL = """
+SELECT capture, coalesce(ndpi.category, 'unknown') AS cat, count(*) AS flows,
+       count_if(coalesce(ndpi.encrypted, 0) <> 0) AS encrypted_flows,
+       count_if(coalesce(ndpi.encrypted, 0) <> 0) / count(*) AS share
+FROM flows WHERE src_ip IS NOT NULL GROUP BY ALL"""
+
+TOP_HOSTS_BY_FLOWS_SQL = """
+WITH c AS (SELECT capture, coalesce(ndpi.hostname, 'none') AS host, count(*) AS flows
+           FROM flows WHERE src_ip IS NOT NULL GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY capture ORDER BY flows DESC, host) AS rank FROM c)
+SELECT capture, CAST(rank AS INTEGER) AS rank, host, flows FROM r WHERE rank <= 5"""
