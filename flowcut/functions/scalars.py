@@ -23,9 +23,15 @@ def short_timestamp(first_seen: Column) -> Column:
 
 
 def atoi(token: Column) -> Column:
-    """The integer at the start of ``token``; 0 when there is none."""
+    """The integer at the start of ``token``; 0 when there is none.
+
+    Plain digit tokens, by far the most common, are cast directly; only the
+    others go through the regular expression.
+    """
+    plain = (F.translate(token, "0123456789", "") == "") & (F.length(token) > 0)
     digits = F.regexp_extract(token, _ATOI_PREFIX, 1)
-    return F.coalesce(digits.try_cast("int"), F.lit(0))
+    parsed = F.when(plain, token.try_cast("int")).otherwise(digits.try_cast("int"))
+    return F.coalesce(parsed, F.lit(0))
 
 
 def sparse_bins(normalized: Column) -> Column:
@@ -35,15 +41,13 @@ def sparse_bins(normalized: Column) -> Column:
     next index and its leading integer as value.  NULL input gives NULL.
     """
     tokens = F.filter(F.split(normalized, ",", -1), lambda tok: tok != "")
+    values = F.transform(tokens, atoi)
+    numbered = F.transform(values, lambda v, i: F.struct(i.alias("i"), v.alias("v")))
+    kept = F.filter(numbered, lambda e: e["v"] > 0)
     entries = F.transform(
-        tokens,
-        lambda tok, idx: F.struct(
-            F.concat(F.lit("b"), idx.cast("string")).alias("key"),
-            atoi(tok).alias("value"),
-        ),
+        kept, lambda e: F.struct(F.concat(F.lit("b"), e["i"].cast("string")).alias("key"), e["v"].alias("value"))
     )
-    kept = F.filter(entries, lambda e: e["value"] > 0)
-    return F.when(normalized.isNotNull(), F.map_from_entries(kept))
+    return F.when(normalized.isNotNull(), F.map_from_entries(entries))
 
 
 def flow_id_text(flow_id: Column) -> Column:

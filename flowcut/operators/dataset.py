@@ -25,23 +25,22 @@ def kept_records(records: DataFrame, spec: BlockSpec) -> DataFrame:
 def build_blocks(records: DataFrame, spec: BlockSpec, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
     """Cut flow records into blocks of model input and ground truth.
 
-    Feature and truth texts are rendered per flow before the shuffle, so only
-    ``(capture, seq, t, texts)`` crosses the network.
+    Block ids come from the narrow columns ``(capture, seq, t)`` alone; the
+    flow records are joined to them once and rendered to JSON text before
+    the one grouping by block.
     """
     kept = kept_records(records, spec)
-    rendered = kept.select(
-        "capture", "seq", "t",
-        feature_json().alias("feature"),
-        truth_entry_json().alias("truth"),
-    )
     if spec.mode == "time":
-        blocked = with_time_blocks(rendered, spec.limit, spec.inclusive, chunk_rows)
+        blocked = with_time_blocks(kept, spec.limit, spec.inclusive, chunk_rows)
         order = F.col("seq")
         anchor = F.min("anchor")
     else:
-        blocked = with_count_blocks(rendered, spec.count_size, chunk_rows)
+        blocked = with_count_blocks(kept, spec.count_size, chunk_rows)
         order = F.col("position")
         anchor = F.min_by("t", "position")
+    # Texts are rendered after the block ids are joined on, so rendering runs
+    # on every post-shuffle partition rather than in the scan tasks.
+    blocked = blocked.withColumn("feature", feature_json()).withColumn("truth", truth_entry_json())
     items = F.array_sort(F.collect_list(F.struct(order.alias("o"), "feature", "truth")))
     grouped = blocked.groupBy("capture", "block_id").agg(
         anchor.alias("anchor"),
