@@ -5,11 +5,17 @@ endpoints (address, port).  Within a group, in ``(ts_us, pkt_no)`` order, a
 frame more than the idle timeout after the previous one starts a new flow.
 The sender of a flow's first frame is the client.
 
-Plan shape: the frames are shuffled once, by endpoint pair.  The split into
-flows (a ``lag`` window), the per-direction gaps (a second window on the same
-pair plus direction) and the per-flow aggregate all reuse that partitioning,
-so Spark adds no further exchange.  Flow numbers per capture come from
-``with_ordinal``, which never puts a whole capture into one task.
+Plan shape: one long connection can hold a large share of a capture, so an
+endpoint pair is never one task.  Frames are shuffled once, by endpoint pair
+and time chunk.  Inside a chunk, windows find the idle gaps and the gaps
+between frames sent the same way, and the frames are aggregated into
+*pieces*: the runs of a chunk between idle gaps.  Only the small piece table
+goes on: windows over each pair's pieces decide which pieces continue the
+flow of the piece before them (and add the gaps across chunk edges), and the
+pieces of a flow are merged.  Counts and sums add up; means and deviations
+are merged exactly from each piece's count, mean and sum of squared
+deviations.  Flow numbers per capture come from ``with_ordinal``, which never
+puts a whole capture into one task.
 """
 
 from __future__ import annotations
@@ -18,101 +24,197 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowcut.operators.ordinal import with_ordinal
+from flowcut.session import materialize
 
 IDLE_TIMEOUT_US = 30_000_000
-PAIR = ["capture", "proto", "ep_a", "ep_b"]
+# Width of the time chunks an endpoint pair is cut into.  Any width gives the
+# same flows; it only sets how finely a long connection is spread over tasks.
+PAIR_CHUNK_US = 60_000_000
+PAIR = ["capture", "proto", "a_ip", "a_port", "b_ip", "b_port"]
 FLOW = PAIR + ["flow_no"]
 BIN_COUNT = 48
 BIN_WIDTH = 32
 FLAG_BITS = {"ack": 16, "psh": 8, "syn": 2}
+SIDES = ("a", "b")
 
 
-def _endpoint(ip: str, port: str) -> Column:
-    return F.struct(F.col(ip).alias("ip"), F.coalesce(F.col(port), F.lit(0)).cast("int").alias("port"))
+def _moments(name: str, value: Column) -> list[Column]:
+    """Count, mean and sum of squared deviations of ``value`` (NULLs skipped)."""
+    n = F.count(value)
+    return [n.alias(f"{name}_n"), F.avg(value).alias(f"{name}_mean"), (F.var_pop(value) * n).alias(f"{name}_m2")]
 
 
-def frames_in_flows(packets: DataFrame, idle_us: int = IDLE_TIMEOUT_US) -> DataFrame:
-    """IP frames with their flow key (``PAIR`` + ``flow_no``) and gaps in milliseconds.
+def frame_pieces(packets: DataFrame, idle_us: int = IDLE_TIMEOUT_US, chunk_us: int = PAIR_CHUNK_US) -> DataFrame:
+    """One row per piece: the frames of one time chunk of a pair between idle gaps.
 
-    ``is_a`` tells whether the frame was sent by the pair's first endpoint;
-    ``gap_ms`` is the gap to the flow's previous frame and ``dir_gap_ms`` to
-    the previous frame sent the same way, NULL when there is none.
+    ``seg`` numbers the pieces of a chunk from 0 in time order.  Gaps (in
+    milliseconds) are those between frames of the same piece; gaps across
+    piece edges are added when pieces are stitched into flows.  Side ``a`` is
+    the frames sent by the pair's first endpoint, side ``b`` the others.
     """
-    src, dst = _endpoint("src_ip", "src_port"), _endpoint("dest_ip", "dst_port")
+    # The pair's endpoints are ordered by (address text, port); keys stay
+    # primitive columns so grouping and hashing need no struct comparisons.
+    src_port = F.coalesce(F.col("src_port"), F.lit(0)).cast("int")
+    dst_port = F.coalesce(F.col("dst_port"), F.lit(0)).cast("int")
+    src_first = (F.col("src_ip") < F.col("dest_ip")) | ((F.col("src_ip") == F.col("dest_ip")) & (src_port <= dst_port))
     frames = (
         packets.filter(F.col("src_ip").isNotNull() & F.col("dest_ip").isNotNull())
-        .withColumn("src_ep", src)
-        .withColumn("ep_a", F.least(src, dst))
-        .withColumn("ep_b", F.greatest(src, dst))
-        .withColumn("is_a", F.col("src_ep") == F.col("ep_a"))
+        .withColumn("is_a", src_first)
+        .withColumn("a_ip", F.when(F.col("is_a"), F.col("src_ip")).otherwise(F.col("dest_ip")))
+        .withColumn("a_port", F.when(F.col("is_a"), src_port).otherwise(dst_port))
+        .withColumn("b_ip", F.when(F.col("is_a"), F.col("dest_ip")).otherwise(F.col("src_ip")))
+        .withColumn("b_port", F.when(F.col("is_a"), dst_port).otherwise(src_port))
+        .withColumn("chunk", F.floor(F.col("ts_us") / F.lit(chunk_us)))
     )
     order = ["ts_us", "pkt_no"]
-    in_pair = Window.partitionBy(*PAIR).orderBy(*order)
-    prev_ts = F.lag("ts_us").over(in_pair)
-    frames = frames.withColumn("_prev_ts", prev_ts).withColumn(
-        "_new", F.col("_prev_ts").isNull() | ((F.col("ts_us") - F.col("_prev_ts")) > F.lit(idle_us))
+    in_chunk = Window.partitionBy(*PAIR, "chunk").orderBy(*order)
+    prev = F.lag("ts_us").over(in_chunk)
+    frames = frames.withColumn("_prev", prev).withColumn(
+        "_new", F.coalesce((F.col("ts_us") - F.col("_prev")) > F.lit(idle_us), F.lit(False))
     )
-    so_far = in_pair.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    frames = frames.withColumn("flow_no", F.sum(F.col("_new").cast("bigint")).over(so_far)).withColumn(
-        "gap_ms", F.when(~F.col("_new"), (F.col("ts_us") - F.col("_prev_ts")) / F.lit(1000.0))
+    frames = frames.withColumn(
+        "seg", F.sum(F.col("_new").cast("bigint")).over(in_chunk.rowsBetween(Window.unboundedPreceding, 0))
+    ).withColumn("gap_ms", F.when(~F.col("_new"), (F.col("ts_us") - F.col("_prev")) / F.lit(1000.0)))
+    # The first frame of a piece, and of each side within it, is known from
+    # the windows, so no aggregate has to order frames by a composite key.
+    same_way = Window.partitionBy(*PAIR, "chunk", "is_a").orderBy(*order)
+    prev_seg = F.lag("seg").over(same_way)
+    frames = frames.withColumn(
+        "dir_gap_ms",
+        F.when(prev_seg == F.col("seg"), (F.col("ts_us") - F.lag("ts_us").over(same_way)) / F.lit(1000.0)),
+    ).withColumn("_piece_first", F.col("_prev").isNull() | F.col("_new")).withColumn(
+        "_side_first", F.coalesce(prev_seg != F.col("seg"), F.lit(True))
     )
-    same_way = Window.partitionBy(*PAIR, "is_a").orderBy(*order)
-    frames = frames.withColumn("_prev_dir_ts", F.lag("ts_us").over(same_way)).withColumn(
-        "_prev_dir_flow", F.lag("flow_no").over(same_way)
+
+    payload = F.col("payload_len")
+    has_payload = F.coalesce(payload > 0, F.lit(False))
+    bin_index = F.least(F.lit(BIN_COUNT - 1), F.floor(payload / F.lit(BIN_WIDTH)))
+    stats = [
+        F.min("ts_us").alias("first_ts"),
+        F.max(F.when(F.col("_piece_first"), F.col("pkt_no"))).alias("first_pkt_no"),
+        F.max(F.when(F.col("_piece_first"), F.col("is_a"))).alias("first_is_a"),
+        F.max("ts_us").alias("last_ts"),
+        F.count(F.lit(1)).alias("packets"),
+        *_moments("gap", F.col("gap_ms")),
+        *[F.count_if(has_payload & (bin_index == i)).alias(f"bin_{i}") for i in range(BIN_COUNT)],
+    ]
+    for side in SIDES:
+        cond = F.col("is_a") if side == "a" else ~F.col("is_a")
+        stats += [
+            F.count_if(cond).alias(f"{side}_pkts"),
+            F.sum(F.when(cond, F.col("wire_len"))).alias(f"{side}_bytes"),
+            F.sum(F.when(cond, F.coalesce(payload, F.lit(0)))).alias(f"{side}_payload"),
+            *_moments(f"{side}_len", F.when(cond, F.col("wire_len"))),
+            F.min(F.when(cond, F.col("ts_us"))).alias(f"{side}_first_ts"),
+            F.max(F.when(cond, F.col("ts_us"))).alias(f"{side}_last_ts"),
+            F.count(F.when(cond, F.col("dir_gap_ms"))).alias(f"{side}_gap_n"),
+            F.sum(F.when(cond, F.col("dir_gap_ms"))).alias(f"{side}_gap_sum"),
+            F.max(F.when(cond, F.col("dir_gap_ms"))).alias(f"{side}_gap_max"),
+            F.max(F.when(cond & F.col("_side_first"), F.col("tcp_win"))).alias(f"{side}_win"),
+        ]
+        for flag, bit in FLAG_BITS.items():
+            has_flag = F.coalesce((F.col("tcp_flags").bitwiseAND(bit)) != 0, F.lit(False))
+            stats.append(F.count_if(cond & has_flag).alias(f"{side}_{flag}"))
+    return frames.groupBy(*PAIR, "chunk", "seg").agg(*stats)
+
+
+def stitch_pieces(pieces: DataFrame, idle_us: int = IDLE_TIMEOUT_US) -> DataFrame:
+    """Pieces with ``flow_no`` and the gaps across their leading edge.
+
+    A piece continues the flow of the piece before it (in the pair's time
+    order) when it is the first of its chunk and its first frame comes at
+    most the timeout after that piece's last frame.  ``edge_gap_ms`` is that
+    gap; ``{side}_edge_gap_ms`` is the gap from the piece's first frame sent
+    that way to the last frame sent that way in earlier pieces of the flow.
+    """
+    in_pair = Window.partitionBy(*PAIR).orderBy("chunk", "seg")
+    first_ts = F.col("first_ts")
+    before = F.lag("last_ts").over(in_pair)
+    pieces = pieces.withColumn(
+        "_continues",
+        (F.col("seg") == 0) & F.coalesce(first_ts - before <= F.lit(idle_us), F.lit(False)),
+    ).withColumn("edge_gap_ms", F.when(F.col("_continues"), (first_ts - before) / F.lit(1000.0)))
+    pieces = pieces.withColumn(
+        "flow_no",
+        F.sum(F.when(F.col("_continues"), 0).otherwise(1)).over(in_pair.rowsBetween(Window.unboundedPreceding, 0)),
     )
-    return frames.withColumn(
-        "dir_gap_ms",
-        F.when(
-            F.col("_prev_dir_flow") == F.col("flow_no"),
-            (F.col("ts_us") - F.col("_prev_dir_ts")) / F.lit(1000.0),
-        ),
-    ).drop("_prev_ts", "_new", "_prev_dir_ts", "_prev_dir_flow")
+    earlier_in_flow = Window.partitionBy(*FLOW).orderBy("chunk", "seg").rowsBetween(Window.unboundedPreceding, -1)
+    for side in SIDES:
+        pieces = pieces.withColumn(
+            f"{side}_edge_gap_ms",
+            (F.col(f"{side}_first_ts") - F.max(f"{side}_last_ts").over(earlier_in_flow)) / F.lit(1000.0),
+        )
+    return pieces.drop("_continues")
+
+
+def merge_pieces(pieces: DataFrame) -> DataFrame:
+    """One row of raw per-flow totals from stitched pieces."""
+    whole_flow = Window.partitionBy(*FLOW)
+
+    def spread(name: str, extra: Column | None) -> tuple[Column, Column, Column]:
+        n, mean, m2 = F.col(f"{name}_n"), F.col(f"{name}_mean"), F.col(f"{name}_m2")
+        extra_n = F.lit(0) if extra is None else extra.isNotNull().cast("bigint")
+        extra_v = F.lit(0.0) if extra is None else F.coalesce(extra, F.lit(0.0))
+        count = n + extra_n
+        total = F.coalesce(n * mean, F.lit(0.0)) + extra_v
+        flow_mean = F.sum(total).over(whole_flow) / F.sum(count).over(whole_flow)
+        squares = F.coalesce(m2 + n * F.pow(mean - flow_mean, 2), F.lit(0.0))
+        if extra is not None:
+            squares = squares + F.coalesce(F.pow(extra - flow_mean, 2), F.lit(0.0))
+        return count, total, squares
 
+    parts = {
+        "gap": spread("gap", F.col("edge_gap_ms")),
+        "a_len": spread("a_len", None),
+        "b_len": spread("b_len", None),
+    }
+    for name, (count, total, squares) in parts.items():
+        pieces = pieces.withColumn(f"_{name}_n", count).withColumn(f"_{name}_s", total).withColumn(f"_{name}_q", squares)
 
-def _side_stats(side: str, cond: Column) -> list[Column]:
-    first_key = F.when(cond, F.struct("ts_us", "pkt_no"))
+    def summed(c: str) -> Column:
+        return F.sum(c).alias(c)
+
+    # Pieces of a pair never share a stamp range, so the first stamp orders them.
     stats = [
-        F.count_if(cond).alias(f"{side}_pkts"),
-        F.sum(F.when(cond, F.col("wire_len"))).alias(f"{side}_bytes"),
-        F.sum(F.when(cond, F.coalesce(F.col("payload_len"), F.lit(0)))).alias(f"{side}_payload"),
-        F.avg(F.when(cond, F.col("wire_len"))).alias(f"{side}_len_avg"),
-        F.stddev_pop(F.when(cond, F.col("wire_len"))).alias(f"{side}_len_std"),
-        F.avg(F.when(cond, F.col("dir_gap_ms"))).alias(f"{side}_gap_avg"),
-        F.max(F.when(cond, F.col("dir_gap_ms"))).alias(f"{side}_gap_max"),
-        F.min_by(F.col("tcp_win"), first_key).alias(f"{side}_win"),
+        F.min("first_ts").alias("first_ts"),
+        F.min_by("first_pkt_no", "first_ts").alias("first_pkt_no"),
+        F.min_by("first_is_a", "first_ts").alias("first_is_a"),
+        F.max("last_ts").alias("last_ts"),
+        summed("packets"),
+        *[summed(f"bin_{i}") for i in range(BIN_COUNT)],
     ]
-    for flag, bit in FLAG_BITS.items():
-        has_flag = F.coalesce((F.col("tcp_flags").bitwiseAND(bit)) != 0, F.lit(False))
-        stats.append(F.count_if(cond & has_flag).alias(f"{side}_{flag}"))
-    return stats
+    for name in parts:
+        stats += [
+            F.sum(f"_{name}_n").alias(f"{name}_n"),
+            F.sum(f"_{name}_s").alias(f"{name}_s"),
+            F.sum(f"_{name}_q").alias(f"{name}_q"),
+        ]
+    for side in SIDES:
+        edge = F.col(f"{side}_edge_gap_ms")
+        stats += [
+            summed(f"{side}_pkts"), summed(f"{side}_bytes"), summed(f"{side}_payload"),
+            (F.sum(f"{side}_gap_n") + F.count(edge)).alias(f"{side}_gap_n"),
+            (F.coalesce(F.sum(f"{side}_gap_sum"), F.lit(0.0)) + F.coalesce(F.sum(edge), F.lit(0.0)))
+            .alias(f"{side}_gap_sum"),
+            F.greatest(F.max(f"{side}_gap_max"), F.max(edge)).alias(f"{side}_gap_max"),
+            F.min_by(f"{side}_win", f"{side}_first_ts").alias(f"{side}_win"),
+            *[summed(f"{side}_{flag}") for flag in FLAG_BITS],
+        ]
+    return pieces.groupBy(*FLOW).agg(*stats)
 
 
 def _pick(side_a: str, side_b: str, name: str) -> Column:
-    """The out (client) or back value of ``name``: sides are swapped when the client is ``ep_b``."""
+    """The out (client) or back value of ``name``: sides are swapped when the client is endpoint b."""
     return F.when(F.col("client_is_a"), F.col(f"{side_a}_{name}")).otherwise(F.col(f"{side_b}_{name}"))
 
 
-def flow_statistics(frames: DataFrame) -> DataFrame:
+def flow_statistics(flows: DataFrame) -> DataFrame:
     """One row per flow: endpoints, times, volumes, gaps, lengths, bins and TCP counters.
 
     Directions are named from the client: ``out`` frames are sent by the
     client, ``back`` frames by the server.
     """
-    is_a = F.col("is_a")
-    payload = F.col("payload_len")
-    has_payload = F.coalesce(payload > 0, F.lit(False))
-    bin_index = F.least(F.lit(BIN_COUNT - 1), F.floor(payload / F.lit(BIN_WIDTH)))
-    bins = [F.count_if(has_payload & (bin_index == i)) for i in range(BIN_COUNT)]
-    agg = frames.groupBy(*FLOW).agg(
-        F.min(F.struct("ts_us", "pkt_no", "is_a")).alias("first"),
-        F.max("ts_us").alias("last_ts"),
-        F.count(F.lit(1)).alias("packets"),
-        F.avg("gap_ms").alias("gap_avg"),
-        F.stddev_pop("gap_ms").alias("gap_std"),
-        F.array(*bins).alias("bin_counts"),
-        *_side_stats("a", is_a),
-        *_side_stats("b", ~is_a),
-    ).withColumn("client_is_a", F.col("first.is_a"))
+    agg = flows.withColumn("client_is_a", F.col("first_is_a"))
 
     def out(name):
         return _pick("a", "b", name)
@@ -120,27 +222,32 @@ def flow_statistics(frames: DataFrame) -> DataFrame:
     def back(name):
         return _pick("b", "a", name)
 
+    def mean(n: Column, total: Column) -> Column:
+        return F.when(n > 0, total / n)
+
+    def deviation(n: Column, squares: Column) -> Column:
+        return F.when(n > 0, F.sqrt(F.greatest(squares, F.lit(0.0)) / n))
+
     zero = F.lit(0.0)
     out_bytes = F.coalesce(out("bytes"), F.lit(0)).cast("bigint")
     back_bytes = F.coalesce(back("bytes"), F.lit(0)).cast("bigint")
-    total_binned = F.aggregate("bin_counts", F.lit(0).cast("bigint"), lambda acc, c: acc + c)
+    bin_counts = F.array(*[F.col(f"bin_{i}") for i in range(BIN_COUNT)])
+    total_binned = F.aggregate(bin_counts, F.lit(0).cast("bigint"), lambda acc, c: acc + c)
     normalized = F.array_join(
         F.transform(
-            "bin_counts",
+            bin_counts,
             lambda c: F.when(total_binned > 0, F.floor(F.lit(100) * c / total_binned)).otherwise(F.lit(0))
             .cast("bigint").cast("string"),
         ),
         ",",
     )
-    client = F.when(F.col("client_is_a"), F.col("ep_a")).otherwise(F.col("ep_b"))
-    server = F.when(F.col("client_is_a"), F.col("ep_b")).otherwise(F.col("ep_a"))
     return agg.select(
-        "capture", "proto", "ep_a", "ep_b", "flow_no",
-        client["ip"].alias("client_ip"), client["port"].alias("client_port"),
-        server["ip"].alias("server_ip"), server["port"].alias("server_port"),
-        F.col("first.ts_us").alias("first_ts_us"), F.col("first.pkt_no").alias("first_pkt_no"),
-        (F.col("first.ts_us") / F.lit(1e6)).alias("first_seen"),
-        ((F.col("last_ts") - F.col("first.ts_us")) / F.lit(1e6)).alias("duration"),
+        *FLOW,
+        _pick("a", "b", "ip").alias("client_ip"), _pick("a", "b", "port").alias("client_port"),
+        _pick("b", "a", "ip").alias("server_ip"), _pick("b", "a", "port").alias("server_port"),
+        F.col("first_ts").alias("first_ts_us"), "first_pkt_no",
+        (F.col("first_ts") / F.lit(1e6)).alias("first_seen"),
+        ((F.col("last_ts") - F.col("first_ts")) / F.lit(1e6)).alias("duration"),
         "packets",
         # Volumes
         out("pkts").cast("bigint").alias("src2dst_packets"),
@@ -151,16 +258,16 @@ def flow_statistics(frames: DataFrame) -> DataFrame:
         F.when(out_bytes + back_bytes > 0, (out_bytes - back_bytes) / (out_bytes + back_bytes))
         .otherwise(zero).alias("data_ratio"),
         # Inter-arrival times (ms)
-        F.coalesce(F.col("gap_avg"), zero).alias("flow_avg"),
-        F.coalesce(F.col("gap_std"), zero).alias("flow_stddev"),
-        F.coalesce(out("gap_avg"), zero).alias("c_to_s_avg"),
+        F.coalesce(mean(F.col("gap_n"), F.col("gap_s")), zero).alias("flow_avg"),
+        F.coalesce(deviation(F.col("gap_n"), F.col("gap_q")), zero).alias("flow_stddev"),
+        F.coalesce(mean(out("gap_n"), out("gap_sum")), zero).alias("c_to_s_avg"),
         F.coalesce(out("gap_max"), zero).alias("c_to_s_max"),
-        F.coalesce(back("gap_avg"), zero).alias("s_to_c_avg"),
+        F.coalesce(mean(back("gap_n"), back("gap_sum")), zero).alias("s_to_c_avg"),
         # Frame lengths
-        F.coalesce(out("len_avg"), zero).alias("len_c_to_s_avg"),
-        F.coalesce(out("len_std"), zero).alias("len_c_to_s_stddev"),
-        F.coalesce(back("len_avg"), zero).alias("len_s_to_c_avg"),
-        F.coalesce(back("len_std"), zero).alias("len_s_to_c_stddev"),
+        F.coalesce(mean(out("len_n"), out("len_s")), zero).alias("len_c_to_s_avg"),
+        F.coalesce(deviation(out("len_n"), out("len_q")), zero).alias("len_c_to_s_stddev"),
+        F.coalesce(mean(back("len_n"), back("len_s")), zero).alias("len_s_to_c_avg"),
+        F.coalesce(deviation(back("len_n"), back("len_q")), zero).alias("len_s_to_c_stddev"),
         normalized.alias("normalized"),
         # TCP counters
         *[(out(flag) + back(flag)).cast("bigint").alias(f"{flag}_count") for flag in FLAG_BITS],
@@ -177,9 +284,15 @@ def number_flows(flows: DataFrame) -> DataFrame:
     return with_ordinal(flows, ["capture"], ["first_ts_us", "first_pkt_no"], minute, "seq")
 
 
-def assemble_flows(packets: DataFrame, idle_us: int = IDLE_TIMEOUT_US) -> DataFrame:
-    """Flows of decoded frames, with every per-flow statistic and ``seq``."""
-    return number_flows(flow_statistics(frames_in_flows(packets, idle_us)))
+def assemble_flows(packets: DataFrame, idle_us: int = IDLE_TIMEOUT_US, chunk_us: int = PAIR_CHUNK_US) -> DataFrame:
+    """Flows of decoded frames, with every per-flow statistic and ``seq``.
+
+    Numbering reads the flows twice (bucket sizes, then the rows), so the
+    flows are written once to the shared folder first; the frames are then
+    scanned and shuffled only once.
+    """
+    pieces = stitch_pieces(frame_pieces(packets, idle_us, chunk_us), idle_us)
+    return number_flows(materialize(flow_statistics(merge_pieces(pieces)), "assembled-flows"))
 
 
 def attach_labels(flows: DataFrame, service_labels: DataFrame) -> DataFrame:

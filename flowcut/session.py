@@ -34,14 +34,18 @@ def build_session(master: str | None = None, app_name: str = "flowcut", conf: di
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    When the session names none (a single-machine session), a fresh local
-    folder is made and set as the session's checkpoint folder, so later calls
-    agree.  Clusters must name a shared folder.
+    When a single-machine (``local``) session names none, a fresh local folder
+    is made and set as the session's checkpoint folder, so later calls agree.
+    A cluster session without one is an error: a machine-local folder is not
+    visible to the other executors.
     """
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
         import tempfile
 
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder shared by all executors")
+
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="flowcut-"))
         path = spark.sparkContext.getCheckpointDir()
     return path.rstrip("/")

@@ -138,3 +138,33 @@ def test_decode_and_check_capture_files(spark):
     a = rows[("le", 2)]
     assert (a["proto"], a["src_ip"], a["src_port"], a["wire_len"]) == ("ARP", None, None, 60)
     assert rows[("be_ns", 1)]["ts_us"] == BASE_US + 7
+
+
+def test_chunk_width_does_not_change_flows(spark):
+    """A long connection cut into many time chunks assembles to the same flows."""
+    rows = []
+    # Frames every 7 s for 10 minutes both ways, a 40 s silence, then more
+    # frames, plus a repeated frame and a frame stamped out of order.
+    t = 0
+    for n in range(120):
+        t += 7_000_000 if n != 60 else 40_000_000
+        from_a = n % 3 != 0
+        (s, sp), (d, dp) = (A_EP, B_EP) if from_a else (B_EP, A_EP)
+        rows.append(("cap", n, BASE_US + t, s, d, sp, dp, "TCP", 60 + n, n % 5 * 40, 16 | (n % 2) * 8, 500 + n))
+    rows.append(rows[10])
+    rows.append(("cap", 200, BASE_US + 3_000_000, A_EP[0], B_EP[0], A_EP[1], B_EP[1], "TCP", 90, 10, 2, 777))
+    packets = spark.createDataFrame(rows, PACKET_DDL)
+
+    def flows(chunk_us):
+        got = A.assemble_flows(packets, chunk_us=chunk_us).drop("flow_no").collect()
+        return sorted((r.asDict() for r in got), key=lambda r: r["seq"])
+
+    wide, narrow = flows(3_600_000_000), flows(5_000_000)
+    assert len(wide) == 2
+    assert len(narrow) == len(wide)
+    for w, n in zip(wide, narrow):
+        for key, value in w.items():
+            if isinstance(value, float):
+                assert n[key] == pytest.approx(value, rel=1e-12, abs=1e-9), key
+            else:
+                assert n[key] == value, key
