@@ -7,7 +7,7 @@ object flow id -> label, repeated ids kept as repeated keys).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowcut.operators.blocks import DEFAULT_CHUNK_ROWS, with_count_blocks, with_time_blocks
@@ -65,5 +65,8 @@ def with_blocks(records: DataFrame, spec: BlockSpec, chunk_rows: int = DEFAULT_C
     if spec.mode == "time":
         return with_time_blocks(kept, spec.limit, spec.inclusive, chunk_rows)
     counted = with_count_blocks(kept, spec.count_size, chunk_rows)
-    first = F.min_by(F.col("t"), F.col("position")).over(Window.partitionBy("capture", "block_id"))
-    return counted.withColumn("anchor", first)
+    # A large limit makes large blocks, so the anchor (the time of each
+    # block's first flow) is a grouped aggregate, combined map-side, joined
+    # back, rather than a window over a whole block.
+    anchors = counted.groupBy("capture", "block_id").agg(F.min_by("t", "position").alias("anchor"))
+    return counted.join(anchors, ["capture", "block_id"])
