@@ -1,15 +1,18 @@
 """Assembling flows from a stream of frames with Structured Streaming.
 
 Frames arrive per capture in frame-number order over micro-batches; their
-stamps may run backwards a little.  A flow is emitted once no later frame can
-change it: its last frame plus the idle timeout lies before the newest stamp
-of its capture less ``lateness`` (the largest backwards step of stamps the
-stream promises).  Flows are emitted in the batch job's order, so each gets
-the same ``seq``; a flow waits while an earlier-starting flow is still open.
-A frame later than the promise raises instead of giving a wrong flow.
-
+stamps may run backwards by at most ``lateness`` from the newest stamp seen
+before them (a promise of the stream; a frame beyond it raises instead of
+giving a wrong flow).  So once a flow starts before ``newest - lateness`` no
+later frame can start a flow before it or merge it into an earlier one: its
+``seq`` (its place in the capture by first stamp and frame) is fixed then.
+A flow is emitted as soon as it is closed, when its last frame plus the idle
+timeout lies before ``newest - lateness``; it never waits for other flows.
+
+State per capture holds one summary row per open flow (first frame, last
+stamp, frame count, ``seq`` once fixed) plus the raw frames of the last
+``lateness`` of stream time, which late frames may still fall between.
 A row whose ``ts_us`` is NULL marks the end of its capture and flushes it.
-State per capture holds the frames of its open flows only.
 """
 
 from __future__ import annotations
@@ -42,11 +45,11 @@ FLOW_SCHEMA = T.StructType(
     ]
 )
 FRAME_FIELDS = ["proto", "src_ip", "src_port", "dest_ip", "dst_port", "ts_us", "pkt_no"]
+ROW_FIELDS = FRAME_FIELDS + ["last_ts", "count", "seq"]
 STATE_SCHEMA = T.StructType(
     [
         T.StructField("next_seq", T.LongType()),
         T.StructField("newest", T.LongType()),
-        T.StructField("horizon", T.LongType()),
         T.StructField("proto", T.ArrayType(T.StringType())),
         T.StructField("src_ip", T.ArrayType(T.StringType())),
         T.StructField("src_port", T.ArrayType(T.IntegerType())),
@@ -54,24 +57,31 @@ STATE_SCHEMA = T.StructType(
         T.StructField("dst_port", T.ArrayType(T.IntegerType())),
         T.StructField("ts_us", T.ArrayType(T.LongType())),
         T.StructField("pkt_no", T.ArrayType(T.LongType())),
+        T.StructField("last_ts", T.ArrayType(T.LongType())),
+        T.StructField("count", T.ArrayType(T.LongType())),
+        T.StructField("seq", T.ArrayType(T.LongType())),
     ]
 )
 
 
-def _flows_of(frames: pd.DataFrame, idle_us: int) -> pd.DataFrame:
-    """Split frames into flows as the batch job does; one row per frame with its flow key."""
-    f = frames.copy()
-    f["src_port"] = f["src_port"].fillna(0).astype("int64")
-    f["dst_port"] = f["dst_port"].fillna(0).astype("int64")
+def _flows_of(rows: pd.DataFrame, idle_us: int) -> pd.DataFrame:
+    """Split rows into flows as the batch job does; one row per input row with its flow key.
+
+    A row is a raw frame (``last_ts`` equal to ``ts_us``, ``count`` 1) or the
+    summary of a flow's earlier frames; the gap to a row is measured from the
+    previous row's last stamp.
+    """
+    f = rows.copy()
+    f["src_port"] = pd.to_numeric(f["src_port"]).fillna(0).astype("int64")
+    f["dst_port"] = pd.to_numeric(f["dst_port"]).fillna(0).astype("int64")
     src = list(zip(f["src_ip"], f["src_port"]))
     dst = list(zip(f["dest_ip"], f["dst_port"]))
     a = [min(s, d) for s, d in zip(src, dst)]
     b = [max(s, d) for s, d in zip(src, dst)]
     f["pair"] = [(p, x[0], x[1], y[0], y[1]) for p, x, y in zip(f["proto"], a, b)]
-    f["is_a"] = [s == x for s, x in zip(src, a)]
     f = f.sort_values(["pair", "ts_us", "pkt_no"], kind="stable").reset_index(drop=True)
     same_pair = f["pair"].eq(f["pair"].shift())
-    gap = f["ts_us"] - f["ts_us"].shift()
+    gap = f["ts_us"] - f["last_ts"].shift()
     f["flow"] = (~same_pair | (gap > idle_us)).cumsum()
     return f
 
@@ -83,66 +93,71 @@ def flow_assembler(idle_us: int = IDLE_TIMEOUT_US, lateness_us: int = DEFAULT_LA
         capture = key[0]
         pdf = pd.concat(list(batches), ignore_index=True)
         ended = bool(pdf["ts_us"].isna().any())
-        new = pdf[pdf["ts_us"].notna() & pdf["src_ip"].notna() & pdf["dest_ip"].notna()][FRAME_FIELDS]
+        new = pdf[pdf["ts_us"].notna() & pdf["src_ip"].notna() & pdf["dest_ip"].notna()][FRAME_FIELDS].copy()
+        new["last_ts"] = new["ts_us"]
+        new["count"] = 1
+        new["seq"] = -1
         if state.exists:
             saved = state.get
-            next_seq, newest, horizon = saved[0], saved[1], saved[2]
-            old = pd.DataFrame({name: list(saved[3 + i]) for i, name in enumerate(FRAME_FIELDS)})
+            next_seq, newest = saved[0], saved[1]
+            old = pd.DataFrame({name: list(saved[2 + i]) for i, name in enumerate(ROW_FIELDS)})
         else:
-            next_seq, newest, horizon = 0, None, None
-            old = pd.DataFrame(columns=FRAME_FIELDS)
+            next_seq, newest = 0, None
+            old = pd.DataFrame(columns=ROW_FIELDS)
         if len(new):
-            if horizon is not None and int(new["ts_us"].min()) <= horizon:
+            if newest is not None and int(new["ts_us"].min()) < newest - lateness_us:
                 raise ValueError(
                     f"capture {capture!r}: a frame is later than the promised lateness of {lateness_us} us"
                 )
             top = int(new["ts_us"].max())
             newest = top if newest is None else max(newest, top)
-        frames = pd.concat([old, new], ignore_index=True) if len(old) else new.reset_index(drop=True)
-        if len(frames) == 0:
+        rows = pd.concat([old, new], ignore_index=True) if len(old) else new.reset_index(drop=True)
+        if len(rows) == 0:
             if ended:
                 state.remove()
             else:
-                state.update((next_seq, newest, horizon, [], [], [], [], [], [], []))
+                state.update((next_seq, newest, *[[] for _ in ROW_FIELDS]))
             return
-        frames = frames.astype({"ts_us": "int64", "pkt_no": "int64"})
-        f = _flows_of(frames, idle_us)
-        firsts = f.groupby("flow", sort=False).head(1).set_index("flow")
+        rows = rows.astype({"ts_us": "int64", "pkt_no": "int64", "last_ts": "int64", "count": "int64", "seq": "int64"})
+        f = _flows_of(rows, idle_us)
+        by_flow = f.groupby("flow", sort=False)
+        firsts = by_flow.head(1).set_index("flow")
         summary = pd.DataFrame(
-            {
-                "first_ts": firsts["ts_us"],
-                "first_pkt": firsts["pkt_no"],
-                "last_ts": f.groupby("flow")["ts_us"].max(),
-                "packets": f.groupby("flow").size(),
-            }
-        ).sort_values(["first_ts", "first_pkt"], kind="stable")
-        if ended:
-            closable = np.ones(len(summary), dtype=bool)
-        else:
-            closable = (summary["last_ts"] + idle_us < newest - lateness_us).to_numpy()
-        blocked = np.flatnonzero(~closable)
-        emit_count = blocked[0] if len(blocked) else len(summary)
-        emitted = summary.iloc[:emit_count]
+            {"first_ts": firsts["ts_us"], "first_pkt": firsts["pkt_no"], "seq": firsts["seq"],
+             "last_ts": by_flow["last_ts"].max(), "packets": by_flow["count"].sum()}
+        )
+        settled = None if ended else newest - lateness_us
+        # Fix the seq of every flow whose start can no longer change, in start order.
+        fixable = summary[(summary["seq"] < 0) & (True if ended else summary["first_ts"] < settled)]
+        fixable = fixable.sort_values(["first_ts", "first_pkt"], kind="stable")
+        summary.loc[fixable.index, "seq"] = np.arange(next_seq, next_seq + len(fixable), dtype="int64")
+        next_seq += len(fixable)
+        closed = summary.index if ended else summary.index[(summary["last_ts"] + idle_us < settled).to_numpy()]
         out = []
-        for offset, (flow, row) in enumerate(emitted.iterrows()):
-            first = firsts.loc[flow]
-            client = (first["src_ip"], int(first["src_port"]))
-            server = (first["dest_ip"], int(first["dst_port"]))
+        for flow in closed:
+            first, row = firsts.loc[flow], summary.loc[flow]
             out.append(
-                (capture, next_seq + offset, client[0], client[1], server[0], server[1], first["proto"],
-                 row["first_ts"] / 1e6, (row["last_ts"] - row["first_ts"]) / 1e6, int(row["packets"]))
+                (capture, int(row["seq"]), first["src_ip"], int(first["src_port"]), first["dest_ip"],
+                 int(first["dst_port"]), first["proto"], row["first_ts"] / 1e6,
+                 (row["last_ts"] - row["first_ts"]) / 1e6, int(row["packets"]))
             )
-        if len(emitted):
-            end = int((emitted["last_ts"] + idle_us).max())
-            horizon = end if horizon is None else max(horizon, end)
-        next_seq += len(emitted)
-        rest = f[~f["flow"].isin(emitted.index)]
         if ended:
             state.remove()
         else:
+            rest = f[~f["flow"].isin(closed)].copy()
+            rest["seq"] = -1
+            # Frames before ``settled`` can no longer be separated by a late
+            # frame: each open flow's share of them becomes one summary row.
+            old_part = rest[rest["ts_us"] < settled]
+            folded = old_part.groupby("flow", sort=False).agg(
+                {**{name: "first" for name in FRAME_FIELDS}, "last_ts": "max", "count": "sum"}
+            )
+            folded["seq"] = summary.loc[folded.index, "seq"].to_numpy()
+            kept = pd.concat([folded.reset_index(drop=True), rest[rest["ts_us"] >= settled][ROW_FIELDS]],
+                             ignore_index=True)
             state.update(
-                (next_seq, newest, horizon,
-                 *[[None if pd.isna(v) else v for v in rest[name].tolist()] for name in FRAME_FIELDS])
+                (next_seq, newest,
+                 *[[None if pd.isna(v) else v for v in kept[name].tolist()] for name in ROW_FIELDS])
             )
         if out:
             yield pd.DataFrame(out, columns=[x.name for x in FLOW_SCHEMA.fields])

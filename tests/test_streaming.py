@@ -50,3 +50,64 @@ def test_stream_equals_batch(spark):
         streamed = _run_stream(spark, rows, spec)
         batch = line_blocks(spark.createDataFrame(rows, LINE_DDL), spec)
         assert _rows(streamed) == _rows(batch)
+
+
+class _State:
+    """A stand-in for the group state handed to the stream's state function."""
+
+    def __init__(self):
+        self.value = None
+
+    @property
+    def exists(self):
+        return self.value is not None
+
+    @property
+    def get(self):
+        return self.value
+
+    def update(self, value):
+        self.value = value
+
+    def remove(self):
+        self.value = None
+
+
+def test_flow_stream_equals_batch_with_bounded_state(spark):
+    import pandas as pd
+
+    from flowcut.operators.assemble import assemble_flows
+    from flowcut.streaming.flows import FRAME_FIELDS, flow_assembler
+
+    base = 1_700_000_000_000_000
+    frames = []
+    # Made-up frames: one connection sending every 5 s for 20 minutes, while
+    # short exchanges on other ports come and go, some stamped a little early.
+    for i in range(240):
+        frames.append(("TCP", "10.0.0.1", 40000, "192.0.2.1", 443, base + i * 5_000_000))
+    for k in range(60):
+        start = base + k * 20_000_000
+        for j in range(4):
+            frames.append(("UDP", "10.0.0.2", 50000 + k % 7, "192.0.2.53", 53, start + j * 100_000 - (j == 3) * 400_000))
+    frames.sort(key=lambda r: r[5] + (hash(r[2]) % 3) * 200_000)
+    rows = [("cap", n, *f) for n, f in enumerate(frames)]
+    pdf = pd.DataFrame(rows, columns=["capture", "pkt_no", "proto", "src_ip", "src_port", "dest_ip", "dst_port", "ts_us"])
+
+    state, assemble, emitted, largest = _State(), flow_assembler(lateness_us=2_000_000), [], 0
+    for start in range(0, len(pdf), 25):
+        batch = pdf.iloc[start:start + 25]
+        emitted += [r for out in assemble(("cap",), iter([batch]), state) for r in out.itertuples(index=False)]
+        largest = max(largest, len(state.get[2]))
+    end = pd.DataFrame([{"capture": "cap", "pkt_no": -1, **{f: None for f in FRAME_FIELDS if f != "pkt_no"}}])
+    emitted += [r for out in assemble(("cap",), iter([end]), state) for r in out.itertuples(index=False)]
+
+    frames_df = pdf.astype({"ts_us": "int64"}).assign(wire_len=60, payload_len=0, tcp_flags=16, tcp_win=500)
+    batch = assemble_flows(spark.createDataFrame(frames_df))
+    expected = sorted(
+        (r["seq"], r["client_ip"], r["client_port"], r["server_ip"], r["server_port"], r["proto"], r["packets"])
+        for r in batch.collect()
+    )
+    got = sorted((r.seq, r.client_ip, r.client_port, r.server_ip, r.server_port, r.proto, r.packets) for r in emitted)
+    assert got == expected
+    # The long connection is one summary row; short flows leave once closed.
+    assert largest < 40
