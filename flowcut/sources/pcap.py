@@ -18,7 +18,7 @@ import struct
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowcut.functions.scalars import capture_name
@@ -186,6 +186,12 @@ def decode_files(files: DataFrame) -> DataFrame:
     return named.mapInPandas(_decode_batches, FRAME_SCHEMA)
 
 
+def is_classic(content: Column) -> Column:
+    """Whether binary ``content`` starts with a classic-format magic number (JVM-side, no decoding)."""
+    stored = [f"{magic:08X}" for magic in (int.from_bytes(m.to_bytes(4, "little"), "big") for m in MAGIC)]
+    return F.coalesce((F.length(content) >= 4) & F.hex(F.substring(content, 1, 4)).isin(stored), F.lit(False))
+
+
 def check_files(files: DataFrame) -> DataFrame:
     """Format, byte order, stamp unit, link type, complete records and truncation per file."""
     return files.select("file_id", "path", "content").mapInPandas(_check_batches, CHECK_SCHEMA)

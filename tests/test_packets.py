@@ -5,9 +5,10 @@ from __future__ import annotations
 import struct
 
 import pytest
+from pyspark.sql import functions as F
 
 from flowcut.operators import assemble as A
-from flowcut.sources.pcap import check_files, decode_files
+from flowcut.sources.pcap import check_files, decode_files, is_classic
 
 A_EP, B_EP = ("10.0.0.1", 50000), ("192.0.2.9", 443)
 # One TCP endpoint pair: (offset ms, sender is A, wire_len, payload_len, flags, window).
@@ -101,6 +102,26 @@ def capture_file(order="<", nanos=False, frames=(), cut_last=False):
     return out[:-5] if cut_last else out
 
 
+def test_magic_number_test_matches_the_file_check(spark):
+    frames = [(BASE_US, b"\0" * 20, 20)]
+    files = spark.createDataFrame(
+        [
+            (1, "/c/le.pcap", capture_file("<", False, frames)),
+            (2, "/c/be_ns.pcap", capture_file(">", True, frames)),
+            (3, "/c/other.pcapng", b"\x0a\x0d\x0d\x0a" + b"\0" * 60),
+            (4, "/c/short.pcap", capture_file("<", False, [])[:6]),
+            (5, "/c/tiny.bin", b"\xd4\xc3"),
+            (6, "/c/empty.bin", b""),
+        ],
+        "file_id bigint, path string, content binary",
+    )
+    checked = {r["file_id"]: r["format"] == "classic" for r in check_files(files).collect()}
+    fast = {r["file_id"]: r["c"] for r in files.select("file_id", is_classic(F.col("content")).alias("c")).collect()}
+    assert fast == checked == {1: True, 2: True, 3: False, 4: True, 5: False, 6: False}
+    missing = spark.createDataFrame([(7, None)], "file_id bigint, content binary")
+    assert missing.select(is_classic(F.col("content"))).first()[0] is False
+
+
 def test_decode_and_check_capture_files(spark):
     tcp = _frame(0x0800, _ipv4("10.0.0.1", "192.0.2.9", 6, _tcp(50000, 443, 24, 502, 100)))
     v6_udp = _frame(
