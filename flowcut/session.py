@@ -72,10 +72,11 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable on executors that do not have it installed.
 
-    Zips the package into the shared folder and adds it with ``addPyFile``.
-    Clusters that install the package on every node do not need this.
+    Zips the package on the driver and adds it with ``addPyFile``, which serves
+    it to every executor, also to those that start later.
     """
     import os
+    import tempfile
     import zipfile
 
     import flowcut
@@ -83,13 +84,7 @@ def ship_package(spark: SparkSession) -> None:
     if getattr(spark, "_flowcut_shipped", False):
         return
     root = os.path.dirname(os.path.abspath(flowcut.__file__))
-    target_dir = shared_dir(spark)
-    if target_dir.startswith("file:"):
-        target_dir = target_dir[len("file:"):]
-    if "://" in target_dir:
-        return
-    os.makedirs(target_dir, exist_ok=True)
-    archive = os.path.join(target_dir, f"flowcut-{uuid.uuid4().hex}.zip")
+    archive = os.path.join(tempfile.mkdtemp(prefix="flowcut-package-"), f"flowcut-{uuid.uuid4().hex}.zip")
     with zipfile.ZipFile(archive, "w") as zf:
         for folder, _, files in os.walk(root):
             for name in files:

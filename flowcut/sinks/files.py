@@ -10,6 +10,7 @@ storage.  A failed write raises and fails the job.
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
 
@@ -17,13 +18,18 @@ import pandas as pd
 from pyarrow import fs as pafs
 
 
-def _filesystem(folder: str):
-    filesystem, root = pafs.FileSystem.from_uri(folder) if "://" in folder else (pafs.LocalFileSystem(), folder)
+def open_filesystem(folder: str):
+    """The filesystem of ``folder`` (a path, ``file:/...``, or any URI pyarrow opens) and the path in it."""
+    scheme = re.match(r"([A-Za-z][A-Za-z0-9+.-]+):/", folder)
+    if scheme is None or scheme[1].lower() == "file":
+        path = folder[len(scheme[1]) + 1:] if scheme else folder
+        return pafs.LocalFileSystem(), re.sub(r"^/+", "/", path).rstrip("/")
+    filesystem, root = pafs.FileSystem.from_uri(folder)
     return filesystem, root.rstrip("/")
 
 
 def ensure_folder(folder: str) -> None:
-    filesystem, root = _filesystem(folder)
+    filesystem, root = open_filesystem(folder)
     filesystem.create_dir(root, recursive=True)
 
 
@@ -44,7 +50,7 @@ def file_writer(folder: str, name_col: str, text_col: str, keep_cols: list[str])
     """A ``mapInPandas`` function writing one file per row; yields ``keep_cols`` + ``file_name``."""
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        filesystem, root = _filesystem(folder)
+        filesystem, root = open_filesystem(folder)
         for batch in batches:
             for name, text in zip(batch[name_col], batch[text_col]):
                 write_text(filesystem, root, name, [text])
@@ -63,7 +69,7 @@ def concat_writer(folder: str):
     """
 
     def concat(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        filesystem, root = _filesystem(folder)
+        filesystem, root = open_filesystem(folder)
         for batch in batches:
             for name, parts in zip(batch["file_name"], batch["parts"]):
                 temporary = f"{root}/.{name}.{uuid.uuid4().hex}.tmp"

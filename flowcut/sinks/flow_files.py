@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowcut.sinks.files import _filesystem, concat_writer, ensure_folder
+from flowcut.sinks.files import concat_writer, ensure_folder, open_filesystem
 
 PART_ROWS = 1 << 20
 FLOW_FILE_SUFFIX = "_ndpiReader.json"
@@ -31,7 +31,7 @@ def flow_lines(flows: DataFrame) -> DataFrame:
 
 def _part_writer(staging: str):
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        filesystem, root = _filesystem(staging)
+        filesystem, root = open_filesystem(staging)
         key, stream, path, count = None, None, None, 0
         done = []
 
