@@ -172,7 +172,7 @@ def fit(labelled: list[tuple[str, str]]) -> Models:
         return Models([], [], [], [], [], 1)
     models = fit_counts(counts)
     size = len(models.languages)
-    models.centre, models.spread, models.noise, models.limit = np.zeros(size), np.full(size, 0.3), np.full(size, 4.0), np.full(size, 6.0)
+    models.centre, models.spread, models.noise, models.limit = np.zeros(size), np.full(size, 0.3), np.full(size, 4.0), np.full(size, 9.0)
     scored = list(zip(labelled[::5], Scorer(models).score([text for _, text in labelled[::5]])))
     for column, lang in enumerate(models.languages):
         own = np.array([(n, bits[column]) for (label, _), (n, bits) in scored if label == lang and bits is not None])
@@ -181,7 +181,7 @@ def fit(labelled: list[tuple[str, str]]) -> Models:
             continue
         models.centre[column] = np.median(own[:, 1])
         models.spread[column] = max(0.3, np.median(np.abs(own[:, 1] - models.centre[column])) * 1.48)
-        models.limit[column] = max(6.0, 1.5 * _excess(models, column, own[:, 0], own[:, 1]).max())
+        models.limit[column] = max(9.0, 1.5 * _excess(models, column, own[:, 0], own[:, 1]).max())
     return models
 
 
