@@ -56,6 +56,36 @@ def unpack_numbers(data: bytes) -> np.ndarray:
     return np.frombuffer(data, f"<u{data[0]}", offset=1)
 
 
+def pack_counts(values: np.ndarray) -> bytes:
+    """Counts, most of them small: one byte each, and a list of those from 255 up."""
+    large = np.flatnonzero(values >= 255)
+    head = np.array([len(large)], "<u8").tobytes() + large.astype("<u8").tobytes() + values[large].astype("<u8").tobytes()
+    return head + np.minimum(values, 255).astype(np.uint8).tobytes()
+
+
+def unpack_counts(data: bytes) -> np.ndarray:
+    count = int(np.frombuffer(data, "<u8", 1)[0])
+    values = np.frombuffer(data, np.uint8, offset=8 + 16 * count).astype(np.int64)
+    values[np.frombuffer(data, "<i8", count, 8)] = np.frombuffer(data, "<i8", count, 8 + 8 * count)
+    return values
+
+
+def pack_keys(keys: np.ndarray) -> bytes:
+    """Sorted 64-bit hashes: their low 48 bits, and how many share each of the few high parts."""
+    high, counts = np.unique(keys >> np.uint64(48), return_counts=True)
+    head = np.array([len(high)], "<u4").tobytes() + high.astype("<u2").tobytes() + counts.astype("<u4").tobytes()
+    return head + np.ascontiguousarray(keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6]).tobytes()
+
+
+def unpack_keys(data: bytes) -> np.ndarray:
+    parts = int(np.frombuffer(data, "<u4", 1)[0])
+    high, counts = np.frombuffer(data, "<u2", parts, 4), np.frombuffer(data, "<u4", parts, 4 + 2 * parts)
+    low = np.frombuffer(data, np.uint8, offset=4 + 6 * parts).reshape(-1, 6)
+    keys = np.zeros((len(low), 8), np.uint8)
+    keys[:, :6] = low
+    return keys.view("<u8")[:, 0] | np.repeat(high.astype(np.uint64) << np.uint64(48), counts)
+
+
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held: list[tuple[int, int, np.ndarray]] = []
     size = 0
@@ -117,7 +147,7 @@ def _requests(shift: int):
                     rows, start = [], 0
                     for end in ends:
                         part = slice(start, end)
-                        rows.append((f"{order}/{shards[start]}", order, int(shards[start]), row["block"], keys[part].tobytes(), pack_numbers(kept[part]), pack_numbers(back[part])))
+                        rows.append((f"{order}/{shards[start]}", order, int(shards[start]), row["block"], pack_keys(keys[part]), pack_counts(kept[part]), pack_counts(back[part])))
                         start = end
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(c) for c in zip(*rows)], ["place", "order", "shard", "block", "keys", "kept", "back"]
@@ -129,10 +159,10 @@ def _requests(shift: int):
 def _answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Total counts for the n-grams each block asked for; the first row of a shard also counts its distinct ones."""
     for shard in runs(batches, "place"):
-        asked = [np.frombuffer(k.as_buffer(), np.uint64) for k in shard.column("keys")]
+        asked = [unpack_keys(k.as_py()) for k in shard.column("keys")]
         keys, at = np.unique(np.concatenate(asked), return_inverse=True)
         kept, back = (
-            np.bincount(at, weights=np.concatenate([unpack_numbers(v.as_py()) for v in shard.column(c)]), minlength=len(keys)).astype(np.int64)
+            np.bincount(at, weights=np.concatenate([unpack_counts(v.as_py()) for v in shard.column(c)]), minlength=len(keys)).astype(np.int64)
             for c in ("kept", "back")
         )
         start = 0
@@ -142,7 +172,7 @@ def _answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays(
                 [
                     *(shard.column(c).slice(k, 1).combine_chunks() for c in ("block", "order", "shard")),
-                    pa.array([pack_numbers(kept[part])]), pa.array([pack_numbers((kept + back)[part])]),
+                    pa.array([pack_counts(kept[part])]), pa.array([pack_counts((kept + back)[part])]),
                     pa.array([int(np.count_nonzero(kept + back)) if k == 0 else 0]),
                 ],
                 ["block", "order", "shard", "kept", "every", "distinct"],
@@ -155,7 +185,7 @@ def _answered(answers: str, row: dict) -> tuple[Block, dict[str, list[np.ndarray
     files = filesystem.get_file_info(pafs.FileSelector(f"{root}/block={row['block']}"))
     rows = [r for f in files if f.path.endswith(".parquet") for r in pq.read_table(f.path, filesystem=filesystem, partitioning=None).to_pylist()]
     rows.sort(key=lambda r: (r["order"], r["shard"]))
-    counts = {c: [np.concatenate([unpack_numbers(r[c]) for r in rows if r["order"] == k]).astype(float) for k in (1, 2)] for c in ("kept", "every")}
+    counts = {c: [np.concatenate([unpack_counts(r[c]) for r in rows if r["order"] == k]).astype(float) for k in (1, 2)] for c in ("kept", "every")}
     return Block(row), counts
 
 
