@@ -10,7 +10,7 @@ the counts of all training texts.
 N-grams are far too many to broadcast, and one row per word would cost more than
 the work itself.  So texts are grouped into blocks of about ``BLOCK_WORDS`` words:
 
-1. ``blocks``: words become positions in the block's sorted vocabulary.
+1. ``blocks``: words become positions in the block's vocabulary.
 2. ``counts``: each block sends its distinct n-grams, with their counts, to shards
    by hash.  A shard adds up what all blocks sent and answers each block.  A very
    frequent n-gram is one entry per block, so no shard runs hot.
@@ -36,7 +36,7 @@ from flowcut.llm.words import MIX, hash_words, words_of
 from flowcut.session import materialize, scratch_path
 from flowcut.sinks.files import open_filesystem
 
-BLOCK_WORDS = 1_500_000
+BLOCK_WORDS = 1_000_000
 SHARD_NGRAMS = 2_000_000
 #: Every eighth training text is deleted from the estimates and teaches the weights.
 DELETED = 8
@@ -46,24 +46,32 @@ KEPT, HELD_BACK, UNSEEN = 0, 1, 2
 ROLE_TOKENS = {"kept_tokens": KEPT, "back_tokens": HELD_BACK, "unseen_tokens": UNSEEN}
 
 
+def squeeze(data: bytes) -> bytes:
+    return np.array([len(data)], "<u8").tobytes() + pa.compress(data, codec="zstd", asbytes=True)
+
+
+def unsqueeze(data: bytes) -> bytes:
+    return pa.decompress(data[8:], int(np.frombuffer(data, "<u8", 1)[0]), codec="zstd", asbytes=True)
+
+
 def pack_numbers(values: np.ndarray) -> bytes:
-    """Non-negative integers in the narrowest width that holds them; the first byte names it."""
-    width = next(w for w in (1, 2, 4, 8) if w == 8 or values.max(initial=0) < 1 << 8 * w)
-    return bytes([width]) + values.astype(f"<u{width}").tobytes()
+    """Non-negative integers, byte by byte: all lowest bytes first, which compresses well when small ones abound."""
+    return squeeze(np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8).T).tobytes())
 
 
 def unpack_numbers(data: bytes) -> np.ndarray:
-    return np.frombuffer(data, f"<u{data[0]}", offset=1)
+    return np.ascontiguousarray(np.frombuffer(unsqueeze(data), np.uint8).reshape(8, -1).T).view("<i8")[:, 0]
 
 
 def pack_counts(values: np.ndarray) -> bytes:
     """Counts, most of them small: one byte each, and a list of those from 255 up."""
     large = np.flatnonzero(values >= 255)
     head = np.array([len(large)], "<u8").tobytes() + large.astype("<u8").tobytes() + values[large].astype("<u8").tobytes()
-    return head + np.minimum(values, 255).astype(np.uint8).tobytes()
+    return squeeze(head + np.minimum(values, 255).astype(np.uint8).tobytes())
 
 
 def unpack_counts(data: bytes) -> np.ndarray:
+    data = unsqueeze(data)
     count = int(np.frombuffer(data, "<u8", 1)[0])
     values = np.frombuffer(data, np.uint8, offset=8 + 16 * count).astype(np.int64)
     values[np.frombuffer(data, "<i8", count, 8)] = np.frombuffer(data, "<i8", count, 8 + 8 * count)
@@ -92,14 +100,17 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     def block() -> pa.RecordBatch:
         tokens = np.concatenate([t for _, _, t in held])
-        vocabulary, places = np.unique(tokens, return_inverse=True)
+        vocabulary, places, counts = np.unique(tokens, return_inverse=True, return_counts=True)
+        order = np.argsort(-counts, kind="stable")  # frequent words get small numbers
+        rank = np.empty(len(order), np.int64)
+        rank[order] = np.arange(len(order))
         values = {
             "block": [uuid.uuid4().int >> 65],
             "doc_ids": [np.array([d for d, _, _ in held], "<i8").tobytes()],
             "roles": [bytes(r for _, r, _ in held)],
             "lengths": [pack_numbers(np.array([len(t) for _, _, t in held]))],
-            "vocabulary": [vocabulary.tobytes()],
-            "places": [pack_numbers(places)],
+            "vocabulary": [vocabulary[order].tobytes()],
+            "places": [pack_numbers(rank[places])],
             **{name: [sum(len(t) for _, r, t in held if r == role)] for name, role in ROLE_TOKENS.items()},
         }
         return pa.RecordBatch.from_pydict(values)
@@ -122,9 +133,12 @@ class Block:
     def __init__(self, row: dict):
         self.doc_ids = np.frombuffer(row["doc_ids"], "<i8")
         self.roles = np.frombuffer(row["roles"], np.uint8)
-        self.lengths = unpack_numbers(row["lengths"]).astype(np.int64)
-        self.words = np.frombuffer(row["vocabulary"], np.uint64)
-        self.word_at = unpack_numbers(row["places"]).astype(np.int64)
+        self.lengths = unpack_numbers(row["lengths"])
+        vocabulary = np.frombuffer(row["vocabulary"], np.uint64)
+        order = np.argsort(vocabulary)
+        self.words, sorted_at = vocabulary[order], np.empty(len(order), np.int64)
+        sorted_at[order] = np.arange(len(order))
+        self.word_at = sorted_at[unpack_numbers(row["places"])]
         end = np.searchsorted(self.words, END)
         self.context_at = np.append(end, self.word_at[:-1])  # a text starts after the end of another
         mixed = (self.words[self.context_at] ^ (self.words[self.word_at] >> np.uint64(7))) * MIX
