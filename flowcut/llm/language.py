@@ -148,7 +148,7 @@ class Scorer:
         split = [letters_of(text) for text in texts]
         if len(self.place) > CACHED_WORDS:
             self.place, self.costs = {}, self.costs[:0]
-        new = list({word for words in split for word in words} - self.place.keys())
+        new = [word for word in {word for words in split for word in words} if word not in self.place]
         if new:
             self.place.update(zip(new, range(len(self.place), len(self.place) + len(new))))
             self.costs = np.concatenate([self.costs, *(word_costs(self.models, new[k:k + 20_000]) for k in range(0, len(new), 20_000))])

@@ -204,7 +204,7 @@ def text_encoder(tokenizer_file: str) -> Callable[[str], bytes]:
         if not piecewise or CUT in text or any(token in text for token in added) or DOUBLE_SPACE.search(text):
             return whole([text])[0]
         pieces = text.replace(" ", CUT + " ").split(CUT)
-        new = list(set(pieces) - known.keys())
+        new = [piece for piece in set(pieces) if piece not in known]
         if new:
             if len(known) > CACHED_PIECES:
                 known.clear()
