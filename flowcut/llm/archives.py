@@ -182,7 +182,8 @@ def read_chunks(archives: DataFrame, folder: str, chunk_bytes: int = 1 << 20) ->
     One row per chunk; an empty payload and a revisit have one chunk without data.
     For a revisit, size and digest are those its record states for the payload.
     """
-    return archives.select("archive").repartition("archive").mapInArrow(_read(folder, chunk_bytes), CHUNK_SCHEMA)
+    count = max(1, archives.count())
+    return archives.select("archive").repartition(count, "archive").mapInArrow(_read(folder, chunk_bytes), CHUNK_SCHEMA)
 
 
 def archived_records(chunks: DataFrame) -> DataFrame:

@@ -26,6 +26,7 @@ import struct
 import uuid
 import zlib
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -45,7 +46,7 @@ HEADER = np.dtype([("least", "<u4"), ("bits", "u1"), ("zero", "u1"), ("exception
 FOOTER = struct.Struct("<4Q")
 #: Marks where a text is cut; a character of the private use area.
 CUT = "\ue000"
-CACHED_PIECES = 300_000
+CACHED_PIECES = 800_000
 #: White space beside white space, or at either end: there the cut of a text depends on more than one space.
 DOUBLE_SPACE = re.compile(r"\s\s|^\s|\s\Z")
 
@@ -180,12 +181,15 @@ def read_documents(source, size: int) -> Iterator[tuple[int, list[np.ndarray]]]:
         yield doc_id, pieces
 
 
+@lru_cache(maxsize=2)
 def text_encoder(tokenizer_file: str) -> Callable[[str], bytes]:
     """A function from a text to its token ids (little-endian u32), equal to encoding the text as a whole.
 
     A byte-level tokenizer never joins characters across a single space between two
     others, so such texts are encoded piece by piece and pieces seen before are
-    looked up.  Other texts and tokenizers are encoded as they are.
+    looked up.  New pieces are encoded together: each begins with the only space it
+    has, so the tokens that begin with a space tell the pieces apart.  Other texts
+    and tokenizers are encoded as they are.  A worker keeps its encoder for later tasks.
     """
     from tokenizers import Tokenizer
 
@@ -200,16 +204,27 @@ def text_encoder(tokenizer_file: str) -> Callable[[str], bytes]:
     def whole(texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    spaced = np.zeros(tokenizer.get_vocab_size(with_added_tokens=True) + 1, bool)
+    spaced[[number for token, number in tokenizer.get_vocab().items() if token.startswith("\u0120")]] = True
+
+    def learn(pieces: list[str]) -> None:
+        """Add pieces that begin with a space to ``known``."""
+        data = whole(["".join(pieces)])[0]
+        starts = np.flatnonzero(spaced[np.frombuffer(data, "<u4")]) * 4
+        ends = [*starts[1:].tolist(), len(data)]
+        known.update(zip(pieces, [data[a:b] for a, b in zip(starts.tolist(), ends)], strict=True))
+
     def encode(text: str) -> bytes:
         if not piecewise or CUT in text or any(token in text for token in added) or DOUBLE_SPACE.search(text):
             return whole([text])[0]
         pieces = text.replace(" ", CUT + " ").split(CUT)
-        new = [piece for piece in set(pieces) if piece not in known]
+        if len(known) > CACHED_PIECES:
+            known.clear()
+        if pieces[0] not in known:
+            known[pieces[0]] = whole(pieces[:1])[0]
+        new = [piece for piece in set(pieces[1:]) if piece not in known]
         if new:
-            if len(known) > CACHED_PIECES:
-                known.clear()
-                new = list(set(pieces))
-            known.update(zip(new, whole(new)))
+            learn(new)
         return b"".join(map(known.__getitem__, pieces))
 
     return encode
@@ -288,6 +303,7 @@ def _as_batch(rows: list[tuple]) -> pa.RecordBatch:
 
 def read_token_files(files: DataFrame, folder: str) -> DataFrame:
     """Per document in ``files``: ``start`` (ids before it), ``n_tokens`` and ``ids_crc32``, as read from the files."""
-    return files.select("file", "first_id").repartition("file").mapInArrow(
+    count = max(1, files.count())
+    return files.select("file", "first_id").repartition(count, "file").mapInArrow(
         _read(folder), "doc_id long, start long, n_tokens long, ids_crc32 long"
     )
