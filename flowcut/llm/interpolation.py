@@ -243,7 +243,7 @@ def learn_weights(cells: np.ndarray, numbers: np.ndarray, uniform: float, rounds
         parts = weights[bucket] * estimates
         parts *= (numbers / parts.sum(axis=1))[:, None]
         sums = np.stack([np.bincount(bucket, weights=part, minlength=BUCKETS) for part in parts.T], axis=1)
-        sums += [0.01, 0.1, 0.01]  # keeps every estimate possible, also in buckets that no deleted text meets
+        sums = sums + [0.01, 0.1, 0.01]  # keeps every estimate possible, also in buckets that no deleted text meets
         weights = sums / sums.sum(axis=1, keepdims=True)
     weights[0, 1] += weights[0, 0]  # an unseen context has no bigrams
     weights[0, 0] = 0

@@ -47,8 +47,8 @@ FOOTER = struct.Struct("<4Q")
 #: Marks where a text is cut; a character of the private use area.
 CUT = "\ue000"
 CACHED_PIECES = 800_000
-#: White space beside white space, or at either end: there the cut of a text depends on more than one space.
-DOUBLE_SPACE = re.compile(r"\s\s|^\s|\s\Z")
+#: A space beside other white space: there the cut of a text depends on more than that space.
+DOUBLE_SPACE = re.compile(r" (?:(?=\s)|(?<=\s ))")
 
 
 def _lanes(bits: int) -> Iterator[tuple[int, int, int]]:
@@ -215,7 +215,7 @@ def text_encoder(tokenizer_file: str) -> Callable[[str], bytes]:
         known.update(zip(pieces, [data[a:b] for a, b in zip(starts.tolist(), ends)], strict=True))
 
     def encode(text: str) -> bytes:
-        if not piecewise or CUT in text or any(token in text for token in added) or DOUBLE_SPACE.search(text):
+        if not piecewise or CUT in text or any(token in text for token in added) or text != text.strip() or DOUBLE_SPACE.search(text):
             return whole([text])[0]
         pieces = text.replace(" ", CUT + " ").split(CUT)
         if len(known) > CACHED_PIECES:
