@@ -65,7 +65,7 @@ def concat_writer(folder: str):
     """A ``mapInPandas`` function joining part files, in order, into one named file per row.
 
     Input rows: ``capture``, ``file_name`` and ``parts`` (part paths in order).
-    The parts are removed afterwards; they were made by the same job.
+    The parts stay as they are, so a retried task can join them again.
     """
 
     def concat(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -82,8 +82,6 @@ def concat_writer(folder: str):
                                     break
                                 out.write(chunk)
                 filesystem.move(temporary, f"{root}/{name}")
-                for part in parts:
-                    filesystem.delete_file(part)
             yield batch[["capture", "file_name"]]
 
     return concat

@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flowcut.session import materialize, scratch_path
 from flowcut.sinks.files import concat_writer, ensure_folder, open_filesystem
 
 PART_ROWS = 1 << 20
@@ -61,15 +62,17 @@ def _part_writer(staging: str):
     return write
 
 
-def write_flow_files(flows: DataFrame, folder: str, staging: str) -> DataFrame:
+def write_flow_files(lines: DataFrame, folder: str) -> DataFrame:
     """Write one flow file per capture into ``folder``, replacing earlier copies.
 
-    ``staging`` is a fresh folder for the parts (under the shared folder).
-    Returns ``(capture, file_name)`` per file written.
+    ``lines`` holds ``capture``, ``seq`` and ``line`` (see ``flow_lines``).  The parts
+    lie in a new folder of their own under the shared one, which is removed once
+    all files are in place.  Returns ``(capture, file_name)`` per file written.
     """
+    staging = scratch_path(lines.sparkSession, "flow-parts")
     ensure_folder(folder)
     ensure_folder(staging)
-    lines = flow_lines(flows).withColumn("part", F.floor(F.col("seq") / F.lit(PART_ROWS)).cast("bigint"))
+    lines = lines.withColumn("part", F.floor(F.col("seq") / F.lit(PART_ROWS)).cast("bigint"))
     ordered = lines.repartition("capture", "part").sortWithinPartitions("capture", "part", "seq")
     parts = ordered.mapInPandas(
         _part_writer(staging), "capture string, part bigint, path string, lines bigint"
@@ -82,4 +85,7 @@ def write_flow_files(flows: DataFrame, folder: str, staging: str) -> DataFrame:
         F.concat("capture", F.lit(FLOW_FILE_SUFFIX)).alias("file_name"),
         F.transform("ordered", lambda p: p["path"]).alias("parts"),
     )
-    return to_join.mapInPandas(concat_writer(folder), "capture string, file_name string")
+    written = materialize(to_join.mapInPandas(concat_writer(folder), "capture string, file_name string"), "flow-files")
+    filesystem, root = open_filesystem(staging)
+    filesystem.delete_dir(root)
+    return written

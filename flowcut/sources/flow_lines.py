@@ -7,6 +7,8 @@ as the catalog names files, and two files may not give the same name.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,17 +17,30 @@ from flowcut.functions.scalars import capture_name
 LINE_COLUMNS = ("file_path", "line_no", "line")
 
 
+def _as_named(spark: SparkSession, path: str) -> str:
+    """``path`` for Spark's file source, taken literally; raises if Spark would skip the file as hidden."""
+    literal = re.sub(r"([\\\[\]{}*?])", r"\\\1", path)
+    if re.match(r"[_.]", path.rstrip("/").rpartition("/")[2]) and not spark.read.text(literal).inputFiles():
+        raise ValueError(f"Spark skips files whose names start with '_' or '.'; rename {path!r} to read it")
+    return literal
+
+
 def read_flow_files(spark: SparkSession, paths: list[str] | str) -> DataFrame:
     """Read JSON-lines flow files as ``(file_path, line_no, line)``.
 
+    ``paths`` are files or folders, taken literally: no character is a wildcard.
+    ``file_path`` is the plain path, not percent-encoded.
+
     A large file is read as several splits in parallel.  Text files carry no
     row index, so the line number is rebuilt from the split a line came from
     (its start offset orders the splits of a file) and the line's position
     inside the split, taken at the scan, plus the line counts of the file's
     earlier splits.  No window spans a whole file.
     """
-    raw = spark.read.text(paths).select(
-        F.col("_metadata.file_path").alias("file_path"),
+    named = [_as_named(spark, path) for path in ([paths] if isinstance(paths, str) else paths)]
+    encoded = F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))  # decoding turns "+" into a blank
+    raw = spark.read.text(named).select(
+        F.url_decode(encoded).alias("file_path"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("scan_pos"),
         F.col("value").alias("line"),

@@ -192,6 +192,17 @@ def is_classic(content: Column) -> Column:
     return F.coalesce((F.length(content) >= 4) & F.hex(F.substring(content, 1, 4)).isin(stored), F.lit(False))
 
 
+def skip_reason(content: Column) -> Column:
+    """Why a file gives no frames by rule; NULL for a classic Ethernet capture (JVM-side, no decoding)."""
+    little = F.hex(F.substring(content, 1, 4)).isin("D4C3B2A1", "4D3CB2A1")
+    ethernet = F.when(little, "01000000").otherwise("00000001")
+    return (
+        F.when(~is_classic(content), "other format")
+        .when(F.length(content) < GLOBAL_HEADER, "short header")
+        .when(F.hex(F.substring(content, 21, 4)) != ethernet, "other link type")
+    )
+
+
 def check_files(files: DataFrame) -> DataFrame:
     """Format, byte order, stamp unit, link type, complete records and truncation per file."""
     return files.select("file_id", "path", "content").mapInPandas(_check_batches, CHECK_SCHEMA)

@@ -9,7 +9,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from flowcut.sinks.block_files import export_block_files, merge_blocks_by_capture
-from flowcut.sinks.flow_files import write_flow_files
+from flowcut.sinks.flow_files import flow_lines, write_flow_files
 from flowcut.spec import V1_SPEC, BlockSpec
 
 BLOCK_DDL = "capture string, block_id bigint, anchor double, flow_count bigint, input_json string, truth_json string"
@@ -78,10 +78,9 @@ def test_merge_replaces_whole_captures_and_is_idempotent(spark):
 
 def test_flow_files_round_trip(spark):
     folder = tempfile.mkdtemp(prefix="flows-")
-    staging = tempfile.mkdtemp(prefix="parts-")
     rows = [("cap", s, s % 3, "10.0.0.1" if s % 2 else None) for s in range(25)]
     flows = spark.createDataFrame(rows, "capture string, seq bigint, flow_id bigint, src_ip string")
-    written = write_flow_files(flows.repartition(5), folder, staging).collect()
+    written = write_flow_files(flow_lines(flows.repartition(5)), folder).collect()
     assert [r["file_name"] for r in written] == ["cap_ndpiReader.json"]
     lines = open(os.path.join(folder, "cap_ndpiReader.json"), encoding="utf-8").read().splitlines()
     assert [json.loads(line)["seq"] for line in lines] == list(range(25))
