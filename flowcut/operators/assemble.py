@@ -20,6 +20,8 @@ puts a whole capture into one task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -284,15 +286,24 @@ def number_flows(flows: DataFrame) -> DataFrame:
     return with_ordinal(flows, ["capture"], ["first_ts_us", "first_pkt_no"], minute, "seq")
 
 
-def assemble_flows(packets: DataFrame, idle_us: int = IDLE_TIMEOUT_US, chunk_us: int = PAIR_CHUNK_US) -> DataFrame:
-    """Flows of decoded frames, with every per-flow statistic and ``seq``.
+def assemble_flows(
+    packets: DataFrame,
+    idle_us: int = IDLE_TIMEOUT_US,
+    chunk_us: int = PAIR_CHUNK_US,
+    columns: Sequence[str] | None = None,
+) -> DataFrame:
+    """Flows of decoded frames with ``seq`` and the wanted ``columns`` (default: every per-flow statistic).
 
     Numbering reads the flows twice (bucket sizes, then the rows), so the
     flows are written once to the shared folder first; the frames are then
-    scanned and shuffled only once.
+    scanned and shuffled only once.  Columns are chosen before that write, so
+    only the statistics they need are computed.
     """
     pieces = stitch_pieces(frame_pieces(packets, idle_us, chunk_us), idle_us)
-    return number_flows(materialize(flow_statistics(merge_pieces(pieces)), "assembled-flows"))
+    flows = flow_statistics(merge_pieces(pieces))
+    if columns is not None:
+        flows = flows.select(*dict.fromkeys(["capture", "first_ts_us", "first_pkt_no", *columns]))
+    return number_flows(materialize(flows, "assembled-flows"))
 
 
 def attach_labels(flows: DataFrame, service_labels: DataFrame) -> DataFrame:

@@ -10,63 +10,57 @@ from flowcut.operators.features import records_from_table
 from flowcut.operators.dataset import build_blocks
 from flowcut.plans.block_jobs import TIME_60, write_block_table
 from flowcut.plans.tables import table
-from flowcut.session import materialize, scratch_path
+from flowcut.session import scratch_path
 from flowcut.spec import parse_spec
 
 PKT_CHUNK = 1 << 20
 
 
-def assembled(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.assemble_flows(table(spark, data_dir, "packets"))
+SERVICE = ["server_ip", "server_port", "proto"]
+
+
+def assembled(spark: SparkSession, data_dir: str, columns: list[str]) -> DataFrame:
+    """``capture``, ``seq`` and ``columns`` of the flows assembled from ``packets``."""
+    return A.assemble_flows(table(spark, data_dir, "packets"), columns=columns).select("capture", "seq", *columns)
 
 
 def assemble_flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return assembled(spark, data_dir).select(
-        "capture", "seq", "client_ip", "client_port", "server_ip", "server_port", "proto",
-        "first_seen", "duration", "packets",
-    )
+    columns = ["client_ip", "client_port", "server_ip", "server_port", "proto", "first_seen", "duration", "packets"]
+    return assembled(spark, data_dir, columns)
 
 
 def flow_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return assembled(spark, data_dir).select(
-        "capture", "seq", "src2dst_packets", "src2dst_bytes", "dst2src_packets", "dst2src_bytes",
-        "dst2src_goodput_bytes", "data_ratio",
-    )
+    columns = [
+        "src2dst_packets", "src2dst_bytes", "dst2src_packets", "dst2src_bytes", "dst2src_goodput_bytes", "data_ratio",
+    ]
+    return assembled(spark, data_dir, columns)
 
 
 def flow_interarrival(spark: SparkSession, data_dir: str) -> DataFrame:
-    return assembled(spark, data_dir).select(
-        "capture", "seq", "flow_avg", "flow_stddev", "c_to_s_avg", "c_to_s_max", "s_to_c_avg"
-    )
+    return assembled(spark, data_dir, ["flow_avg", "flow_stddev", "c_to_s_avg", "c_to_s_max", "s_to_c_avg"])
 
 
 def flow_packet_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
-    return assembled(spark, data_dir).select(
-        "capture", "seq",
-        F.col("len_c_to_s_avg").alias("c_to_s_avg"), F.col("len_c_to_s_stddev").alias("c_to_s_stddev"),
-        F.col("len_s_to_c_avg").alias("s_to_c_avg"), F.col("len_s_to_c_stddev").alias("s_to_c_stddev"),
-    )
+    names = ["c_to_s_avg", "c_to_s_stddev", "s_to_c_avg", "s_to_c_stddev"]
+    lengths = assembled(spark, data_dir, [f"len_{name}" for name in names])
+    return lengths.withColumnsRenamed({f"len_{name}": name for name in names})
 
 
 def flow_length_bins(spark: SparkSession, data_dir: str) -> DataFrame:
-    return assembled(spark, data_dir).select("capture", "seq", "normalized")
+    return assembled(spark, data_dir, ["normalized"])
 
 
 def flow_tcp_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     flags = [f"{f}_count" for f in A.FLAG_BITS]
-    return assembled(spark, data_dir).filter(F.col("proto") == "TCP").select(
-        "capture", "seq", *flags,
-        *[f"src2dst_{c}" for c in flags], *[f"dst2src_{c}" for c in flags],
-        "c_to_s_init_win", "s_to_c_init_win",
-    )
-
-
-def labelled(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.attach_labels(assembled(spark, data_dir), table(spark, data_dir, "service_labels"))
+    columns = [
+        *flags, *[f"src2dst_{c}" for c in flags], *[f"dst2src_{c}" for c in flags], "c_to_s_init_win", "s_to_c_init_win",
+    ]
+    return assembled(spark, data_dir, ["proto", *columns]).filter(F.col("proto") == "TCP").drop("proto")
 
 
 def attach_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    return labelled(spark, data_dir).select(
+    flows = assembled(spark, data_dir, SERVICE)
+    return A.attach_labels(flows, table(spark, data_dir, "service_labels")).select(
         "capture", "seq",
         F.coalesce("label_app_proto", F.lit("unknown")).alias("app_proto"),
         F.coalesce("label_category", F.lit("unknown")).alias("category"),
@@ -77,8 +71,9 @@ def attach_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unlabeled_services(spark: SparkSession, data_dir: str) -> DataFrame:
     """Server endpoints of assembled flows missing from the label table, with their traffic."""
-    unmatched = labelled(spark, data_dir).filter(F.col("label_matched").isNull())
-    return unmatched.groupBy("server_ip", "server_port", "proto").agg(
+    flows = assembled(spark, data_dir, [*SERVICE, "packets"])
+    labelled = A.attach_labels(flows, table(spark, data_dir, "service_labels"))
+    return labelled.filter(F.col("label_matched").isNull()).groupBy(*SERVICE).agg(
         F.count(F.lit(1)).alias("flows"),
         F.sum("packets").cast("bigint").alias("packets"),
         F.count_distinct("capture").alias("captures"),
@@ -87,14 +82,14 @@ def unlabeled_services(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packets_to_flow_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flow table built from frames and labels, in the extractor's shape."""
-    return A.flow_table(labelled(spark, data_dir))
+    flows = A.assemble_flows(table(spark, data_dir, "packets"))
+    return A.flow_table(A.attach_labels(flows, table(spark, data_dir, "service_labels")))
 
 
 def packets_to_block_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Frames and labels to one-minute blocks of model input and ground truth."""
     spec = parse_spec(*TIME_60)
-    flows = materialize(packets_to_flow_table(spark, data_dir), "packet-flows")
-    blocks = build_blocks(records_from_table(flows), spec)
+    blocks = build_blocks(records_from_table(packets_to_flow_table(spark, data_dir)), spec)
     return write_block_table(blocks, scratch_path(spark, "packet-blocks-time60"))
 
 

@@ -42,16 +42,16 @@ def block_label_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     blocked = _blocked(spark, data_dir, "ndpi").select(
         "capture", "block_id", FT.label_proto().alias("proto"), FT.label_cat().alias("cat")
     )
-    per_proto = blocked.groupBy("capture", "block_id", "proto").agg(F.count(F.lit(1)).alias("n"))
-    top = per_proto.groupBy("capture", "block_id").agg(
+    # One count by label pair, rolled up twice, so the blocks are cut only once.
+    pairs = blocked.groupBy("capture", "block_id", "proto", "cat").agg(F.count(F.lit(1)).alias("n"))
+    protos = pairs.groupBy("capture", "block_id", "proto").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("labels"))
+    mix = protos.groupBy("capture", "block_id").agg(
         F.sum("n").alias("flow_count"),
+        F.sum("labels").alias("distinct_labels"),
         # Most flows first, then the smallest protocol string.
         F.min(F.struct((-F.col("n")).alias("neg"), F.col("proto").alias("proto"))).alias("best"),
     )
-    pairs = blocked.groupBy("capture", "block_id").agg(
-        F.count_distinct("proto", "cat").alias("distinct_labels")
-    )
-    return top.join(pairs, ["capture", "block_id"]).select(
+    return mix.select(
         "capture", "block_id", "flow_count", "distinct_labels",
         F.col("best.proto").alias("top_proto"),
         (-F.col("best.neg") / F.col("flow_count")).alias("top_share"),
