@@ -4,7 +4,8 @@ A model's answer to a block is a JSON object shaped like the block's truth:
 flow id -> ``{"proto": ..., "cat": ...}``.  Truth objects may repeat an id, so
 entries pair up by id and occurrence (the k-th entry with an id in the
 answer answers the k-th flow with that id in the truth).  An answer text that
-does not parse answers nothing in its block.
+is not one JSON object answers nothing in its block, and an entry that is not an
+object, or lacks a field, answers nothing there.  Labels compare as exact text.
 """
 
 from __future__ import annotations
@@ -29,14 +30,15 @@ def _entries(text):
     if text is None:
         return None
     try:
-        pairs = json.loads(text, object_pairs_hook=lambda kv: kv)
-    except ValueError:
+        # Objects become tuples of pairs, which tells them from arrays.
+        pairs = json.loads(text, object_pairs_hook=tuple)
+    except (ValueError, RecursionError):
         return None
-    if not isinstance(pairs, list):
+    if not isinstance(pairs, tuple):
         return None
     out = []
     for key, value in pairs:
-        value = dict(value) if isinstance(value, list) else {}
+        value = dict(value) if isinstance(value, tuple) else {}
         proto, cat = value.get("proto"), value.get("cat")
         out.append(
             {"id": key, "proto": proto if isinstance(proto, str) else None, "cat": cat if isinstance(cat, str) else None}

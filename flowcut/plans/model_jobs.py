@@ -4,20 +4,20 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowcut.operators import features as FT
 from flowcut.operators.classify import accuracy, predict_protocol, train_protocol_model
-from flowcut.operators.dataset import build_blocks, with_blocks
+from flowcut.operators.dataset import build_blocks
 from flowcut.operators.scoring import score_answers
-from flowcut.plans.block_jobs import TIME_60
 from flowcut.plans.tables import table
 from flowcut.session import materialize, scratch_path
-from flowcut.spec import parse_spec
+from flowcut.spec import BlockSpec
 
 log = logging.getLogger(__name__)
 TRAIN_CAPTURES = r"[13579]\z"
+ANSWERED_BLOCK = BlockSpec("count", 20)
 
 
 def split_by_capture(records: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -42,36 +42,12 @@ def flow_label_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_model_answers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score answers per one-minute block against the blocks' truth, per capture and label.
+    """Score a language model's answers against the truth of the blocks it was asked about.
 
-    The answers scored here are the baseline classifier's: its predicted
-    protocol per flow, with the category most often seen with that protocol
-    in training, arranged per block in the truth's shape.  Any model's
-    answers in that shape are scored the same way by ``score_answers``.
+    The model was given blocks of ``ANSWERED_BLOCK`` consecutive flows.  Answers to
+    blocks that do not exist count for nothing; flows of blocks without a usable
+    answer count as not answered.
     """
-    spec = parse_spec(*TIME_60)
     records = FT.records_from_table(table(spark, data_dir, "flows"))
-    kept = records.filter("keep")
-    train, _ = split_by_capture(kept)
-    model = train_protocol_model(train)
-    cat_counts = train.groupBy(FT.label_proto().alias("predicted"), FT.label_cat().alias("cat")).count()
-    best = Window.partitionBy("predicted").orderBy(F.col("count").desc(), F.col("cat"))
-    usual_cat = cat_counts.withColumn("r", F.row_number().over(best)).filter("r = 1").select("predicted", "cat")
-    predicted = predict_protocol(model, kept).join(usual_cat, "predicted", "left")
-    blocked = with_blocks(records.select("capture", "seq", "t", "keep", "keep_v1", "flow_id"), spec)
-    answers = (
-        blocked.join(predicted.select("capture", "seq", "predicted", "cat").dropDuplicates(["capture", "seq"]),
-                     ["capture", "seq"])
-        .select(
-            "capture", "block_id", "seq",
-            F.concat(F.lit('"'), FT.flow_key(), F.lit('":'),
-                     F.to_json(F.struct(F.col("predicted").alias("proto"), F.col("cat").alias("cat")))).alias("entry"),
-        )
-        .groupBy("capture", "block_id")
-        .agg(F.array_sort(F.collect_list(F.struct("seq", "entry"))).alias("items"))
-        .select("capture", "block_id",
-                F.concat(F.lit("{"), F.array_join(F.transform("items", lambda x: x["entry"]), ","), F.lit("}"))
-                .alias("answer_json"))
-    )
-    truth = materialize(build_blocks(records, spec).select("capture", "block_id", "truth_json"), "truth-blocks")
-    return score_answers(truth, answers)
+    truth = build_blocks(records, ANSWERED_BLOCK).select("capture", "block_id", "truth_json")
+    return score_answers(truth, table(spark, data_dir, "model_answers"))
