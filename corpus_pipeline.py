@@ -32,9 +32,9 @@ def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def one_of_each_copy(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies, and one row of it."""
+    """Keep one document of each group of near copies (80 % of shared shingles or more), and one row of it."""
     prepare(spark)
-    kept = near_copy_groups(docs).where("kept").select("doc_id").distinct()
+    kept = near_copy_groups(docs, percent=80).where("kept").select("doc_id").distinct()
     return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
 
 

@@ -5,7 +5,7 @@ Two documents are linked when ``100 * |A and B| >= percent * |A or B|``.
 
 1. Documents with equal sets are one entry from here on.
 2. Each entry gets ``BANDS`` keys of ``ROWS`` min-hashes.  Entries that share a
-   key are candidates.  At a similarity of 0.85 a pair shares no key with a
+   key are candidates.  At a similarity of 0.8 a pair shares no key with a
    probability below 1e-4, and higher similarities are safer still.
 3. Entries connected through shared keys form a family.  A family's texts are
    brought together once, and large families are split into pairs of chunks.
@@ -35,7 +35,7 @@ from flowcut.llm.groups import comparison_units, connected_groups, join_labels,
 from flowcut.llm.words import hash_windows, hash_words, words_of
 from flowcut.session import materialize
 
-BANDS, ROWS = 16, 5
+BANDS, ROWS = 24, 5
 BATCH, BATCHES = 32, 4
 #: Documents and shingles of one chunk: what a task holds at once is twice this at most.
 CHUNK_DOCS, CHUNK_SHINGLES = 2048, 4_000_000

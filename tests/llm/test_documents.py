@@ -13,10 +13,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from flowcut.llm.interpolation import pack_counts, pack_keys, score_texts, unpack_counts, unpack_keys
 from flowcut.llm.language import identify_languages
 from flowcut.llm.mixing import mix_documents
-from flowcut.llm.near_copies import near_copy_groups
+from flowcut.llm.near_copies import BANDS, ROWS, near_copy_groups
 from flowcut.llm.outliers import judge_documents, text_statistics
 from flowcut.llm.packing import pack_documents
 from flowcut.llm.token_files import decode_blocks, encode_blocks, read_token_files, text_encoder, write_token_files
@@ -63,6 +64,20 @@ def test_near_copies_equal_brute_force(docs, rows):
     assert sorted(got) == sorted((r[0], len(sets[r[0]]), group[r[0]], r[0] == group[r[0]]) for r in rows)
 
 
+def test_corpus_keeps_one_of_texts_four_fifths_alike(spark):
+    rows = []
+    for k in range(40):
+        text = words(k, 200)
+        changed = ["changed" if at in (30, 70, 110, 150) else word for at, word in enumerate(text)]
+        rows += [(2 * k, " ".join(text)), (2 * k + 1, " ".join(changed))]  # 176 of 216 shingles are shared
+    kept = corpus_pipeline.one_of_each_copy(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(r["doc_id"] for r in kept.collect()) == list(range(0, 80, 2))
+
+
+def test_bands_find_pairs_four_fifths_alike():
+    assert (1 - 0.8**ROWS) ** BANDS < 1e-4
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
 def test_token_files_round_trip(spark, docs, rows):
     from tokenizers import Tokenizer
