@@ -6,9 +6,11 @@ import html
 import re
 from typing import NamedTuple
 
+#: Comments, elements without readable text, declarations, tags.  Of the skipped elements only svg can close itself in HTML.
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|svg|iframe|textarea|title)\b[^>]*+>.*?(?:</\1\s*+>|\Z)"
+    r"|<svg(?=[\s/])(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+(?<=/)>"
+    r"|<(script|style|noscript|template|svg|iframe|textarea|title)(?=[\s/>])[^>]*+>.*?(?:</\1\s*+>|\Z)"
     r"|<[!?][^>]*+>"
     r"|<(/?)([a-z][a-z0-9:-]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>",
     re.IGNORECASE | re.DOTALL,

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 
 import numpy as np
+import pytest
 
 from flowcut.llm.archives import archived_records, read_chunks, write_archives
 from flowcut.llm.main_text import extract_main_text
@@ -23,6 +24,14 @@ def test_blocks_have_paths_and_clean_text():
     assert blocks_of(None) == blocks_of("<p> </p>") == []
 
 
+@pytest.mark.parametrize(
+    "markup",
+    ["<svg/>", '<svg class="a > b" />', '<svg-icon name="x"></svg-icon>', "<title-bar>", "<svg><path d='M0'/></svg>", "<svg\n><title>no</title></svg >"],
+)
+def test_text_after_icons_and_custom_elements_survives(markup):
+    assert [b.text for b in blocks_of(f"{markup}<p>first</p>{markup}<p>second</p>")] == ["first", "second"]
+
+
 def test_main_text(spark):
     rows = [(k, "u", PAGE.replace("bread", f"bread {k}")) for k in range(60)] + [(100, None, None), (101, "u", "")]
     got = {r["page_id"]: r for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
