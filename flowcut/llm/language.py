@@ -9,7 +9,9 @@ the numbers of every language.
 
 A text gets the language with the lowest cross-entropy per character.  It is
 rejected when even that is higher than the language explains: the limit is
-calibrated on labelled texts that were kept out of the counts.
+calibrated on labelled texts that were kept out of the counts.  Those that another
+language explains better are taken as wrongly labelled and left out, and a high
+quantile of the others sets the limit, so single odd texts do not.
 
 The models are fitted on a sample of at most about ``SAMPLE`` labelled texts per
 language; that is what bounds their size.
@@ -35,6 +37,8 @@ SAMPLE = 800
 #: Labelled texts above this many characters are left out of the sample, which bounds its bytes.
 SAMPLE_CHARS = 200_000
 CACHED_WORDS = 300_000
+#: Deviations above a language's usual cross-entropy that are never a reason to reject.
+LEAST_LIMIT = 6.0
 LETTERS = re.compile(r"[^\W\d_]+")
 
 
@@ -175,13 +179,13 @@ def fit(labelled: list[tuple[str, str]]) -> Models:
     models.centre, models.spread, models.noise, models.limit = np.zeros(size), np.full(size, 0.3), np.full(size, 4.0), np.full(size, 9.0)
     scored = list(zip(labelled[::5], Scorer(models).score([text for _, text in labelled[::5]])))
     for column, lang in enumerate(models.languages):
-        own = np.array([(n, bits[column]) for (label, _), (n, bits) in scored if label == lang and bits is not None])
+        own = np.array([(n, bits[column]) for (label, _), (n, bits) in scored if label == lang and bits is not None and bits.argmin() == column])
         if len(own) < 20:
             models.centre[column] = np.median(own[:, 1]) if len(own) else 4.0
             continue
         models.centre[column] = np.median(own[:, 1])
         models.spread[column] = max(0.3, np.median(np.abs(own[:, 1] - models.centre[column])) * 1.48)
-        models.limit[column] = max(9.0, 1.5 * _excess(models, column, own[:, 0], own[:, 1]).max())
+        models.limit[column] = max(LEAST_LIMIT, 1.5 * np.quantile(_excess(models, column, own[:, 0], own[:, 1]), 0.98))
     return models
 
 

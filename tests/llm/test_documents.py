@@ -146,6 +146,16 @@ def test_languages(spark):
     assert {r["doc_id"]: r["lang_pred"] for r in rows if r["doc_id"] >= 500} == {500: "und", 501: "und", 502: "aa"}
 
 
+def test_unknown_language_is_rejected_despite_wrong_labels(spark):
+    # Texts made up from three vocabularies; the third has no label, and two texts carry the wrong one.
+    vocabularies = words(1, 60), [w[::-1].replace("a", "ö") + "k" for w in words(2, 60)], [w.replace("e", "y") + "o" for w in words(3, 60)]
+    random = np.random.default_rng(2)
+    texts = [(k, " ".join(random.choice(vocabularies[k % 2], 40)), ("aa", "bb")[(k + (k in (0, 5))) % 2]) for k in range(300)]
+    texts += [(1000 + k, " ".join(random.choice(vocabularies[2], 40)), None) for k in range(30)]
+    rows = identify_languages(spark.createDataFrame(texts, "doc_id long, text string, lang string")).collect()
+    assert {r["doc_id"] for r in rows if r["rejected"]} == set(range(1000, 1030))
+
+
 def test_mixture_meets_weights_and_passes_shortages_on(spark):
     rows = [(k, 10, "x", "en", "s1") for k in range(100)] + [(1000 + k, 10, "x", "en", "s2") for k in range(5)]
     rows += [(2000 + k, 10, "y", None, "s3") for k in range(200)]
