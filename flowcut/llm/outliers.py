@@ -11,7 +11,11 @@ steps: keep the ``COVERAGE`` share of documents nearest to the centre, then
 recompute mean and covariance from them.  A step is two grouped aggregates over
 all documents, so the size of a group does not matter.  ``FLOORS`` adds a least
 spread to each statistic, since most documents of a clean source have no symbol
-and no repeated line at all.  Groups below ``MIN_GROUP`` documents are pooled.
+and no repeated line at all.
+
+A group below ``MIN_GROUP`` documents is judged by the estimate of its whole
+language.  Languages that are below it too share one estimate, in which the word
+length counts from the language's own median and in units of its own spread.
 """
 
 from __future__ import annotations
@@ -135,6 +139,38 @@ def robust_estimates(rows: DataFrame) -> DataFrame:
     return estimates
 
 
+def _grouped(judged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Add ``grp``, the group that judges each row; also return the rows that each group's estimate is made from.
+
+    A language's estimate is made from all its documents, also those of large groups.
+    """
+    sound = judged.where("not base_failed")
+    groups = materialize(sound.groupBy("own", "language").agg(F.count(F.lit(1)).alias("n")), "groups")
+    large = groups.where(F.col("n") >= MIN_GROUP).select("own", F.lit(True).alias("large"))
+    languages = groups.groupBy("language").agg(
+        (F.sum("n") >= MIN_GROUP).alias("common"), (F.min("n") < MIN_GROUP).alias("has_small")
+    )
+    quartiles = F.percentile_approx("word_length", [0.25, 0.5, 0.75], 1000)
+    rare = materialize(
+        sound.join(languages.where("not common"), "language", "left_semi").groupBy("language").agg(quartiles.alias("q")).select(
+            "language", F.col("q")[1].alias("usual"), ((F.col("q")[2] - F.col("q")[0]) / 1.35).alias("spread")
+        ),
+        "rare-languages",
+    )
+    floor = FLOORS["word_length"]
+    relative = (F.col("word_length") - F.col("usual")) * floor / F.greatest("spread", F.lit(floor))
+    judged = (
+        judged.join(large, "own", "left")
+        .join(languages, "language", "left")
+        .join(rare, "language", "left")
+        .withColumn("grp", F.when(F.col("large"), F.col("own")).when(F.col("common"), F.col("language")).otherwise("rare"))
+        .withColumn("word_length", F.when(F.col("usual").isNotNull(), relative).otherwise(F.col("word_length")))
+    )
+    whole = F.when(F.col("common") & F.col("has_small"), F.col("language"))
+    estimated = F.explode(F.array_distinct(F.array_compact(F.array("grp", whole))))
+    return judged, judged.where("not base_failed").select(estimated.alias("grp"), *FLOORS)
+
+
 def judge_documents(docs: DataFrame, cutoff: float = 8.0) -> DataFrame:
     """Judge every document of ``docs`` by the fixed rules and its distance from its group.
 
@@ -152,19 +188,17 @@ def judge_documents(docs: DataFrame, cutoff: float = 8.0) -> DataFrame:
         "statistics",
     )
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    own = F.to_json(F.array("lang", "source"))
-    large = rows.where(~failed).groupBy(own.alias("grp")).count().where(F.col("count") >= MIN_GROUP).select("grp", F.lit(True).alias("large"))
     judged = (
         rows.withColumn("base_failed", failed)
-        .withColumn("grp", own)
-        .join(large, "grp", "left")
-        .withColumn("grp", F.when(F.col("large"), F.col("grp")).otherwise("pooled"))
+        .withColumn("own", F.to_json(F.array("lang", "source")))
+        .withColumn("language", F.to_json(F.array("lang")))
         .withColumn("word_length", F.when(~failed, F.col("word_chars") / F.col("n_words")))
         .withColumn("symbols", F.when(~failed, F.log1p(F.col("n_symbols") / F.col("n_words"))))
         .withColumn("line_repeats", F.when(~failed, F.sqrt(F.col("n_dup_lines") / F.col("n_lines"))))
         .withColumn("word_repeats", F.when(~failed, F.sqrt(F.col("n_repeat_words") / F.col("n_words"))))
     )
-    estimates = robust_estimates(judged.where("not base_failed").select("grp", *FLOORS))
+    judged, members = _grouped(judged)
+    estimates = robust_estimates(members)
     distance = F.when(~F.col("base_failed"), F.sqrt(F.greatest(_distance(), F.lit(0.0))))
     return (
         judged.join(estimates, "grp", "left")

@@ -135,6 +135,15 @@ def test_outliers_are_rejected_and_plain_texts_kept(spark):
     assert {r["doc_id"] for r in judged.where("kept").collect()} == set(range(300))
 
 
+def test_small_groups_are_judged_by_their_language(spark):
+    # Documents made up for the test: a common language in small sources, a rare one with long words, one that is junk.
+    rows = [(k, " ".join(words(k, 120)), "en", f"s{k % 5}") for k in range(300)]
+    rows += [(1000 + k, " ".join(a + b + c for a, b, c in itertools.batched(words(k, 360), 3)), "xx", "s0") for k in range(40)]
+    rows += [(2000, " ".join(w * 12 for w in words(7, 120)), "xx", "s0"), (2001, " ".join(w * 4 for w in words(8, 120)), "en", "s0")]
+    judged = judge_documents(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
+    assert {r["doc_id"] for r in judged.where("not kept").collect()} == {2000, 2001}
+
+
 def test_languages(spark):
     # Sentences made up from small vocabularies that stand for two languages.
     one, two = words(1, 60), [w[::-1].replace("a", "ö") + "k" for w in words(2, 60)]
