@@ -39,10 +39,10 @@ def one_of_each_copy(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def target_mixture(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Choose documents so that domains, languages and sources get their shares of tokens, each document once at most."""
+    """Choose documents so that domains, languages and sources get their shares of tokens; those of scarce sources come twice."""
     prepare(spark)
-    chosen = queries.mixture(docs, max_epochs=1).select("doc_id").distinct()
-    return docs.join(chosen, "doc_id", "left_semi").select(docs.columns)
+    chosen = queries.mixture(docs, max_epochs=2).select("doc_id", "epoch").distinct()
+    return docs.join(chosen, "doc_id").select(docs.columns)
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -175,6 +175,14 @@ def test_mixture_meets_weights_and_passes_shortages_on(spark):
     assert mixed.count() == mixed.select("doc_id", "epoch").distinct().count()
 
 
+def test_corpus_repeats_scarce_sources(spark):
+    rows = [(k, "one two three", "en", "src0" if k < 10 else "src1") for k in range(210)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    found = Counter(r["doc_id"] for r in corpus_pipeline.target_mixture(spark, docs, "").collect())
+    assert [found[k] for k in range(10)] == [2] * 10
+    assert max(found[k] for k in range(10, 210)) == 1
+
+
 def test_packing_respects_room_and_conflicts(spark):
     random = np.random.default_rng(8)
     rows = [(k, int(random.integers(1, 250)), "hot" if k % 3 == 0 else f"s{k % 7}", k // 4 if k < 40 else None) for k in range(600)]
