@@ -45,10 +45,16 @@ def mixture(docs: DataFrame, max_epochs: int) -> DataFrame:
     return mix_documents(rows, ["domain", "lang", "source"], WEIGHTS, max_epochs=max_epochs)
 
 
-def packed(docs: DataFrame) -> DataFrame:
-    """Documents packed into training sequences; exact copies never share one."""
+def packed(docs: DataFrame, near_copies: bool = False) -> DataFrame:
+    """Documents packed into training sequences; exact copies, or also ``near_copies``, never share one."""
     cluster = F.xxhash64(F.coalesce(F.col("text"), F.lit("")))
-    return pack_documents(docs.select("doc_id", (word_count() + 1).alias("n_tokens"), "source", cluster.alias("cluster")))
+    items = docs.select("doc_id", (word_count() + 1).alias("n_tokens"), "source", cluster.alias("cluster"))
+    if near_copies:
+        # Texts without words are in no group of near copies, but are copies of each other.
+        group = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(-1)
+        groups = near_copy_groups(docs, percent=80).groupBy("doc_id").agg(F.min(group).alias("cluster"))
+        items = items.drop("cluster").join(groups, "doc_id", "left")
+    return pack_documents(items)
 
 
 def token_files_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,8 +102,8 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents packed into sequences of 2,048 tokens."""
-    return packed(table(spark, data_dir, "documents"))
+    """All documents packed into sequences of 2,048 tokens; near copies never share one."""
+    return packed(table(spark, data_dir, "documents"), near_copies=True)
 
 
 def near_copies_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,6 +20,7 @@ from flowcut.llm.mixing import mix_documents
 from flowcut.llm.near_copies import BANDS, ROWS, near_copy_groups
 from flowcut.llm.outliers import judge_documents, text_statistics
 from flowcut.llm.packing import pack_documents
+from flowcut.llm.queries import packed_documents
 from flowcut.llm.token_files import decode_blocks, encode_blocks, read_token_files, text_encoder, write_token_files
 from flowcut.session import scratch_path
 
@@ -195,6 +196,19 @@ def test_packing_respects_room_and_conflicts(spark):
     assert packed.groupby("doc_id").n_tokens.sum().to_dict() == {r[0]: r[1] for r in rows if r[1]}
 
 
+def test_near_copies_never_share_a_sequence(spark, tmp_path):
+    rows = []
+    for k in range(20):
+        text = words(k, 60)
+        rows += [(4 * k + n, copy, f"s{n}") for n, copy in enumerate([" ".join(text), " ".join(text).upper(), "  ".join(text), " ".join([*text, "more"])])]
+    rows += [(900, None, "s"), (901, " ", "s"), (902, "", "s")]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(str(tmp_path / "documents.parquet"))
+    packed = packed_documents(spark, str(tmp_path)).toPandas()
+    packed["copies"] = packed.doc_id.where(packed.doc_id >= 900, packed.doc_id // 4).clip(upper=900)
+    assert len(packed) == len(rows)
+    assert not packed.duplicated(["bin_id", "copies"]).any()
+
+
 @pytest.mark.parametrize("operator", [near_copy_groups, judge_documents, identify_languages, lambda d: score_texts(d, F.lit(False))])
 def test_empty_tables(spark, operator):
     assert operator(spark.createDataFrame([], COLUMNS)).count() == 0
