@@ -8,14 +8,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowcut.llm.archives import archived_records, read_chunks, write_archives
+from flowcut.llm.exact_copies import exact_copy_groups
 from flowcut.llm.interpolation import score_texts
 from flowcut.llm.language import identify_languages
 from flowcut.llm.main_text import extract_main_text
+from flowcut.llm.middle_fill import fill_in_middle, restored_text
 from flowcut.llm.mixing import mix_documents
 from flowcut.llm.near_copies import near_copy_groups
 from flowcut.llm.near_vectors import near_vector_groups
 from flowcut.llm.outliers import judge_documents
 from flowcut.llm.packing import pack_documents
+from flowcut.llm.token_alignment import aligned_texts
 from flowcut.llm.token_files import read_token_files, write_token_files
 from flowcut.plans.tables import table
 from flowcut.session import scratch_path
@@ -109,3 +112,24 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copies_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-copy groups among all documents, at 85 % of shared five-word shingles."""
     return near_copy_groups(table(spark, data_dir, "documents"))
+
+
+def exact_copies_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that differ only in white space; half of them come as a second load."""
+    return exact_copy_groups(table(spark, data_dir, "documents"), load=fold(2), loads=2)
+
+
+def middles_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents rearranged for filling in the middle: digests of each output and of the text rebuilt from it."""
+    moved = fill_in_middle(table(spark, data_dir, "documents"))
+    return moved.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored_text(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def aligned_tokens_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups and links between the tokens that two tokenizers give every document."""
+    files = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    return aligned_texts(table(spark, data_dir, "documents"), *files)[0]
