@@ -19,6 +19,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +35,7 @@ BLOCK_BYTES = 4 << 20
 #: Neither tokenizer joins characters across a single space between two others.
 WORD_START = re.compile(r"(?<=\S)(?= \S)")
 #: Words whose ids a worker remembers, and the longest of them.
-KNOWN_WORDS, KNOWN_CHARS = 300_000, 64
+KNOWN_WORDS, KNOWN_CHARS = 400_000, 64
 SPACE_MARK = "▁"
 BYTE_PIECE = re.compile("<0x([0-9A-F]{2})>")
 
@@ -58,6 +59,12 @@ def piece_bytes(piece: str) -> bytes:
     return bytes([int(found[1], 16)]) if found else piece.replace(SPACE_MARK, " ").encode()
 
 
+def cut_bytes(ids: np.ndarray, ends: np.ndarray) -> list[bytes]:
+    """``ids`` cut at ``ends``, as bytes."""
+    data, bounds = ids.tobytes(), [0, *(4 * ends).tolist()]
+    return [data[x:y] for x, y in zip(bounds, bounds[1:])]
+
+
 class TokenizerPair:
     """Encodes words with both tokenizers and knows the bytes of every id."""
 
@@ -77,27 +84,44 @@ class TokenizerPair:
         # Ids as text with what follows them: more tokens of the same side, or its end.
         ends = ((",", "|"), (",", ";"))
         self.names = pa.array([f"{k}{end}" for table, marks in zip(self.bytes, ends) for end in marks for k in range(len(table))])
-        self.known: tuple[dict[str, bytes], dict[str, bytes]] = {}, {}
+        self.known: dict[str, tuple[bytes, bytes]] = {}
 
     def encode(self, texts: list[str]) -> list[list[np.ndarray]]:
         """The ids of each text, after a space, by both tokenizers."""
         words = [WORD_START.split(" " + text) for text in texts]
-        known_a, known_b = self.known
-        if len(known_a) > KNOWN_WORDS:
-            known_a.clear()
-            known_b.clear()
-        new = [word for word in set().union(*words) if word not in known_a]
-        for word, found in zip(new, self.a.encode_batch_fast(new, add_special_tokens=False)):
-            known_a[word] = np.array(found.ids, "<u4").tobytes()
-        # This tokenizer adds the space itself.
-        for word, ids in zip(new, self.b.encode([word[1:] for word in new], num_threads=1)):
-            known_b[word] = np.array(ids, "<u4").tobytes()
-        encoded = [[np.frombuffer(b"".join(map(known.__getitem__, own)), "<u4") for own in words] for known in self.known]
+        if len(self.known) > KNOWN_WORDS:
+            self.known.clear()
+        new = [word for word in set().union(*words) if word not in self.known]
+        # Beside white space, what surrounds a word would change its tokens.
+        alone = {word for word in new if word[1:2].isspace() or word[-1:].isspace()}
+        together = [word for word in new if word not in alone]
+        new = together + list(alone)
+        self.known.update(zip(new, zip(self._encode_a(together) + self._encode_each_a(new[len(together):]), self._encode_b(new))))
+        encoded: list[list[np.ndarray]] = [[], []]
+        for own in words:
+            for side, parts in enumerate(zip(*map(self.known.__getitem__, own))):
+                encoded[side].append(np.frombuffer(b"".join(parts), "<u4"))
         for word in new:
             if len(word) > KNOWN_CHARS:
-                del known_a[word], known_b[word]
+                del self.known[word]
         return encoded
 
+    def _encode_a(self, words: list[str]) -> list[bytes]:
+        """The ids of words that begin with their only space, found in one go."""
+        text = "".join(words)
+        ids = np.array(self.a.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+        sizes = map(len, words) if text.isascii() else (len(word.encode("utf-8", "surrogatepass")) for word in words)
+        ends = np.cumsum(np.fromiter(sizes, np.int64, len(words)))
+        return cut_bytes(ids, np.searchsorted(np.cumsum(self.sizes[0][ids]), ends) + 1)
+
+    def _encode_each_a(self, words: list[str]) -> list[bytes]:
+        return [np.array(e.ids, "<u4").tobytes() for e in self.a.encode_batch_fast(words, add_special_tokens=False)]
+
+    def _encode_b(self, words: list[str]) -> list[bytes]:
+        """The same for the second tokenizer, which adds the space itself."""
+        ids = self.b.encode([word[1:] for word in words], num_threads=1)
+        return cut_bytes(np.fromiter(chain.from_iterable(ids), "<u4"), np.cumsum([len(x) for x in ids], dtype=np.int64))
+
 
 @lru_cache(maxsize=1)
 def tokenizer_pair(byte_file: str, piece_file: str) -> TokenizerPair:
@@ -143,7 +167,8 @@ def align(pair: TokenizerPair, texts: list[str]) -> tuple[dict[str, list], np.nd
     counts = [np.array([len(ids) for ids in side], np.int64) for side in encoded]
     a, b = (np.concatenate(side).astype(np.int64) for side in encoded)
     ends_a, ends_b = np.cumsum(pair.sizes[0][a]), np.cumsum(pair.sizes[1][b])
-    ending = follow_pointers(last_overlapping(ends_a, ends_b)) - len(a)
+    pointers = last_overlapping(ends_a, ends_b)
+    ending = follow_pointers(pointers) - len(a)
 
     # A group is named by its place among the tokens of b that end one.
     last_b = np.flatnonzero(ending[len(a):] == np.arange(len(b)))
@@ -161,7 +186,7 @@ def align(pair: TokenizerPair, texts: list[str]) -> tuple[dict[str, list], np.nd
     bounds = offsets[np.append(0, np.cumsum(counts[0] + counts[1]))].tolist()
 
     first = np.searchsorted(ends_b, ends_a - pair.sizes[0][a], "right")
-    linked = ending[:0] if not len(a) else np.searchsorted(ends_b, ends_a) - first + 1
+    linked = pointers[:len(a)] - len(a) - first + 1
     link_a = np.repeat(np.arange(len(a)), linked)
     link_b = np.arange(len(link_a)) - np.repeat(np.cumsum(linked) - linked - first, linked)
     pairs, links, totals = np.unique(a[link_a] << 32 | b[link_b], return_inverse=True, return_counts=True)
