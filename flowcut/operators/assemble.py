@@ -117,6 +117,8 @@ def frame_pieces(packets: DataFrame, idle_us: int = IDLE_TIMEOUT_US, chunk_us: i
         for flag, bit in FLAG_BITS.items():
             has_flag = F.coalesce((F.col("tcp_flags").bitwiseAND(bit)) != 0, F.lit(False))
             stats.append(F.count_if(cond & has_flag).alias(f"{side}_{flag}"))
+    if "file_id" in packets.columns:
+        stats.append(F.collect_set("file_id").alias("file_ids"))
     return frames.groupBy(*PAIR, "chunk", "seg").agg(*stats)
 
 
@@ -202,6 +204,8 @@ def merge_pieces(pieces: DataFrame) -> DataFrame:
             F.min_by(f"{side}_win", f"{side}_first_ts").alias(f"{side}_win"),
             *[summed(f"{side}_{flag}") for flag in FLAG_BITS],
         ]
+    if "file_ids" in pieces.columns:
+        stats.append(F.array_distinct(F.flatten(F.collect_list("file_ids"))).alias("file_ids"))
     return pieces.groupBy(*FLOW).agg(*stats)
 
 
@@ -277,6 +281,7 @@ def flow_statistics(flows: DataFrame) -> DataFrame:
         *[back(flag).cast("bigint").alias(f"dst2src_{flag}_count") for flag in FLAG_BITS],
         F.coalesce(out("win"), F.lit(0)).cast("bigint").alias("c_to_s_init_win"),
         F.coalesce(back("win"), F.lit(0)).cast("bigint").alias("s_to_c_init_win"),
+        *[F.size("file_ids").cast("bigint").alias("files") for name in flows.columns if name == "file_ids"],
     )
 
 
@@ -297,7 +302,8 @@ def assemble_flows(
     Numbering reads the flows twice (bucket sizes, then the rows), so the
     flows are written once to the shared folder first; the frames are then
     scanned and shuffled only once.  Columns are chosen before that write, so
-    only the statistics they need are computed.
+    only the statistics they need are computed.  Frames with a ``file_id`` give
+    flows with ``files``, the number of files their frames came from.
     """
     pieces = stitch_pieces(frame_pieces(packets, idle_us, chunk_us), idle_us)
     flows = flow_statistics(merge_pieces(pieces))

@@ -1,41 +1,20 @@
-"""Classic capture files (the pcap format) decoded into frame headers.
+"""Classic capture files (the pcap format) held as binary values: checks, and decoding into frame headers.
 
-A capture file is a 24-byte header followed by records, each a 16-byte
-record header and the captured bytes.  The magic number gives the byte order
-and whether stamps carry micro- or nanoseconds.  Only headers are decoded:
-Ethernet (with up to two VLAN tags), IPv4 / IPv6, TCP / UDP, and ARP.
-
-Files are decoded in parallel by ``mapInPandas`` where the scan put them
-(the ``binaryFile`` source gives a large file a task of its own); a file
-arrives as one binary value, so contents are never shuffled.  Decoding is
-plain byte arithmetic per record, the part no Spark expression can do.
+Files are decoded in parallel where the scan put them.  A file arrives as one binary
+value and is decoded a few megabytes at a time.  Files on shared storage can be read by
+path instead, in parts and whatever their size (``capture_paths``).
 """
 
 from __future__ import annotations
 
-import ipaddress
-import struct
 from collections.abc import Iterator
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowcut.functions.scalars import capture_name
-
-# Magic numbers of the classic format as read little-endian: (byte order, stamp unit).
-MAGIC = {
-    0xA1B2C3D4: ("little", "us"),
-    0xD4C3B2A1: ("big", "us"),
-    0xA1B23C4D: ("little", "ns"),
-    0x4D3CB2A1: ("big", "ns"),
-}
-GLOBAL_HEADER = 24
-RECORD_HEADER = 16
-LINK_ETHERNET = 1
-ETH_IPV4, ETH_IPV6, ETH_ARP = 0x0800, 0x86DD, 0x0806
-VLAN_TAGS = (0x8100, 0x88A8)
-IP_TCP, IP_UDP, IP_ICMP, IP_ICMPV6 = 6, 17, 1, 58
+from flowcut.sources.frames import FILE_HEADER, MAGIC, bytes_reader, decode_frames, next_start, parse_file_header, pieces
 
 FRAME_SCHEMA = (
     "file_id bigint, capture string, pkt_no bigint, ts_us bigint, src_ip string, dest_ip string, "
@@ -47,134 +26,41 @@ CHECK_SCHEMA = (
 )
 
 
-def file_header(content: bytes):
-    """(byte order, stamp unit, link type) of a classic capture, or None for another format."""
-    if len(content) < GLOBAL_HEADER:
-        if len(content) >= 4 and struct.unpack_from("<I", content, 0)[0] in MAGIC:
-            order, unit = MAGIC[struct.unpack_from("<I", content, 0)[0]]
-            return order, unit, None
-        return None
-    magic = struct.unpack_from("<I", content, 0)[0]
-    if magic not in MAGIC:
-        return None
-    order, unit = MAGIC[magic]
-    fmt = "<I" if order == "little" else ">I"
-    return order, unit, struct.unpack_from(fmt, content, 20)[0]
-
-
-def records(content: bytes, order: str):
-    """Start offsets of complete records, and whether bytes are left after the last one."""
-    rec = struct.Struct("<IIII" if order == "little" else ">IIII")
-    starts = []
-    pos, end = GLOBAL_HEADER, len(content)
-    while pos + RECORD_HEADER <= end:
-        incl = rec.unpack_from(content, pos)[2]
-        if pos + RECORD_HEADER + incl > end:
-            break
-        starts.append(pos)
-        pos += RECORD_HEADER + incl
-    return starts, pos < end
-
-
-def _ip_text(raw: bytes) -> str:
-    return str(ipaddress.ip_address(raw))
-
-
-def decode_frame(data: bytes, wire_len: int):
-    """Header fields of one Ethernet frame: (src, dst, sport, dport, proto, payload, flags, win)."""
-    none = (None, None, None, None, None, None, None, None)
-    if len(data) < 14:
-        return none
-    ethertype = struct.unpack_from(">H", data, 12)[0]
-    l3 = 14
-    for _ in range(2):
-        if ethertype in VLAN_TAGS and len(data) >= l3 + 4:
-            ethertype = struct.unpack_from(">H", data, l3 + 2)[0]
-            l3 += 4
-    if ethertype == ETH_ARP:
-        return (None, None, None, None, "ARP", None, None, None)
-    if ethertype == ETH_IPV4 and len(data) >= l3 + 20:
-        ihl = (data[l3] & 0x0F) * 4
-        ip_len = struct.unpack_from(">H", data, l3 + 2)[0]
-        number = data[l3 + 9]
-        src, dst = _ip_text(data[l3 + 12:l3 + 16]), _ip_text(data[l3 + 16:l3 + 20])
-        l4, remaining = l3 + ihl, ip_len - ihl
-    elif ethertype == ETH_IPV6 and len(data) >= l3 + 40:
-        remaining = struct.unpack_from(">H", data, l3 + 4)[0]
-        number = data[l3 + 6]
-        src, dst = _ip_text(data[l3 + 8:l3 + 24]), _ip_text(data[l3 + 24:l3 + 40])
-        l4 = l3 + 40
-    else:
-        return (None, None, None, None, f"0x{ethertype:04x}", None, None, None)
-    if number == IP_TCP and len(data) >= l4 + 16:
-        sport, dport = struct.unpack_from(">HH", data, l4)
-        header = (data[l4 + 12] >> 4) * 4
-        flags = data[l4 + 13]
-        win = struct.unpack_from(">H", data, l4 + 14)[0]
-        return (src, dst, sport, dport, "TCP", remaining - header, flags, win)
-    if number == IP_UDP and len(data) >= l4 + 4:
-        sport, dport = struct.unpack_from(">HH", data, l4)
-        return (src, dst, sport, dport, "UDP", remaining - 8, None, None)
-    proto = "ICMP" if number in (IP_ICMP, IP_ICMPV6) else str(number)
-    return (src, dst, None, None, proto, remaining, None, None)
-
-
-def decode_capture(content: bytes):
-    """Rows (pkt_no, ts_us, src, dst, sport, dport, proto, wire_len, payload, flags, win) of a file."""
-    header = file_header(content)
-    if header is None or header[2] != LINK_ETHERNET:
-        return
-    order, unit, _ = header
-    rec = struct.Struct("<IIII" if order == "little" else ">IIII")
-    starts, _ = records(content, order)
-    for pkt_no, pos in enumerate(starts):
-        sec, frac, incl, orig = rec.unpack_from(content, pos)
-        ts_us = sec * 1_000_000 + (frac // 1000 if unit == "ns" else frac)
-        data = content[pos + RECORD_HEADER:pos + RECORD_HEADER + incl]
-        src, dst, sport, dport, proto, payload, flags, win = decode_frame(data, orig)
-        yield (pkt_no, ts_us, src, dst, sport, dport, proto, orig, payload, flags, win)
-
-
-def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    cols = ["pkt_no", "ts_us", "src_ip", "dest_ip", "src_port", "dst_port", "proto",
-            "wire_len", "payload_len", "tcp_flags", "tcp_win"]
+def named_frames(frames: pa.RecordBatch, file_id: int | None, capture: str | None) -> pa.RecordBatch:
+    """Frames with the columns of their file in front."""
+    rows = frames.num_rows
+    return pa.RecordBatch.from_arrays(
+        [pa.repeat(pa.scalar(file_id, pa.int64()), rows), pa.repeat(pa.scalar(capture, pa.string()), rows), *frames.columns],
+        ["file_id", "capture", *frames.schema.names],
+    )
+
+
+def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for file_id, capture, content in zip(batch["file_id"], batch["capture"], batch["content"]):
-            rows = list(decode_capture(bytes(content)))
-            if not rows:
+        for file_id, capture, content in zip(*batch.columns):
+            data = memoryview(content.as_buffer() or b"")
+            header = parse_file_header(bytes(data[:FILE_HEADER]))
+            if header is None or not header.readable:
                 continue
-            out = pd.DataFrame.from_records(rows, columns=cols)
-            out.insert(0, "capture", capture)
-            out.insert(0, "file_id", file_id)
-            for name in ("src_port", "dst_port", "payload_len", "tcp_flags", "tcp_win"):
-                out[name] = out[name].astype("Int32")
-            yield out
+            for piece in pieces(bytes_reader(data), len(data), header.order):
+                frames = decode_frames(piece.data, piece.starts, header, piece.first_no)
+                yield named_frames(frames, file_id.as_py(), capture.as_py())
 
 
-def _check_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    names = [field.split()[0] for field in CHECK_SCHEMA.split(", ")]
+    types = [pa.int64(), pa.string(), pa.string(), pa.string(), pa.string(), pa.int32(), pa.int64(), pa.bool_()]
     for batch in batches:
-        out = []
-        for file_id, path, content in zip(batch["file_id"], batch["path"], batch["content"]):
-            content = bytes(content)
-            header = file_header(content)
-            if header is None:
-                out.append((file_id, path, "other", None, None, None, None, None))
-                continue
-            order, unit, link = header
-            starts, left = records(content, order) if len(content) >= GLOBAL_HEADER else ([], True)
-            out.append((file_id, path, "classic", order, unit, link, len(starts), left))
-        yield pd.DataFrame.from_records(
-            out, columns=["file_id", "path", "format", "byte_order", "stamp_unit", "link_type",
-                          "records", "truncated"]
-        ).astype({"link_type": "Int32", "records": "Int64", "truncated": "boolean"})
-
-
-def read_capture_files(spark: SparkSession, paths: list[str] | str) -> DataFrame:
-    """Capture files as ``(file_id, path, content)``; a missing path is an error."""
-    files = spark.read.format("binaryFile").load(paths)
-    return files.select(
-        F.xxhash64("path").alias("file_id"), "path", "content"
-    )
+        rows = []
+        for file_id, path, content in zip(*batch.columns):
+            data = memoryview(content.as_buffer() or b"")
+            header = parse_file_header(bytes(data[:FILE_HEADER]))
+            found = ("other", None, None, None, None, None)
+            if header is not None:
+                count, after = next_start(bytes_reader(data), len(data), header.order, FILE_HEADER, len(data))
+                found = ("classic", header.order, header.unit, header.link, count, after != len(data))
+            rows.append((file_id.as_py(), path.as_py(), *found))
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
 
 
 def decode_files(files: DataFrame) -> DataFrame:
@@ -183,7 +69,7 @@ def decode_files(files: DataFrame) -> DataFrame:
     Files in another format or with another link type give no rows (see ``check_files``).
     """
     named = files.select("file_id", capture_name(F.col("path")).alias("capture"), "content")
-    return named.mapInPandas(_decode_batches, FRAME_SCHEMA)
+    return named.mapInArrow(_decode, FRAME_SCHEMA)
 
 
 def is_classic(content: Column) -> Column:
@@ -198,11 +84,11 @@ def skip_reason(content: Column) -> Column:
     ethernet = F.when(little, "01000000").otherwise("00000001")
     return (
         F.when(~is_classic(content), "other format")
-        .when(F.length(content) < GLOBAL_HEADER, "short header")
+        .when(F.length(content) < FILE_HEADER, "short header")
         .when(F.hex(F.substring(content, 21, 4)) != ethernet, "other link type")
     )
 
 
 def check_files(files: DataFrame) -> DataFrame:
     """Format, byte order, stamp unit, link type, complete records and truncation per file."""
-    return files.select("file_id", "path", "content").mapInPandas(_check_batches, CHECK_SCHEMA)
+    return files.select("file_id", "path", "content").mapInArrow(_check, CHECK_SCHEMA)
