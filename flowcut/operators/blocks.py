@@ -17,14 +17,13 @@ To split one large capture over many tasks we use two facts:
   anchor inside the chunk is one of its few new maxima between ``P`` and the
   first flow that crosses the limit measured from ``P``.
 
-The job therefore runs in four steps, all keyed by ``(capture, chunk)`` except
-one small fold keyed by capture:
+The job therefore runs in four steps, none of which needs a whole capture in one task:
 
 1. per-chunk maxima, and ``P`` per chunk from a window over that small table;
 2. per chunk, every candidate first anchor with the number of anchors and the
    last anchor it leads to inside the chunk (``summarize_chunk``);
-3. per capture, a fold over the chunk summaries in chunk order giving each
-   chunk its incoming anchor and first block id (``fold_chunks``);
+3. the summaries are combined in a tree, which gives each chunk its incoming
+   anchor and first block id (``chunk_entries``);
 4. per chunk, the block id and anchor of each flow (``assign_chunk``).
 
 Only the narrow columns ``(capture, seq, t)`` go through Python.  Count blocks
@@ -41,6 +40,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from flowcut.operators.chunk_tree import GROUP_CHUNKS, SUMMARY_SCHEMA, chunk_entries
+
 # Flows per chunk (by ``seq`` range).  A chunk is the unit of parallel work
 # for one capture; it should fit comfortably in one Python worker.
 DEFAULT_CHUNK_ROWS = 1 << 20
@@ -123,13 +124,14 @@ def summarize_chunk(pdf: pd.DataFrame, rule: _Rule) -> pd.DataFrame:
     cand = np.flatnonzero(is_new[: limit + 1])
     if len(cand) == 0:
         return pd.DataFrame(
-            {"capture": [capture], "chunk": [chunk], "cand": [None], "anchors": [0], "last": [None]}
+            {"capture": [capture], "chunk": [chunk], "before": [None if np.isinf(before) else before], "cand": [None], "anchors": [0], "last": [None]}
         )
     count, last = _paths(_next_anchor(m, rule))
     return pd.DataFrame(
         {
             "capture": capture,
             "chunk": chunk,
+            "before": None if np.isinf(before) else before,
             "cand": m[cand],
             "anchors": count[cand],
             "last": m[last[cand]],
@@ -137,29 +139,6 @@ def summarize_chunk(pdf: pd.DataFrame, rule: _Rule) -> pd.DataFrame:
     )
 
 
-def fold_chunks(pdf: pd.DataFrame, rule: _Rule) -> pd.DataFrame:
-    """Per capture: the anchor entering each chunk and the blocks opened before it."""
-    capture = pdf["capture"].iat[0]
-    pdf = pdf.sort_values(["chunk", "cand"], kind="stable", na_position="last")
-    anchor = -np.inf
-    opened = 0
-    out_chunk, out_anchor, out_opened = [], [], []
-    for chunk, part in pdf.groupby("chunk", sort=True):
-        out_chunk.append(chunk)
-        out_anchor.append(None if opened == 0 else anchor)
-        out_opened.append(opened)
-        cand = part["cand"].to_numpy(dtype=np.float64)
-        valid = ~np.isnan(cand)
-        hits = np.flatnonzero(valid & rule.crosses(cand - anchor))
-        if len(hits):
-            first = hits[0]
-            opened += int(part["anchors"].iat[first])
-            anchor = float(part["last"].iat[first])
-    return pd.DataFrame(
-        {"capture": capture, "chunk": out_chunk, "anchor_in": out_anchor, "opened": out_opened}
-    )
-
-
 def assign_chunk(pdf: pd.DataFrame, rule: _Rule) -> pd.DataFrame:
     """Block id and anchor of every distinct flow of one chunk."""
     capture = pdf["capture"].iat[0]
@@ -198,7 +177,7 @@ def _chunked(kept: DataFrame, chunk_rows: int) -> DataFrame:
 
 
 def time_block_ids(
-    kept: DataFrame, width: float, inclusive: bool = False, chunk_rows: int = DEFAULT_CHUNK_ROWS
+    kept: DataFrame, width: float, inclusive: bool = False, chunk_rows: int = DEFAULT_CHUNK_ROWS, group_chunks: int = GROUP_CHUNKS
 ) -> DataFrame:
     """Anchored time blocks of kept flows.
 
@@ -215,14 +194,12 @@ def time_block_ids(
     earlier = Window.partitionBy("capture").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
     chunks = chunk_max.select("capture", "chunk", F.max("chunk_max").over(earlier).alias("before"))
 
-    summary_schema = "capture string, chunk bigint, cand double, anchors bigint, last double"
     summaries = (
         narrow.join(chunks, ["capture", "chunk"])
         .groupBy("capture", "chunk")
-        .applyInPandas(lambda rows: summarize_chunk(rows, rule), summary_schema)
+        .applyInPandas(lambda rows: summarize_chunk(rows, rule), SUMMARY_SCHEMA)
     )
-    fold_schema = "capture string, chunk bigint, anchor_in double, opened bigint"
-    entering = summaries.groupBy("capture").applyInPandas(lambda p: fold_chunks(p, rule), fold_schema)
+    entering = chunk_entries(summaries, rule, group_chunks)
     info = chunks.join(entering, ["capture", "chunk"])
 
     out_schema = "capture string, seq bigint, block_id bigint, anchor double"

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import pandas as pd
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from flowcut.operators.blocks import time_block_ids, with_count_blocks
+from flowcut.operators.blocks import _Rule, assign_chunk, summarize_chunk, time_block_ids, with_count_blocks
+from flowcut.operators.chunk_tree import combine_chunks, enter_chunks
 from flowcut.operators.dataset import with_blocks
 from flowcut.spec import V1_SPEC, BlockSpec
 
@@ -102,3 +104,41 @@ def test_chunked_blocks_equal_sequential_model(spark, captures, width, inclusive
     for c, ts in enumerate(captures):
         expected = sequential.time_blocks(ts, width, inclusive)
         assert [got[(f"c{c}", i)] for i in range(len(ts))] == expected
+
+
+@settings(max_examples=150, deadline=None)
+@given(
+    times=times,
+    width=st.sampled_from([0.25, 0.5, 1.0, 3.0]),
+    inclusive=st.booleans(),
+    chunk=st.integers(min_value=1, max_value=5),
+    group=st.integers(min_value=2, max_value=4),
+)
+def test_chunks_combined_in_groups_equal_sequential_model(times, width, inclusive, chunk, group):
+    rule = _Rule(width, inclusive)
+    rows = pd.DataFrame({"capture": "c", "seq": range(len(times)), "t": times})
+    rows["chunk"] = rows["seq"] // chunk
+    rows["before"] = rows["chunk"].map(rows.groupby("chunk")["t"].max().cummax().shift())
+    chunks = [part for _, part in rows.groupby("chunk")]
+
+    def joined(summaries):
+        return pd.concat([part.astype({"before": float, "cand": float, "last": float}) for part in summaries])
+
+    levels = [joined(summarize_chunk(part, rule) for part in chunks)]
+    while levels[-1]["chunk"].nunique() > 1:
+        members = levels[-1].assign(parent=levels[-1]["chunk"] // group)
+        levels.append(joined(combine_chunks(part, rule) for _, part in members.groupby("parent")))
+    entries = pd.DataFrame({"chunk": [0], "anchor_in": [None], "opened": [0]})
+    for level, size in zip(reversed(levels), [levels[-1]["chunk"].max() + 1] + [group] * len(levels)):
+        members = level.assign(parent=level["chunk"] // size).merge(
+            entries[["chunk", "anchor_in", "opened"]].rename(columns={"chunk": "parent", "anchor_in": "group_anchor", "opened": "group_opened"}), on="parent"
+        )
+        entries = pd.concat([enter_chunks(part, rule) for _, part in members.groupby("parent")])
+    found = [assign_chunk(part.merge(entries, on=["capture", "chunk"]), rule)["block_id"] for part in chunks]
+    assert pd.concat(found).tolist() == sequential.time_blocks(times, width, inclusive)
+
+
+def test_groups_of_chunks_on_spark(spark):
+    values = [100.0 + (7 * k % 11) * 0.25 + 0.1 * k for k in range(40)]
+    df = spark.createDataFrame([("c", k, t) for k, t in enumerate(values)], "capture string, seq bigint, t double")
+    assert _ids(time_block_ids(df, 0.5, chunk_rows=2, group_chunks=3)) == sequential.time_blocks(values, 0.5)
