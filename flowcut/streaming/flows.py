@@ -1,18 +1,14 @@
 """Assembling flows from a stream of frames with Structured Streaming.
 
-Frames arrive per capture in frame-number order over micro-batches; their
-stamps may run backwards by at most ``lateness`` from the newest stamp seen
-before them (a promise of the stream; a frame beyond it raises instead of
-giving a wrong flow).  So once a flow starts before ``newest - lateness`` no
-later frame can start a flow before it or merge it into an earlier one: its
-``seq`` (its place in the capture by first stamp and frame) is fixed then.
-A flow is emitted as soon as it is closed, when its last frame plus the idle
-timeout lies before ``newest - lateness``; it never waits for other flows.
-
-State per capture holds one summary row per open flow (first frame, last
-stamp, frame count, ``seq`` once fixed) plus the raw frames of the last
-``lateness`` of stream time, which late frames may still fall between.
-A row whose ``ts_us`` is NULL marks the end of its capture and flushes it.
+Frames may arrive in any order and be stamped as late as they like: what a stream has
+seen of a flow is an interval of time, and a later frame, or two flows that turn out to be
+one, only merges intervals.  The result is that of the batch job, which splits an endpoint
+pair where it is silent for longer than the idle timeout.
+
+State is one row per flow, held per capture and bucket of endpoint pairs, so a large
+capture is many tasks.  A row whose ``ts_us`` is NULL marks the end of its capture.  All
+its buckets then hand over their flows in one micro-batch, where they are numbered by
+first stamp and frame; only then is a flow's number certain.
 """
 
 from __future__ import annotations
@@ -23,166 +19,104 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from flowcut.operators.assemble import IDLE_TIMEOUT_US
-
-DEFAULT_LATENESS_US = 300_000_000
-
-FLOW_SCHEMA = T.StructType(
-    [
-        T.StructField("capture", T.StringType()),
-        T.StructField("seq", T.LongType()),
-        T.StructField("client_ip", T.StringType()),
-        T.StructField("client_port", T.IntegerType()),
-        T.StructField("server_ip", T.StringType()),
-        T.StructField("server_port", T.IntegerType()),
-        T.StructField("proto", T.StringType()),
-        T.StructField("first_seen", T.DoubleType()),
-        T.StructField("duration", T.DoubleType()),
-        T.StructField("packets", T.LongType()),
-    ]
-)
-FRAME_FIELDS = ["proto", "src_ip", "src_port", "dest_ip", "dst_port", "ts_us", "pkt_no"]
-ROW_FIELDS = FRAME_FIELDS + ["last_ts", "count", "seq"]
-STATE_SCHEMA = T.StructType(
-    [
-        T.StructField("next_seq", T.LongType()),
-        T.StructField("newest", T.LongType()),
-        T.StructField("proto", T.ArrayType(T.StringType())),
-        T.StructField("src_ip", T.ArrayType(T.StringType())),
-        T.StructField("src_port", T.ArrayType(T.IntegerType())),
-        T.StructField("dest_ip", T.ArrayType(T.StringType())),
-        T.StructField("dst_port", T.ArrayType(T.IntegerType())),
-        T.StructField("ts_us", T.ArrayType(T.LongType())),
-        T.StructField("pkt_no", T.ArrayType(T.LongType())),
-        T.StructField("last_ts", T.ArrayType(T.LongType())),
-        T.StructField("count", T.ArrayType(T.LongType())),
-        T.StructField("seq", T.ArrayType(T.LongType())),
-    ]
-)
+from flowcut.operators.assemble import IDLE_TIMEOUT_US, number_flows
+from flowcut.session import materialize
 
+#: Groups of endpoint pairs that a capture's state is spread over; fixed for the life of a checkpoint.
+BUCKETS = 16
 
-def _flows_of(rows: pd.DataFrame, idle_us: int) -> pd.DataFrame:
-    """Split rows into flows as the batch job does; one row per input row with its flow key.
-
-    A row is a raw frame (``last_ts`` equal to ``ts_us``, ``count`` 1) or the
-    summary of a flow's earlier frames; the gap to a row is measured from the
-    previous row's last stamp.
-    """
-    f = rows.copy()
-    f["src_port"] = pd.to_numeric(f["src_port"]).fillna(0).astype("int64")
-    f["dst_port"] = pd.to_numeric(f["dst_port"]).fillna(0).astype("int64")
-    src = list(zip(f["src_ip"], f["src_port"]))
-    dst = list(zip(f["dest_ip"], f["dst_port"]))
-    a = [min(s, d) for s, d in zip(src, dst)]
-    b = [max(s, d) for s, d in zip(src, dst)]
-    f["pair"] = [(p, x[0], x[1], y[0], y[1]) for p, x, y in zip(f["proto"], a, b)]
-    f = f.sort_values(["pair", "ts_us", "pkt_no"], kind="stable").reset_index(drop=True)
-    same_pair = f["pair"].eq(f["pair"].shift())
-    gap = f["ts_us"] - f["last_ts"].shift()
-    f["flow"] = (~same_pair | (gap > idle_us)).cumsum()
-    return f
-
-
-def flow_assembler(idle_us: int = IDLE_TIMEOUT_US, lateness_us: int = DEFAULT_LATENESS_US):
-    """The per-capture state function for ``applyInPandasWithState``."""
-
-    def assemble(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        capture = key[0]
-        pdf = pd.concat(list(batches), ignore_index=True)
-        ended = bool(pdf["ts_us"].isna().any())
-        new = pdf[pdf["ts_us"].notna() & pdf["src_ip"].notna() & pdf["dest_ip"].notna()][FRAME_FIELDS].copy()
-        new["last_ts"] = new["ts_us"]
-        new["count"] = 1
-        new["seq"] = -1
+FLOW_SCHEMA = (
+    "capture string, seq bigint, client_ip string, client_port int, server_ip string, server_port int, proto string, "
+    "first_seen double, duration double, packets bigint"
+)
+#: What is known of a flow: its first frame, its last stamp, and how many frames it has.
+FIELDS = {
+    "proto": "string", "src_ip": "string", "src_port": "int", "dest_ip": "string", "dst_port": "int", "ts_us": "bigint", "pkt_no": "bigint",
+    "last_ts": "bigint", "packets": "bigint",
+}
+ROW_SCHEMA = "capture string, " + ", ".join(f"{name} {kind}" for name, kind in FIELDS.items())
+STATE_SCHEMA = ", ".join(f"{name} array<{kind}>" for name, kind in FIELDS.items())
+
+
+def merge_intervals(rows: pd.DataFrame, idle_us: int) -> pd.DataFrame:
+    """Join rows of one endpoint pair that are at most ``idle_us`` apart; a row is a frame or an earlier result."""
+    source, target = (list(zip(rows[ip], rows[port])) for ip, port in (("src_ip", "src_port"), ("dest_ip", "dst_port")))
+    pairs = [(proto, min(ends), max(ends)) for proto, *ends in zip(rows["proto"], source, target)]
+    rows = rows.assign(pair=pd.factorize(pd.Series(pairs, index=rows.index, dtype=object))[0])
+    rows = rows.sort_values(["pair", "ts_us", "pkt_no"], kind="stable", ignore_index=True)
+    seen_until = rows.groupby("pair")["last_ts"].cummax()
+    goes_on = rows["pair"].eq(rows["pair"].shift()) & (rows["ts_us"] - seen_until.shift() <= idle_us)
+    first = {name: "first" for name in FIELDS}
+    return rows.groupby((~goes_on).cumsum(), sort=False).agg(first | {"last_ts": "max", "packets": "sum"}).reset_index(drop=True)
+
+
+def flow_merger(idle_us: int = IDLE_TIMEOUT_US):
+    """The state function of one capture and bucket for ``applyInPandasWithState``."""
+
+    def merge(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        frames = pd.concat(list(batches), ignore_index=True)
+        ended = bool(frames["ts_us"].isna().any())
+        rows = frames[frames["ts_us"].notna()][list(FIELDS)]
         if state.exists:
-            saved = state.get
-            next_seq, newest = saved[0], saved[1]
-            old = pd.DataFrame({name: list(saved[2 + i]) for i, name in enumerate(ROW_FIELDS)})
-        else:
-            next_seq, newest = 0, None
-            old = pd.DataFrame(columns=ROW_FIELDS)
-        if len(new):
-            if newest is not None and int(new["ts_us"].min()) < newest - lateness_us:
-                raise ValueError(
-                    f"capture {capture!r}: a frame is later than the promised lateness of {lateness_us} us"
-                )
-            top = int(new["ts_us"].max())
-            newest = top if newest is None else max(newest, top)
-        rows = pd.concat([old, new], ignore_index=True) if len(old) else new.reset_index(drop=True)
-        if len(rows) == 0:
-            if ended:
-                state.remove()
-            else:
-                state.update((next_seq, newest, *[[] for _ in ROW_FIELDS]))
+            known = pd.DataFrame(dict(zip(FIELDS, map(list, state.get))))
+            rows = pd.concat([known, rows], ignore_index=True) if len(rows) else known
+        numbers = [name for name, kind in FIELDS.items() if kind != "string"]
+        if len(rows):
+            rows = merge_intervals(rows.astype(dict.fromkeys(numbers, np.int64)), idle_us)
+        if not ended:
+            state.update(tuple(rows[name].tolist() for name in FIELDS))
             return
-        rows = rows.astype({"ts_us": "int64", "pkt_no": "int64", "last_ts": "int64", "count": "int64", "seq": "int64"})
-        f = _flows_of(rows, idle_us)
-        by_flow = f.groupby("flow", sort=False)
-        firsts = by_flow.head(1).set_index("flow")
-        summary = pd.DataFrame(
-            {"first_ts": firsts["ts_us"], "first_pkt": firsts["pkt_no"], "seq": firsts["seq"],
-             "last_ts": by_flow["last_ts"].max(), "packets": by_flow["count"].sum()}
-        )
-        settled = None if ended else newest - lateness_us
-        # Fix the seq of every flow whose start can no longer change, in start order.
-        fixable = summary[(summary["seq"] < 0) & (True if ended else summary["first_ts"] < settled)]
-        fixable = fixable.sort_values(["first_ts", "first_pkt"], kind="stable")
-        summary.loc[fixable.index, "seq"] = np.arange(next_seq, next_seq + len(fixable), dtype="int64")
-        next_seq += len(fixable)
-        closed = summary.index if ended else summary.index[(summary["last_ts"] + idle_us < settled).to_numpy()]
-        out = []
-        for flow in closed:
-            first, row = firsts.loc[flow], summary.loc[flow]
-            out.append(
-                (capture, int(row["seq"]), first["src_ip"], int(first["src_port"]), first["dest_ip"],
-                 int(first["dst_port"]), first["proto"], row["first_ts"] / 1e6,
-                 (row["last_ts"] - row["first_ts"]) / 1e6, int(row["packets"]))
-            )
-        if ended:
+        if state.exists:
             state.remove()
-        else:
-            rest = f[~f["flow"].isin(closed)].copy()
-            rest["seq"] = -1
-            # Frames before ``settled`` can no longer be separated by a late
-            # frame: each open flow's share of them becomes one summary row.
-            old_part = rest[rest["ts_us"] < settled]
-            folded = old_part.groupby("flow", sort=False).agg(
-                {**{name: "first" for name in FRAME_FIELDS}, "last_ts": "max", "count": "sum"}
-            )
-            folded["seq"] = summary.loc[folded.index, "seq"].to_numpy()
-            kept = pd.concat([folded.reset_index(drop=True), rest[rest["ts_us"] >= settled][ROW_FIELDS]],
-                             ignore_index=True)
-            state.update(
-                (next_seq, newest,
-                 *[[None if pd.isna(v) else v for v in kept[name].tolist()] for name in ROW_FIELDS])
-            )
-        if out:
-            yield pd.DataFrame(out, columns=[x.name for x in FLOW_SCHEMA.fields])
-
-    return assemble
-
-
-def stream_flows(packets: DataFrame, idle_us: int = IDLE_TIMEOUT_US, lateness_us: int = DEFAULT_LATENESS_US):
-    """A streaming DataFrame of assembled flows, each emitted once it can no longer change."""
-    frames = packets.select(
-        "capture", "proto", "src_ip", F.col("src_port").cast("int").alias("src_port"), "dest_ip",
-        F.col("dst_port").cast("int").alias("dst_port"), "ts_us", "pkt_no",
+        if len(rows):
+            yield rows.assign(capture=key[0])[["capture", *FIELDS]]
+
+    return merge
+
+
+def stream_flows(packets: DataFrame, idle_us: int = IDLE_TIMEOUT_US, buckets: int = BUCKETS) -> DataFrame:
+    """A streaming DataFrame of the flows of ended captures, not numbered yet."""
+    is_end = F.col("ts_us").isNull()
+    ports = [F.coalesce(F.col(port).cast("int"), F.lit(0)).alias(port) for port in ("src_port", "dst_port")]
+    frames = packets.where(is_end | (F.col("src_ip").isNotNull() & F.col("dest_ip").isNotNull())).select(
+        "capture", "proto", "src_ip", "dest_ip", *ports, "ts_us", "pkt_no", F.col("ts_us").alias("last_ts"), F.lit(1).cast("long").alias("packets")
     )
-    return frames.groupBy("capture").applyInPandasWithState(
-        flow_assembler(idle_us, lateness_us), FLOW_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    # Both directions of a pair fall into one bucket; the end of a capture goes to all.
+    pair = F.xxhash64("src_ip", "src_port").bitwiseXOR(F.xxhash64("dest_ip", "dst_port")).bitwiseXOR(F.xxhash64("proto"))
+    own = F.array(F.pmod(pair, F.lit(buckets)).cast("int"))
+    everywhere = F.array(*[F.lit(k) for k in range(buckets)])
+    return (
+        frames.withColumn("bucket", F.explode(F.when(is_end, everywhere).otherwise(own)))
+        .groupBy("capture", "bucket")
+        .applyInPandasWithState(flow_merger(idle_us), ROW_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
     )
 
 
 def start_flow_stream(packets: DataFrame, table_path: str, checkpoint: str, **options):
-    """Append assembled flows to a Parquet flow table; exactly once across restarts."""
+    """Add the flows of each ended capture to a Parquet table (see ``read_flow_table``), exactly once across restarts."""
     trigger = options.pop("trigger", {"availableNow": True})
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        ended = materialize(batch, "ended-flows")
+        if batch_id and ended.isEmpty():
+            return
+        flows = number_flows(ended.withColumns({"first_ts_us": F.col("ts_us"), "first_pkt_no": F.col("pkt_no")}))
+        flows.select(
+            "capture", "seq", F.col("src_ip").alias("client_ip"), F.col("src_port").alias("client_port"), F.col("dest_ip").alias("server_ip"),
+            F.col("dst_port").alias("server_port"), "proto", (F.col("ts_us") / F.lit(1e6)).alias("first_seen"),
+            ((F.col("last_ts") - F.col("ts_us")) / F.lit(1e6)).alias("duration"), "packets",
+        ).write.mode("overwrite").parquet(f"{table_path}/batch_id={batch_id}")  # a batch that is repeated replaces itself
+
     return (
-        stream_flows(packets, **options).writeStream.format("parquet")
+        stream_flows(packets, **options).writeStream.foreachBatch(add)
         .option("checkpointLocation", checkpoint)
-        .outputMode("append")
         .trigger(**trigger)
-        .start(table_path)
+        .start()
     )
+
+
+def read_flow_table(spark, table_path: str) -> DataFrame:
+    """The flows that the stream has added so far."""
+    return spark.read.schema(f"{FLOW_SCHEMA}, batch_id bigint").parquet(table_path).drop("batch_id")

@@ -5,9 +5,13 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pandas as pd
+
+from flowcut.operators.assemble import assemble_flows
 from flowcut.plans.block_jobs import line_blocks
 from flowcut.spec import BlockSpec
 from flowcut.streaming.blocks import start_block_stream
+from flowcut.streaming.flows import FIELDS, merge_intervals, read_flow_table, start_flow_stream
 
 LINE_DDL = "file_path string, line_no bigint, line string"
 
@@ -52,62 +56,49 @@ def test_stream_equals_batch(spark):
         assert _rows(streamed) == _rows(batch)
 
 
-class _State:
-    """A stand-in for the group state handed to the stream's state function."""
-
-    def __init__(self):
-        self.value = None
-
-    @property
-    def exists(self):
-        return self.value is not None
-
-    @property
-    def get(self):
-        return self.value
-
-    def update(self, value):
-        self.value = value
-
-    def remove(self):
-        self.value = None
-
-
-def test_flow_stream_equals_batch_with_bounded_state(spark):
-    import pandas as pd
-
-    from flowcut.operators.assemble import assemble_flows
-    from flowcut.streaming.flows import FRAME_FIELDS, flow_assembler
-
-    base = 1_700_000_000_000_000
-    frames = []
-    # Made-up frames: one connection sending every 5 s for 20 minutes, while
-    # short exchanges on other ports come and go, some stamped a little early.
-    for i in range(240):
-        frames.append(("TCP", "10.0.0.1", 40000, "192.0.2.1", 443, base + i * 5_000_000))
-    for k in range(60):
-        start = base + k * 20_000_000
-        for j in range(4):
-            frames.append(("UDP", "10.0.0.2", 50000 + k % 7, "192.0.2.53", 53, start + j * 100_000 - (j == 3) * 400_000))
-    frames.sort(key=lambda r: r[5] + (hash(r[2]) % 3) * 200_000)
-    rows = [("cap", n, *f) for n, f in enumerate(frames)]
-    pdf = pd.DataFrame(rows, columns=["capture", "pkt_no", "proto", "src_ip", "src_port", "dest_ip", "dst_port", "ts_us"])
-
-    state, assemble, emitted, largest = _State(), flow_assembler(lateness_us=2_000_000), [], 0
-    for start in range(0, len(pdf), 25):
-        batch = pdf.iloc[start:start + 25]
-        emitted += [r for out in assemble(("cap",), iter([batch]), state) for r in out.itertuples(index=False)]
-        largest = max(largest, len(state.get[2]))
-    end = pd.DataFrame([{"capture": "cap", "pkt_no": -1, **{f: None for f in FRAME_FIELDS if f != "pkt_no"}}])
-    emitted += [r for out in assemble(("cap",), iter([end]), state) for r in out.itertuples(index=False)]
-
-    frames_df = pdf.astype({"ts_us": "int64"}).assign(wire_len=60, payload_len=0, tcp_flags=16, tcp_win=500)
-    batch = assemble_flows(spark.createDataFrame(frames_df))
-    expected = sorted(
-        (r["seq"], r["client_ip"], r["client_port"], r["server_ip"], r["server_port"], r["proto"], r["packets"])
-        for r in batch.collect()
+FRAME_DDL = (
+    "capture string, pkt_no long, proto string, src_ip string, src_port int, dest_ip string, dst_port int, ts_us long, wire_len int, "
+    "payload_len int, tcp_flags int, tcp_win int"
+)
+FLOW_COLUMNS = ("capture", "seq", "client_ip", "client_port", "server_ip", "server_port", "proto", "first_seen", "duration", "packets")
+
+
+def _frames():
+    """Made-up frames of two captures; some arrive long after frames stamped 10 minutes later, and join two flows into one."""
+    base, rows = 1_700_000_000, []
+    for capture in ("a", "b"):
+        found = [("TCP", "10.0.0.1", 40_000, "192.0.2.1", 443, 5.0 * k) for k in range(240) if k not in (100, *range(20, 26))]
+        found += [("UDP", "10.0.0.2", 50_000 + k % 7, "192.0.2.53", 53, 20.0 * k + 0.1 * j) for k in range(60) for j in range(3)]
+        found += [("UDP", "192.0.2.53", 53, "10.0.0.2", 50_000 + k % 7, 20.0 * k + 0.05) for k in range(60)]
+        found += [("ICMP", "10.0.0.3", None, "10.0.0.3", None, 3.0), ("ARP", None, None, None, None, 4.0)]
+        found.sort(key=lambda row: row[5])
+        late = [("TCP", "10.0.0.1", 40_000, "192.0.2.1", 443, 5.0 * k) for k in (22, 24)] + [("UDP", "10.0.0.9", 9, "192.0.2.53", 53, -700.0)]
+        order = found[:330] + late + found[330:]
+        rows += [(capture, n, *row[:5], int((base + row[5]) * 1e6), 60, 0, 16, 500) for n, row in enumerate(order)]
+    return rows
+
+
+def test_flow_stream_equals_batch_with_frames_ten_minutes_late(spark):
+    rows = _frames()
+    source, checkpoint = tempfile.mkdtemp(prefix="frames-"), os.path.join(tempfile.mkdtemp(prefix="ckpt-"), "c")
+    out = os.path.join(tempfile.mkdtemp(prefix="out-"), "flows")
+    ends = [(capture, -1, *[None] * 10) for capture in "ab"]
+    # One capture ends before the other; the stream stops and starts again after each part.
+    parts = [rows[:300] + rows[450:600], rows[300:450] + rows[600:] + ends[:1], ends[1:]]
+    for index, part in enumerate(parts):
+        spark.createDataFrame(part, FRAME_DDL).coalesce(1).write.parquet(os.path.join(source, f"p{index}"))
+        stream = spark.readStream.schema(FRAME_DDL).option("recursiveFileLookup", "true").parquet(source)
+        start_flow_stream(stream, out, checkpoint, buckets=3).awaitTermination()
+    batch = assemble_flows(spark.createDataFrame(rows, FRAME_DDL)).select(*FLOW_COLUMNS).collect()
+    assert sorted(map(tuple, read_flow_table(spark, out).select(*FLOW_COLUMNS).collect())) == sorted(map(tuple, batch))
+
+
+def test_intervals_keep_one_row_per_flow():
+    rows = pd.DataFrame(
+        [("UDP", "b", 1, "a", 2, t, n, t, 1) for n, t in enumerate([100, 0, 60, 10])] + [("UDP", "a", 2, "b", 1, 30, 9, 30, 1)],
+        columns=list(FIELDS),
     )
-    got = sorted((r.seq, r.client_ip, r.client_port, r.server_ip, r.server_port, r.proto, r.packets) for r in emitted)
-    assert got == expected
-    # The long connection is one summary row; short flows leave once closed.
-    assert largest < 40
+    merged = merge_intervals(rows, 30)
+    assert merged[["src_ip", "ts_us", "pkt_no", "last_ts", "packets"]].values.tolist() == [["b", 0, 1, 60, 4], ["b", 100, 0, 100, 1]]
+    joined = merge_intervals(pd.concat([merged, rows[:1].assign(ts_us=80, last_ts=80)], ignore_index=True), 30)
+    assert joined[["ts_us", "last_ts", "packets"]].values.tolist() == [[0, 100, 6]]
