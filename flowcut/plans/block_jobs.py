@@ -39,6 +39,12 @@ def line_records(lines: DataFrame) -> DataFrame:
     return materialize(FT.records_from_lines(FT.parse_lines(lines)), "flow-records")
 
 
+def line_times(lines: DataFrame) -> DataFrame:
+    """``capture``, ``seq``, ``t`` and the filter columns of raw lines, parsed once: all that block ids need."""
+    records = FT.records_from_lines(FT.parse_lines(lines))
+    return materialize(records.select("capture", "seq", "t", "keep", "keep_v1"), "line-times")
+
+
 def line_blocks(lines: DataFrame, spec: BlockSpec, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
     """Blocks of raw extractor lines (``file_path``, ``line_no``, ``line``)."""
     return build_blocks(line_records(lines), spec, chunk_rows)
@@ -103,8 +109,7 @@ def count_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def block_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every block of the flow-file time job with anchor, size and line span, no JSON built."""
-    records = FT.records_from_lines(FT.parse_lines(table(spark, data_dir, "flow_lines")))
-    blocked = with_blocks(records.select("capture", "seq", "t", "keep", "keep_v1"), parse_spec(*TIME_60))
+    blocked = with_blocks(line_times(table(spark, data_dir, "flow_lines")), parse_spec(*TIME_60))
     return blocked.groupBy("capture", "block_id").agg(
         F.min("anchor").alias("anchor"),
         F.count(F.lit(1)).alias("flow_count"),
@@ -116,8 +121,7 @@ def block_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def capture_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Blocks per capture over every listed capture and flow file; 0 when none."""
     lines = table(spark, data_dir, "flow_lines")
-    records = FT.records_from_lines(FT.parse_lines(lines))
-    blocked = with_blocks(records.select("capture", "seq", "t", "keep", "keep_v1"), parse_spec(*TIME_60))
+    blocked = with_blocks(line_times(lines), parse_spec(*TIME_60))
     counts = blocked.groupBy("capture").agg((F.max("block_id") + 1).alias("block_count"))
     names = (
         table(spark, data_dir, "captures").select(capture_name(F.col("path")).alias("capture"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from flowcut.session import materialize
 from flowcut.sinks.files import open_filesystem
-from flowcut.sources.capture_paths import list_files
+from flowcut.sources.listing import list_files
 from flowcut.spec import BlockSpec
 
 FLOW_ROWS = pa.schema(

@@ -14,8 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs as pafs
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowcut.functions.scalars import capture_name
@@ -24,13 +23,13 @@ from flowcut.sinks.files import open_filesystem
 from flowcut.sources.frames import (
     FILE_HEADER, LINK_ETHERNET, RECORD_HEADER, FileHeader, Reader, decode_frames, likely_start, next_start, parse_file_header, pieces,
 )
+from flowcut.sources.listing import spread
 from flowcut.sources.pcap import FRAME_SCHEMA, named_frames
 
 #: Bytes of a file that one task handles at a time.
 PART_BYTES = 64 << 20
 #: A part looks this far for its first record, several times the largest record.
 LOOK_BYTES = 1 << 20
-MOST_TASKS = 10_000
 
 FILE_SCHEMA = "file_id long, path string, size long, byte_order string, stamp_unit string, reason string"
 PART_SCHEMA = (
@@ -40,20 +39,6 @@ PART_SCHEMA = (
 RECORD_SCHEMA = "file_id long, pkt_no long, ts_us long, wire_len long, stored binary"
 
 
-def list_files(spark: SparkSession, paths: list[str] | str) -> DataFrame:
-    """``path`` of each file named or in a folder named, at any depth; a path that does not exist is an error."""
-    found = []
-    for path in [paths] if isinstance(paths, str) else paths:
-        filesystem, root = open_filesystem(path)
-        info = filesystem.get_file_info(root)
-        if info.type == pafs.FileType.NotFound:
-            raise FileNotFoundError(path)
-        inside = filesystem.get_file_info(pafs.FileSelector(root, recursive=True)) if info.type == pafs.FileType.Directory else [info]
-        # What follows the folder is taken as it is, so no character is special.
-        found += [(path.rstrip("/") + x.path[len(root):],) for x in inside if x.type == pafs.FileType.File]
-    return spark.createDataFrame(found, "path string")
-
-
 def file_reader(path: str) -> Reader:
     """Read from a file on storage that ``pyarrow`` opens."""
     filesystem, root = open_filesystem(path)
@@ -93,12 +78,7 @@ def inspect_files(files: DataFrame) -> DataFrame:
     ``reason`` tells why a file gives no frames: ``other format``, ``short header`` or
     ``other link type``; NULL if it can be decoded.
     """
-    return materialize(_spread(files.select("file_id", "path"), "path").mapInArrow(_inspect, FILE_SCHEMA), "capture-headers")
-
-
-def _spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Deal few rows, each of which is much work, to as many tasks."""
-    return rows.repartition(max(1, min(rows.count(), MOST_TASKS)), *keys)
+    return materialize(spread(files.select("file_id", "path"), "path").mapInArrow(_inspect, FILE_SCHEMA), "capture-headers")
 
 
 def _header(row: dict) -> FileHeader:
@@ -128,14 +108,14 @@ def locate_parts(files: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
         .withColumn("end", F.least("size", start + part_bytes))
         .withColumn("entry", F.when(F.col("part") == 0, F.lit(FILE_HEADER).cast("long")))
     )
-    found = materialize(_spread(parts, "path", "part").mapInArrow(_follow, PART_SCHEMA), "capture-parts")
+    found = materialize(spread(parts, "path", "part").mapInArrow(_follow, PART_SCHEMA), "capture-parts")
     in_file = Window.partitionBy("path").orderBy("part")
     while True:
         checked = found.withColumn("expected", F.coalesce(F.lag("after").over(in_file), F.lit(FILE_HEADER).cast("long")))
         wrong = checked.where("entry <> expected").drop("entry", "after", "records").withColumnRenamed("expected", "entry")
         if wrong.isEmpty():
             break
-        again = _spread(wrong, "path", "part").mapInArrow(_follow, PART_SCHEMA)
+        again = spread(wrong, "path", "part").mapInArrow(_follow, PART_SCHEMA)
         found = materialize(checked.where("entry = expected").drop("expected").unionByName(again), "capture-parts")
     earlier = F.sum("records").over(in_file.rowsBetween(Window.unboundedPreceding, -1))
     return found.where("entry < end").withColumn("first_no", F.coalesce(earlier, F.lit(0)))
@@ -154,7 +134,7 @@ def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def decode_parts(parts: DataFrame) -> DataFrame:
     """Frame headers of located parts, with ``file_id`` and ``capture``; the same rows as ``decode_files`` gives."""
     named = parts.withColumn("capture", capture_name(F.col("path")))
-    return _spread(named, "path", "part").mapInArrow(_decode, FRAME_SCHEMA)
+    return spread(named, "path", "part").mapInArrow(_decode, FRAME_SCHEMA)
 
 
 def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -171,4 +151,4 @@ def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def read_records(parts: DataFrame) -> DataFrame:
     """The records of located parts with their stored bytes: ``file_id``, ``pkt_no``, ``ts_us``, ``wire_len``, ``stored``."""
-    return _spread(parts, "path", "part").mapInArrow(_records, RECORD_SCHEMA)
+    return spread(parts, "path", "part").mapInArrow(_records, RECORD_SCHEMA)

@@ -39,11 +39,26 @@ def test_every_capture_comes_back_under_its_own_name(spark):
     for row in rows:
         with open(os.path.join(folder, f"{row['capture']}_ndpiReader.json"), encoding="utf-8") as written:
             assert written.read() == row["line"] + "\n"
-    readable = [os.path.join(folder, f"{name}_ndpiReader.json") for name in NAMES if name != "_x"]
-    read = read_flow_files(spark, readable).collect()
-    assert sorted(r["file_path"].removeprefix("file:").replace("//", "") for r in read) == sorted(readable)
-    with pytest.raises(ValueError, match="_x_ndpiReader"):
-        read_flow_files(spark, os.path.join(folder, "_x_ndpiReader.json"))
+    read = {r["file_path"]: (r["line_no"], r["line"]) for r in read_flow_files(spark, folder).collect()}
+    assert read == {os.path.join(folder, f"{r['capture']}_ndpiReader.json"): (0, r["line"]) for r in rows}
+
+
+def test_flow_files_are_read_in_byte_ranges_with_line_numbers(spark):
+    folder = tempfile.mkdtemp(prefix="lines-")
+    texts = {
+        "_x.json": "one\n\nthree é漢字\r\n" + "long " * 30 + "\nlast without an end", ".y": "\n\n\n", "a[1]*.json": "a\nb\n", "empty": "",
+    }
+    for name, text in texts.items():
+        with open(os.path.join(folder, name), "w", encoding="utf-8", newline="") as out:
+            out.write(text)
+    with open(os.path.join(folder, "bytes"), "wb") as out:
+        out.write(b"\xff{}\nok\n")
+    texts["bytes"] = "\ufffd{}\nok\n"
+    wanted = sorted(
+        (os.path.join(folder, name), n, line) for name, text in texts.items() for n, line in enumerate(text.removesuffix("\n").split("\n")) if text
+    )
+    for size in (1, 7, 1 << 20):
+        assert sorted(map(tuple, read_flow_files(spark, folder, range_bytes=size).collect())) == wanted
 
 
 def test_two_captures_of_one_name_are_refused(spark):

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from flowcut.operators.assemble import assemble_flows
 from flowcut.plans.capture_jobs import FRAME_COLUMNS, merge_site_captures, report_files_left_out
 from flowcut.sources import frames
-from flowcut.sources.capture_paths import decode_parts, inspect_files, list_files, locate_parts
+from flowcut.sources.capture_paths import decode_parts, inspect_files, locate_parts
+from flowcut.sources.listing import list_files
 from flowcut.sources.pcap import decode_files
 from test_packets import BASE_US, _frame, _ipv4, _tcp, capture_file
 

@@ -6,12 +6,19 @@ import os
 import tempfile
 
 import pandas as pd
+import pytest
+from pyspark.errors import StreamingQueryException
 
 from flowcut.operators.assemble import assemble_flows
 from flowcut.plans.block_jobs import line_blocks
+from flowcut.plans.capture_jobs import capture_files_to_flow_files, flow_lines_to_block_files
 from flowcut.spec import BlockSpec
 from flowcut.streaming.blocks import start_block_stream
+from flowcut.streaming.captures import read_blocks, start_capture_stream, watch_folder
 from flowcut.streaming.flows import FIELDS, merge_intervals, read_flow_table, start_flow_stream
+from test_capture_files import LABELS_DDL
+from test_capture_paths import made_up_frames
+from test_packets import capture_file
 
 LINE_DDL = "file_path string, line_no bigint, line string"
 
@@ -102,3 +109,28 @@ def test_intervals_keep_one_row_per_flow():
     assert merged[["src_ip", "ts_us", "pkt_no", "last_ts", "packets"]].values.tolist() == [["b", 0, 1, 60, 4], ["b", 100, 0, 100, 1]]
     joined = merge_intervals(pd.concat([merged, rows[:1].assign(ts_us=80, last_ts=80)], ignore_index=True), 30)
     assert joined[["ts_us", "last_ts", "packets"]].values.tolist() == [[0, 100, 6]]
+
+
+def test_landing_captures_give_the_blocks_of_the_batch_job(spark):
+    """Two capture files and one other file land in turn; then one whose name is taken."""
+    root, spec = tempfile.mkdtemp(prefix="landing-"), BlockSpec("time", 1.0)
+    labels = spark.createDataFrame([("192.0.2.9", 443, "TCP", "TLS", "Web", "h", 1)], LABELS_DDL)
+    files = {"a/one.pcap": capture_file("<", False, made_up_frames(1, 40)), "notes.txt": b"no capture", "b/two.pcap": capture_file(">", True, made_up_frames(2, 30))}
+
+    def land(*names):
+        for name in names:
+            os.makedirs(os.path.dirname(os.path.join(root, "in", name)), exist_ok=True)
+            with open(os.path.join(root, "in", name), "wb") as out:
+                out.write(files.get(name, files["a/one.pcap"]))
+        paths = watch_folder(spark, os.path.join(root, "in"))
+        start_capture_stream(paths, labels, spec, os.path.join(root, "out"), os.path.join(root, "checkpoint")).awaitTermination()
+
+    land("a/one.pcap", "notes.txt")
+    land("b/two.pcap")
+    table = spark.createDataFrame([(k, name, content) for k, (name, content) in enumerate(files.items())], "file_id long, path string, content binary")
+    lines = capture_files_to_flow_files(table, labels, os.path.join(root, "flows"))
+    batch = flow_lines_to_block_files(lines, spec, os.path.join(root, "blocks"), os.path.join(root, "block_files"))
+    assert _rows(read_blocks(spark, os.path.join(root, "out"))) == _rows(batch)
+    assert sorted(os.listdir(os.path.join(root, "out", "block_files"))) == sorted(os.listdir(os.path.join(root, "block_files")))
+    with pytest.raises(StreamingQueryException, match="'one'"):
+        land("c/one.pcap")
