@@ -17,9 +17,10 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
@@ -31,11 +32,11 @@ from pyspark.sql import functions as F
 from flowcut.session import materialize
 
 #: Text per block; a longer text is a block of its own.
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 8 << 20
+#: Distinct words of a block that are encoded together.
+WORDS_AT_ONCE = 50_000
 #: Neither tokenizer joins characters across a single space between two others.
 WORD_START = re.compile(r"(?<=\S)(?= \S)")
-#: Words whose ids a worker remembers, and the longest of them.
-KNOWN_WORDS, KNOWN_CHARS = 400_000, 64
 SPACE_MARK = "▁"
 BYTE_PIECE = re.compile("<0x([0-9A-F]{2})>")
 
@@ -59,10 +60,8 @@ def piece_bytes(piece: str) -> bytes:
     return bytes([int(found[1], 16)]) if found else piece.replace(SPACE_MARK, " ").encode()
 
 
-def cut_bytes(ids: np.ndarray, ends: np.ndarray) -> list[bytes]:
-    """``ids`` cut at ``ends``, as bytes."""
-    data, bounds = ids.tobytes(), [0, *(4 * ends).tolist()]
-    return [data[x:y] for x, y in zip(bounds, bounds[1:])]
+def byte_sizes(words: list[str]) -> np.ndarray:
+    return pc.binary_length(pa.array(words, pa.string())).to_numpy().astype(np.int64)
 
 
 class TokenizerPair:
@@ -84,43 +83,28 @@ class TokenizerPair:
         # Ids as text with what follows them: more tokens of the same side, or its end.
         ends = ((",", "|"), (",", ";"))
         self.names = pa.array([f"{k}{end}" for table, marks in zip(self.bytes, ends) for end in marks for k in range(len(table))])
-        self.known: dict[str, tuple[bytes, bytes]] = {}
-
-    def encode(self, texts: list[str]) -> list[list[np.ndarray]]:
-        """The ids of each text, after a space, by both tokenizers."""
-        words = [WORD_START.split(" " + text) for text in texts]
-        if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
-        new = [word for word in set().union(*words) if word not in self.known]
-        # Beside white space, what surrounds a word would change its tokens.
-        alone = {word for word in new if word[1:2].isspace() or word[-1:].isspace()}
-        together = [word for word in new if word not in alone]
-        new = together + list(alone)
-        self.known.update(zip(new, zip(self._encode_a(together) + self._encode_each_a(new[len(together):]), self._encode_b(new))))
-        encoded: list[list[np.ndarray]] = [[], []]
-        for own in words:
-            for side, parts in enumerate(zip(*map(self.known.__getitem__, own))):
-                encoded[side].append(np.frombuffer(b"".join(parts), "<u4"))
-        for word in new:
-            if len(word) > KNOWN_CHARS:
-                del self.known[word]
-        return encoded
-
-    def _encode_a(self, words: list[str]) -> list[bytes]:
-        """The ids of words that begin with their only space, found in one go."""
-        text = "".join(words)
-        ids = np.array(self.a.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
-        sizes = map(len, words) if text.isascii() else (len(word.encode("utf-8", "surrogatepass")) for word in words)
-        ends = np.cumsum(np.fromiter(sizes, np.int64, len(words)))
-        return cut_bytes(ids, np.searchsorted(np.cumsum(self.sizes[0][ids]), ends) + 1)
-
-    def _encode_each_a(self, words: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.a.encode_batch_fast(words, add_special_tokens=False)]
-
-    def _encode_b(self, words: list[str]) -> list[bytes]:
-        """The same for the second tokenizer, which adds the space itself."""
-        ids = self.b.encode([word[1:] for word in words], num_threads=1)
-        return cut_bytes(np.fromiter(chain.from_iterable(ids), "<u4"), np.cumsum([len(x) for x in ids], dtype=np.int64))
+
+    def encode(self, words: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For both tokenizers, the ids of ``words``, which begin with a space, and how many each word has."""
+        parts = [self._encode(words[k:k + WORDS_AT_ONCE]) for k in range(0, len(words), WORDS_AT_ONCE)] or [self._encode([])]
+        return [(np.concatenate(ids), np.concatenate(counts)) for ids, counts in (zip(*side) for side in zip(*parts))]
+
+    def _encode(self, words: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
+        # Beside white space, what surrounds a word would change its tokens; all others are encoded in one go.
+        alone = [k for k, word in enumerate(words) if word[1:2].isspace() or word[-1].isspace()]
+        together = words.copy()
+        for k in alone:
+            together[k] = ""
+        ids = np.array(self.a.encode_batch_fast(["".join(together)], add_special_tokens=False)[0].ids, np.int64)
+        ends = np.searchsorted(np.cumsum(self.sizes[0][ids]), np.cumsum(byte_sizes(together)), "right")
+        counts = np.diff(ends, prepend=0)
+        if alone:
+            found = [e.ids for e in self.a.encode_batch_fast([words[k] for k in alone], add_special_tokens=False)]
+            counts[alone] = [len(own) for own in found]
+            ids = np.insert(ids, np.repeat(ends[alone], counts[alone]), np.fromiter(chain.from_iterable(found), np.int64))
+        # The second tokenizer adds the space itself.
+        pieces = self.b.encode([word[1:] for word in words], num_threads=1)
+        return [(ids, counts), (np.fromiter(chain.from_iterable(pieces), np.int64), np.fromiter(map(len, pieces), np.int64, len(pieces)))]
 
 
 @lru_cache(maxsize=1)
@@ -128,11 +112,9 @@ def tokenizer_pair(byte_file: str, piece_file: str) -> TokenizerPair:
     return TokenizerPair(byte_file, piece_file)
 
 
-def spelled(table: pa.Array, ids: np.ndarray) -> bytes:
+def spell(table: pa.Array, ids: np.ndarray) -> bytes:
     """The bytes that a row of ids stands for."""
-    found = table.take(pa.array(ids))
-    data = found.buffers()[2]
-    return data.to_pybytes()[:pc.sum(pc.binary_length(found)).as_py()] if len(ids) and data else b""
+    return pc.binary_join(cut_column(table.take(pa.array(ids)), np.array([len(ids)])), b"")[0].as_py()
 
 
 def last_overlapping(ends_a: np.ndarray, ends_b: np.ndarray) -> np.ndarray:
@@ -156,20 +138,35 @@ def follow_pointers(pointers: np.ndarray) -> np.ndarray:
         pointers = further
 
 
-def align(pair: TokenizerPair, texts: list[str]) -> tuple[dict[str, list], np.ndarray, np.ndarray]:
-    """Groups and links of texts: columns with one value per text, the distinct id pairs, and how often each is linked."""
-    encoded = pair.encode(texts)
-    for side, table in enumerate(pair.bytes):
-        for k, text in enumerate(texts):
-            ids = encoded[side][k]
-            if not text or spelled(table, ids) != b" " + text.encode("utf-8", "surrogatepass"):
-                encoded[0][k] = encoded[1][k] = ids[:0]
-    counts = [np.array([len(ids) for ids in side], np.int64) for side in encoded]
-    a, b = (np.concatenate(side).astype(np.int64) for side in encoded)
+def starts_of(counts: np.ndarray) -> np.ndarray:
+    """Where each of the groups with these sizes starts, and where the last one ends."""
+    return np.append(0, np.cumsum(counts))
+
+
+def cut_column(values: pa.Array, counts: np.ndarray) -> pa.Array:
+    """``values`` as one list per group with these sizes."""
+    return pa.ListArray.from_arrays(pa.array(starts_of(counts).astype(np.int32)), values)
+
+
+def align_words(pair: TokenizerPair, words: list[str]) -> tuple[np.ndarray, dict[str, np.ndarray], pa.Array, pa.Array, np.ndarray]:
+    """Line up the tokens of words that begin with a space, where both tokenizers cut.
+
+    Returns which words both tokenizers spell, the number of tokens, groups and links of
+    each, its groups as text, its links as places in the last result, and the id pairs.
+    """
+    encoded = pair.encode(words)
+    spelled = np.ones(len(words), bool)
+    sizes, data = byte_sizes(words), "".join(words).encode()
+    for table, lengths, (ids, counts) in zip(pair.bytes, pair.sizes, encoded):
+        own = np.diff(starts_of(lengths[ids])[starts_of(counts)])
+        if not np.array_equal(own, sizes) or spell(table, ids) != data:
+            found = cut_column(table.take(pa.array(ids)), counts)
+            spelled &= [b"".join(x) == word.encode() for x, word in zip(found.to_pylist(), words)]
+    (a, count_a), (b, count_b) = ((ids[np.repeat(spelled, counts)], counts * spelled) for ids, counts in encoded)
+
     ends_a, ends_b = np.cumsum(pair.sizes[0][a]), np.cumsum(pair.sizes[1][b])
     pointers = last_overlapping(ends_a, ends_b)
     ending = follow_pointers(pointers) - len(a)
-
     # A group is named by its place among the tokens of b that end one.
     last_b = np.flatnonzero(ending[len(a):] == np.arange(len(b)))
     last_a = np.searchsorted(ends_a, ends_b[last_b])
@@ -180,27 +177,43 @@ def align(pair: TokenizerPair, texts: list[str]) -> tuple[dict[str, list], np.nd
     order[np.arange(len(b)) + last_a[group_b] + 1] = (
         b + 2 * len(pair.sizes[0]) + len(pair.sizes[1]) * (last_b[group_b] == np.arange(len(b)))
     )
-    written = pair.names.take(pa.array(order))
-    offsets = np.frombuffer(written.buffers()[1], np.int32, len(order) + 1) if len(order) else np.zeros(1, np.int32)
-    names = memoryview(written.buffers()[2] or b"")
-    bounds = offsets[np.append(0, np.cumsum(counts[0] + counts[1]))].tolist()
+    names = pc.binary_join(cut_column(pair.names.take(pa.array(order)), count_a + count_b), "")
 
     first = np.searchsorted(ends_b, ends_a - pair.sizes[0][a], "right")
     linked = pointers[:len(a)] - len(a) - first + 1
     link_a = np.repeat(np.arange(len(a)), linked)
     link_b = np.arange(len(link_a)) - np.repeat(np.cumsum(linked) - linked - first, linked)
-    pairs, links, totals = np.unique(a[link_a] << 32 | b[link_b], return_inverse=True, return_counts=True)
-    ends = np.append(0, np.cumsum(linked))[np.append(0, np.cumsum(counts[0]))]
-    groups = np.diff(np.searchsorted(last_a, np.append(0, np.cumsum(counts[0]))))
-    columns = {
-        "n_a": counts[0].tolist(),
-        "n_b": counts[1].tolist(),
-        "n_groups": groups.tolist(),
-        "n_links": np.diff(ends).tolist(),
-        "groups_sha256": [hashlib.sha256(names[x:y - 1]).hexdigest() if y > x else "" for x, y in zip(bounds, bounds[1:])],
-        "links": [links[x:y].astype("<u4").tobytes() for x, y in zip(ends.tolist(), ends[1:].tolist())],
+    pairs, places = np.unique(a[link_a] << 32 | b[link_b], return_inverse=True)
+    numbers = {
+        "n_a": count_a,
+        "n_b": count_b,
+        "n_groups": np.diff(np.searchsorted(last_a, starts_of(count_a))),
+        "n_links": np.diff(starts_of(linked)[starts_of(count_a)]),
     }
-    return columns, pairs, totals
+    return spelled, numbers, names, cut_column(pa.array(places.astype(np.uint32)), numbers["n_links"]), pairs
+
+
+def align(pair: TokenizerPair, texts: list[str]) -> tuple[dict[str, list], np.ndarray, np.ndarray]:
+    """Groups and links of texts: columns with one value per text, the id pairs, and how often each is linked.
+
+    Both tokenizers cut between words, so each distinct word is lined up once.
+    """
+    places: dict[str, int] = defaultdict(count().__next__)  # numbers each new word
+    found = [np.fromiter(map(places.__getitem__, WORD_START.split(" " + text) if text else []), np.int64) for text in texts]
+    spelled, numbers, names, links, pairs = align_words(pair, list(places))
+    used, counts = np.concatenate(found), np.array([len(own) for own in found], np.int64)
+    # A text with a word that one tokenizer does not spell has no tokens.
+    whole = np.diff(starts_of(~spelled[used])[starts_of(counts)]) == 0
+    used, counts = used[np.repeat(whole, counts)], counts * whole
+    texts_at = starts_of(counts)
+    columns = {name: np.diff(starts_of(values[used])[texts_at]).tolist() for name, values in numbers.items()}
+
+    written = pc.binary_join(cut_column(names.take(pa.array(used)), counts), "")
+    columns["groups_sha256"] = [hashlib.sha256(x.as_buffer()[:-1]).hexdigest() if n else "" for x, n in zip(written, columns["n_a"])]
+    linked = pc.list_flatten(links.take(pa.array(used))).to_numpy()
+    bounds = starts_of(np.array(columns["n_links"], np.int64)).tolist()
+    columns["links"] = [linked[x:y].tobytes() for x, y in zip(bounds, bounds[1:])]
+    return columns, pairs, np.bincount(linked, minlength=len(pairs))
 
 
 def _align_blocks(byte_file: str, piece_file: str):
@@ -303,4 +316,5 @@ def aligned_texts(docs: DataFrame, byte_file: str, piece_file: str) -> tuple[Dat
         .sortWithinPartitions("block", F.col("links").isNotNull(), "place")
         .mapInArrow(_score_blocks, RESULT_SCHEMA)
     )
-    return scored, pairs
+    # Texts without tokens can leave pairs that nothing links.
+    return scored, pairs.where("total > 0")
