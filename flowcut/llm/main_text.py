@@ -49,6 +49,12 @@ AFTER_PATHS = [
     "div .related ul li a", "div .share a", "form p", "form label", "div .newsletter form p", "div .ad", "div .footer p", "div .copyright", "div ul li a",
 ]
 INSIDE_PATHS = ["div .ad", "aside p", "aside .ad p", "div .share a", "form .newsletter p", "div .notice p", "figure .ad"]
+#: Reader comments that lie in the container of the main text.
+COMMENT_PATHS = ["section .comments div .comment p", "div .comments ol li p", "div .comment p", "ul .comments li", "div .comments div p", "section .comments p"]
+#: Comments after the main text, in containers without a telling name.
+UNNAMED_PATHS = ["div ul li", "div ol li p", "div ul li div p", "section ul li", "section div ul li p"]
+#: How the last line of a page begins, often in a container without a telling name.
+CLOSING = ("©", "© 2024", "Copyright", "Copyright ©", "(c) 2023")
 
 
 @lru_cache(maxsize=200_000)
@@ -205,7 +211,15 @@ def training_pages(pages: list[list[Block]], composed: int = 800) -> list[tuple[
                 inner = others([" ".join([*path[2:-1], p]) for p in INSIDE_PATHS], 1)
                 blocks += inner
                 labels += [0] * len(inner)
-        after = others(AFTER_PATHS, 4)
+        if random.random() < 0.3:
+            inner = others([" ".join([*path[2:-1], p]) for p in COMMENT_PATHS], 2)
+            blocks += inner
+            labels += [0] * len(inner)
+        after = others(UNNAMED_PATHS, 2) if CONTENT & set(path) and random.random() < 0.3 else []
+        after += others(AFTER_PATHS, 4)
+        if random.random() < 0.4:
+            container = ("html", "body", *[("div",), ("p",), ("div", "p"), ("footer", "p")][random.integers(4)])
+            after.append(Block(container, f"{CLOSING[random.integers(len(CLOSING))]} {snippet(6)}", 0))
         ready.append((features(blocks + after), np.array(labels + [0] * len(after), np.float32)))
     return ready
 

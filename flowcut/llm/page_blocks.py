@@ -6,13 +6,15 @@ import html
 import re
 from typing import NamedTuple
 
+#: Attributes of a tag; a quote opens a value only straight after "=".
+ATTRIBUTES = r"(?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')?+)*+"
 #: Comments, elements without readable text, declarations, tags.  Of the skipped elements only svg can close itself in HTML.
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)"
-    r"|<svg(?=[\s/])(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+(?<=/)>"
-    r"|<(script|style|noscript|template|svg|iframe|textarea|title)(?=[\s/>])[^>]*+>.*?(?:</\1\s*+>|\Z)"
+    r"<!--(?:-?>|.*?(?:--!?>|\Z))"
+    rf"|<svg(?=[\s/]){ATTRIBUTES}(?<=/)>"
+    rf"|<(script|style|noscript|template|svg|iframe|textarea|title)(?=[\s/>]){ATTRIBUTES}>.*?(?:</\1\s*+>|\Z)"
     r"|<[!?][^>]*+>"
-    r"|<(/?)([a-z][a-z0-9:-]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>",
+    rf"|<(/?)([a-z][a-z0-9:-]*+)({ATTRIBUTES})>",
     re.IGNORECASE | re.DOTALL,
 )
 NAMED = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>\"']+))", re.IGNORECASE)
@@ -37,7 +39,7 @@ class Block(NamedTuple):
 
 def _labels(tag: str, attributes: str) -> tuple[str, ...]:
     words = [tag]
-    if attributes:
+    if attributes and tag not in ("html", "body"):  # their classes describe the page, not its blocks
         for found in NAMED.finditer(attributes):
             words += ["." + w for w in NAME.findall((found[2] or found[3] or found[4] or "").lower())]
     return tuple(words)

@@ -32,6 +32,41 @@ def test_text_after_icons_and_custom_elements_survives(markup):
     assert [b.text for b in blocks_of(f"{markup}<p>first</p>{markup}<p>second</p>")] == ["first", "second"]
 
 
+@pytest.mark.parametrize(
+    "page, texts",
+    [
+        ("<p title=it's>Don't stop here</p><p>b</p>", ["Don't stop here", "b"]),
+        ('<p><img alt="5" tall"> a</p><a title="x > y" href=\'>\'>b</a>', ["a", "b"]),
+        ("<!--><p>a</p><!---><p>b</p><!-- c --!><p>d</p><!-- <p>no</p>", ["a", "b", "d"]),
+        ('<a href="x>a</a><p>b</p>', ["a", "b"]),
+        ('<script data-x="</script>">no</script><p>a</p>', ["a"]),
+    ],
+)
+def test_quotes_and_comments_end_where_browsers_end_them(page, texts):
+    assert [b.text for b in blocks_of(page)] == texts
+
+
+def article(k: int, before: str = "", inside: str = "", after: str = "") -> str:
+    """A page made up for the test, of ordinary markup."""
+    parts = "".join(f"<p>Paragraph {n} of text {k} tells of bread, and at some length of tea.</p>" for n in range(5))
+    menu = "<nav><ul><li><a href='/'>Home</a></li><li><a href='/n'>News</a></li></ul></nav>"
+    return f"<html><body{before}>{menu}<article><h1>Title {k}</h1>{parts}{inside}</article>{after}<footer>About us</footer></body></html>"
+
+
+def test_main_text_keeps_the_article_and_no_comments(spark):
+    comments = "<section class='comments'><h3>Comments</h3>" + "<div class='comment'><p>A reader found this text long and good.</p></div>" * 3 + "</section>"
+    pages = {
+        1: {}, 2: {"before": ' class="home has-sidebar menu-open"'}, 3: {"inside": comments}, 4: {"after": comments},
+        5: {"after": "<div>© 2024 Example Media. All rights reserved.</div>"},
+    }
+    rows = [(k, "u", article(k, **pages.get(k, {}))) for k in range(1, 120)]
+    got = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    for row in got:
+        k = row["page_id"]
+        paragraphs = [f"Paragraph {n} of text {k} tells of bread, and at some length of tea." for n in range(5)]
+        assert row["text"] == "\n\n".join([f"Title {k}", *paragraphs])
+
+
 def test_main_text(spark):
     rows = [(k, "u", PAGE.replace("bread", f"bread {k}")) for k in range(60)] + [(100, None, None), (101, "u", "")]
     got = {r["page_id"]: r for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
