@@ -19,10 +19,15 @@ from flowcut.session import materialize, prepare
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents in no known language; ``lang`` becomes the language found in the text."""
+    """Drop documents in no known language; ``lang`` becomes the language found in the text.
+
+    A NULL or empty text has no language and is dropped.  Repeated rows are judged alike.
+    """
     prepare(spark)
-    found = identify_languages(docs).where("not rejected")
-    return found.withColumn("lang", F.col("lang_pred")).select(docs.columns)
+    # Columns of the documents that are named like results come through unchanged.
+    names = {name: f"_own_{name}" if name in ("lang_pred", "score", "rejected") else name for name in docs.columns}
+    found = identify_languages(docs.withColumnsRenamed(names)).where("not rejected")
+    return found.withColumn("lang", F.col("lang_pred")).select(*[F.col(own).alias(name) for name, own in names.items()])
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -41,7 +46,7 @@ def one_of_each_copy(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 def target_mixture(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Choose documents so that domains, languages and sources get their shares of tokens; those of scarce sources come twice."""
     prepare(spark)
-    chosen = queries.mixture(docs, max_epochs=2).select("doc_id", "epoch").distinct()
+    chosen = queries.mixture(docs, max_epochs=2).select("doc_id", "epoch").distinct().select("doc_id")
     return docs.join(chosen, "doc_id").select(docs.columns)
 
 
