@@ -222,7 +222,8 @@ def sample_labelled(docs: DataFrame, usable: Column) -> list[tuple[str, str]]:
     rows = docs.where(usable & F.col("lang").isNotNull() & (F.length("text") <= SAMPLE_CHARS))
     share = rows.groupBy("lang").agg((F.lit(float(SAMPLE)) / F.count(F.lit(1))).alias("share"))
     drawn = F.pmod(F.xxhash64("doc_id", F.lit(11)), F.lit(1 << 30)) < F.col("share") * (1 << 30)
-    chosen = rows.select("doc_id", "lang", "text").join(share, "lang").where(drawn)
+    # One number per language goes to the texts, so no text is shuffled before most are left out.
+    chosen = rows.select("doc_id", "lang", "text").join(F.broadcast(share), "lang").where(drawn)
     return [(r["lang"], r["text"]) for r in chosen.orderBy("doc_id", "text").select("lang", "text").toLocalIterator()]
 
 

@@ -75,6 +75,21 @@ def test_corpus_keeps_one_of_texts_four_fifths_alike(spark):
     assert sorted(r["doc_id"] for r in kept.collect()) == list(range(0, 80, 2))
 
 
+def test_corpus_stages_leave_other_columns_alone(spark):
+    """Columns named like the results of a stage; the texts are made up from two sets of words."""
+    rows = [
+        (k, " ".join(words(k % 2 + 50, 40)[k % 7:]), ("en", "de")[k % 2], "a", k / 2, "mine", k, k % 3)
+        for k in range(60)
+    ]
+    columns = "doc_id long, text string, lang string, source string, score double, rejected string, epoch long, lang_pred int"
+    docs = spark.createDataFrame(rows, columns)
+    for stage in (corpus_pipeline.known_language, corpus_pipeline.target_mixture):
+        kept = stage(spark, docs, "")
+        assert kept.columns == docs.columns
+        found = {tuple(r) for r in kept.collect()}
+        assert found and found <= set(rows)
+
+
 def test_bands_find_pairs_four_fifths_alike():
     assert (1 - 0.8**ROWS) ** BANDS < 1e-4
 
