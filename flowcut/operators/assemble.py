@@ -46,20 +46,16 @@ def _moments(name: str, value: Column) -> list[Column]:
     return [n.alias(f"{name}_n"), F.avg(value).alias(f"{name}_mean"), (F.var_pop(value) * n).alias(f"{name}_m2")]
 
 
-def frame_pieces(packets: DataFrame, idle_us: int = IDLE_TIMEOUT_US, chunk_us: int = PAIR_CHUNK_US) -> DataFrame:
-    """One row per piece: the frames of one time chunk of a pair between idle gaps.
+def with_endpoints(packets: DataFrame, chunk_us: int = PAIR_CHUNK_US) -> DataFrame:
+    """Frames that have addresses, with their endpoint pair (``PAIR``), time ``chunk`` and ``is_a`` (sent by the first endpoint).
 
-    ``seg`` numbers the pieces of a chunk from 0 in time order.  Gaps (in
-    milliseconds) are those between frames of the same piece; gaps across
-    piece edges are added when pieces are stitched into flows.  Side ``a`` is
-    the frames sent by the pair's first endpoint, side ``b`` the others.
+    The pair's endpoints are ordered by (address text, port); keys stay
+    primitive columns so grouping and hashing need no struct comparisons.
     """
-    # The pair's endpoints are ordered by (address text, port); keys stay
-    # primitive columns so grouping and hashing need no struct comparisons.
     src_port = F.coalesce(F.col("src_port"), F.lit(0)).cast("int")
     dst_port = F.coalesce(F.col("dst_port"), F.lit(0)).cast("int")
     src_first = (F.col("src_ip") < F.col("dest_ip")) | ((F.col("src_ip") == F.col("dest_ip")) & (src_port <= dst_port))
-    frames = (
+    return (
         packets.filter(F.col("src_ip").isNotNull() & F.col("dest_ip").isNotNull())
         .withColumn("is_a", src_first)
         .withColumn("a_ip", F.when(F.col("is_a"), F.col("src_ip")).otherwise(F.col("dest_ip")))
@@ -68,6 +64,17 @@ def frame_pieces(packets: DataFrame, idle_us: int = IDLE_TIMEOUT_US, chunk_us: i
         .withColumn("b_port", F.when(F.col("is_a"), dst_port).otherwise(src_port))
         .withColumn("chunk", F.floor(F.col("ts_us") / F.lit(chunk_us)))
     )
+
+
+def frame_pieces(packets: DataFrame, idle_us: int = IDLE_TIMEOUT_US, chunk_us: int = PAIR_CHUNK_US) -> DataFrame:
+    """One row per piece: the frames of one time chunk of a pair between idle gaps.
+
+    ``seg`` numbers the pieces of a chunk from 0 in time order.  Gaps (in
+    milliseconds) are those between frames of the same piece; gaps across
+    piece edges are added when pieces are stitched into flows.  Side ``a`` is
+    the frames sent by the pair's first endpoint, side ``b`` the others.
+    """
+    frames = with_endpoints(packets, chunk_us)
     order = ["ts_us", "pkt_no"]
     in_chunk = Window.partitionBy(*PAIR, "chunk").orderBy(*order)
     prev = F.lag("ts_us").over(in_chunk)
@@ -251,7 +258,7 @@ def flow_statistics(flows: DataFrame) -> DataFrame:
         *FLOW,
         _pick("a", "b", "ip").alias("client_ip"), _pick("a", "b", "port").alias("client_port"),
         _pick("b", "a", "ip").alias("server_ip"), _pick("b", "a", "port").alias("server_port"),
-        F.col("first_ts").alias("first_ts_us"), "first_pkt_no",
+        F.col("first_ts").alias("first_ts_us"), F.col("last_ts").alias("last_ts_us"), "first_pkt_no",
         (F.col("first_ts") / F.lit(1e6)).alias("first_seen"),
         ((F.col("last_ts") - F.col("first_ts")) / F.lit(1e6)).alias("duration"),
         "packets",
@@ -312,6 +319,24 @@ def assemble_flows(
     return number_flows(materialize(flows, "assembled-flows"))
 
 
+def join_frames_to_flows(packets: DataFrame, flows: DataFrame, chunk_us: int = PAIR_CHUNK_US) -> DataFrame:
+    """Frames with the columns of the flow that each belongs to; frames without a flow are left out.
+
+    ``flows`` has ``PAIR``, ``first_ts_us`` and ``last_ts_us``.  Flows of a pair don't
+    overlap, and each is joined by the time chunks that it touches, so a long flow
+    spreads over many tasks.  As no gap in a flow is as long as a chunk, there are
+    never more such chunks than frames.
+    """
+    chunks = F.sequence(F.floor(F.col("first_ts_us") / F.lit(chunk_us)), F.floor(F.col("last_ts_us") / F.lit(chunk_us)))
+    touched = flows.withColumn("chunk", F.explode(chunks))
+    return (
+        with_endpoints(packets, chunk_us)
+        .join(touched, [*PAIR, "chunk"])
+        .where("ts_us between first_ts_us and last_ts_us")
+        .drop("chunk", "is_a")
+    )
+
+
 def attach_labels(flows: DataFrame, service_labels: DataFrame) -> DataFrame:
     """Label flows from a user's table of services, in place of payload inspection.
 

@@ -82,3 +82,42 @@ def score_answers(truth_blocks: DataFrame, answer_blocks: DataFrame) -> DataFram
         .withColumn("proto_accuracy", F.col("proto_correct") / F.col("flows"))
         .withColumn("cat_accuracy", F.col("cat_correct") / F.col("flows"))
     )
+
+
+@F.pandas_udf(T.LongType())
+def unanswered_flows(truths: pd.Series, answers: pd.Series) -> pd.Series:
+    """Flows of each block whose entry in the answer lacks a text for either label; NULL if the answer is unusable."""
+
+    def count(truth, answer):
+        entries = _entries(answer)
+        if entries is None:
+            return None
+        given = {}
+        for entry in entries:
+            given.setdefault(entry["id"], []).append(entry["proto"] is not None and entry["cat"] is not None)
+        seen, missing = {}, 0
+        for entry in _entries(truth):
+            nth = seen.get(entry["id"], 0)
+            seen[entry["id"]] = nth + 1
+            answered = given.get(entry["id"], [])
+            missing += not (nth < len(answered) and answered[nth])
+        return missing
+
+    return pd.Series([count(*pair) for pair in zip(truths, answers)], dtype="Int64")
+
+
+def failed_blocks(blocks: DataFrame, answer_blocks: DataFrame) -> DataFrame:
+    """Blocks with at least one flow that has no answer, with ``reason``, ``flow_count``, ``unanswered`` and ``input_json``.
+
+    ``reason`` is ``missing`` (never asked, or no text came back), ``unusable`` (the text
+    is not one JSON object) or ``incomplete``.  Wrong labels are answers.  Of several
+    answers to a block, the greatest text counts.
+    """
+    answers = answer_blocks.groupBy("capture", "block_id").agg(F.max("answer_json").alias("answer_json"))
+    asked = blocks.join(answers, ["capture", "block_id"], "left").withColumn(
+        "lacking", unanswered_flows(F.col("truth_json"), F.col("answer_json"))
+    )
+    reason = F.when(F.col("answer_json").isNull(), "missing").when(F.col("lacking").isNull(), "unusable").otherwise("incomplete")
+    return asked.select(
+        "capture", "block_id", reason.alias("reason"), "flow_count", F.coalesce("lacking", "flow_count").alias("unanswered"), "input_json"
+    ).where("unanswered > 0")

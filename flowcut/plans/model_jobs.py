@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from flowcut.operators import features as FT
 from flowcut.operators.classify import accuracy, predict_protocol, train_protocol_model
 from flowcut.operators.dataset import build_blocks
-from flowcut.operators.scoring import score_answers
+from flowcut.operators.scoring import failed_blocks, score_answers
 from flowcut.plans.tables import table
 from flowcut.session import materialize, scratch_path
+from flowcut.sinks.block_files import export_block_inputs
 from flowcut.spec import BlockSpec
 
 log = logging.getLogger(__name__)
@@ -51,3 +52,14 @@ def score_model_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     records = FT.records_from_table(table(spark, data_dir, "flows"))
     truth = build_blocks(records, ANSWERED_BLOCK).select("capture", "block_id", "truth_json")
     return score_answers(truth, table(spark, data_dir, "model_answers"))
+
+
+def reask_failed_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Blocks that the model has not answered in full; their inputs are written again as files for another run."""
+    records = FT.records_from_table(table(spark, data_dir, "flows"))
+    failed = failed_blocks(build_blocks(records, ANSWERED_BLOCK), table(spark, data_dir, "model_answers"))
+    failed = materialize(failed, "failed-blocks")
+    folder = scratch_path(spark, "blocks-to-ask")
+    written = export_block_inputs(failed, folder, ANSWERED_BLOCK).count()
+    log.warning("%d blocks to ask again; their inputs are in %s", written, folder)
+    return failed

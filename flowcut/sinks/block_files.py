@@ -49,6 +49,15 @@ def export_block_files(blocks: DataFrame, folder: str, spec: BlockSpec) -> DataF
     )
 
 
+def export_block_inputs(blocks: DataFrame, folder: str, spec: BlockSpec) -> DataFrame:
+    """Write only the model input of each block; returns ``capture``, ``block_id`` and ``file_name``."""
+    ensure_folder(folder)
+    name = block_file_name(F.col("capture"), spec, "llm_input", F.col("block_id"))
+    return blocks.select("capture", "block_id", "input_json", name.alias("name")).mapInPandas(
+        file_writer(folder, "name", "input_json", ["capture", "block_id"]), "capture string, block_id bigint, file_name string"
+    )
+
+
 def merge_blocks_by_capture(blocks: DataFrame, table_path: str) -> DataFrame:
     """Merge blocks into a block table partitioned by capture.
 

@@ -137,18 +137,38 @@ def decode_parts(parts: DataFrame) -> DataFrame:
     return spread(named, "path", "part").mapInArrow(_decode, FRAME_SCHEMA)
 
 
+def _stored_bytes(piece) -> pa.Array:
+    """The captured bytes of a piece's frames.
+
+    Headers and stored bytes take turns, so they are one binary column as they lie there.
+    """
+    turns = np.append(np.stack([piece.starts, piece.starts + RECORD_HEADER], axis=1).ravel(), piece.end).astype(np.int32)
+    parts = pa.Array.from_buffers(pa.binary(), len(turns) - 1, [None, pa.py_buffer(turns), pa.py_buffer(piece.data)])
+    return parts.take(pa.array(np.arange(1, len(turns), 2)))
+
+
 def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for row in _rows(batches):
         for piece in _pieces(row, whole=True):
             frames = decode_frames(piece.data, piece.starts, _header(row), piece.first_no)
-            # Headers and stored bytes take turns, so they are one binary column as they lie there.
-            turns = np.append(np.stack([piece.starts, piece.starts + RECORD_HEADER], axis=1).ravel(), piece.end).astype(np.int32)
-            parts = pa.Array.from_buffers(pa.binary(), len(turns) - 1, [None, pa.py_buffer(turns), pa.py_buffer(piece.data)])
             columns = [pa.repeat(pa.scalar(row["file_id"], pa.int64()), frames.num_rows), frames.column("pkt_no"), frames.column("ts_us")]
-            columns += [frames.column("wire_len").cast(pa.int64()), parts.take(pa.array(np.arange(1, len(turns), 2)))]
+            columns += [frames.column("wire_len").cast(pa.int64()), _stored_bytes(piece)]
             yield pa.RecordBatch.from_arrays(columns, ["file_id", "pkt_no", "ts_us", "wire_len", "stored"])
 
 
 def read_records(parts: DataFrame) -> DataFrame:
     """The records of located parts with their stored bytes: ``file_id``, ``pkt_no``, ``ts_us``, ``wire_len``, ``stored``."""
     return spread(parts, "path", "part").mapInArrow(_records, RECORD_SCHEMA)
+
+
+def _decoded_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for row in _rows(batches):
+        for piece in _pieces(row, whole=True):
+            frames = named_frames(decode_frames(piece.data, piece.starts, _header(row), piece.first_no), row["file_id"], row["capture"])
+            yield pa.RecordBatch.from_arrays([*frames.columns, _stored_bytes(piece)], [*frames.schema.names, "stored"])
+
+
+def decode_records(parts: DataFrame) -> DataFrame:
+    """Frame headers as ``decode_parts`` gives them, with the ``stored`` bytes of each frame."""
+    named = parts.withColumn("capture", capture_name(F.col("path")))
+    return spread(named, "path", "part").mapInArrow(_decoded_records, FRAME_SCHEMA + ", stored binary")

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flowcut.operators.assemble import assemble_flows
-from flowcut.plans.capture_jobs import FRAME_COLUMNS, merge_site_captures, report_files_left_out
+from flowcut.plans.capture_jobs import FRAME_COLUMNS, merge_site_captures, report_files_left_out, split_captures_by_label
 from flowcut.sources import frames
 from flowcut.sources.capture_paths import decode_parts, inspect_files, locate_parts
 from flowcut.sources.listing import list_files
@@ -151,3 +151,36 @@ def test_merged_site_captures_keep_frames_and_flows(spark):
 
 def test_no_files_left_out_gives_an_empty_report(spark):
     assert report_files_left_out(spark.createDataFrame([("x", None)], "path string, reason string")).count() == 0
+
+
+def test_captures_split_by_label_hold_each_frame_once(spark):
+    """Two files with the same name and the same conversations, one with others, and one in another format."""
+    found = {1: made_up_frames(3, 120), 2: made_up_frames(3, 80), 3: made_up_frames(5, 90, ports=50_000)}
+    folder, rows = tempfile.mkdtemp(prefix="labels-"), []
+    for file_id, content in [(k, capture_file("<>"[k % 2], k == 2, own)) for k, own in found.items()] + [(4, b"other" * 20)]:
+        os.mkdir(os.path.join(folder, str(file_id)))
+        rows.append((file_id, os.path.join(folder, str(file_id), "same name.pcap")))
+        with open(rows[-1][1], "wb") as out:
+            out.write(content)
+    labels = spark.createDataFrame(
+        [("192.0.2.9", 443, "TCP", "TLS/a", "Web", None, 1), ("192.0.2.9", 0, "ICMP", None, None, None, None)],
+        "dest_ip string, dst_port int, proto string, app_proto string, category string, hostname string, encrypted int",
+    )
+    target = tempfile.mkdtemp(prefix="split-")
+    split = split_captures_by_label(spark.createDataFrame(rows + rows[:1], "file_id long, path string"), labels, target)
+    summary = {r["app_proto"]: r for r in split.collect()}
+
+    frames = [(row[1], k, *row) for k in found for row in plain_decode(capture_file("<", False, found[k]))]
+    wanted = {"TLS/a": [], "unknown": []}
+    for row in sorted(frames):
+        src_ip, dest_ip, dst_port, proto = row[4], row[5], row[7], row[8]
+        if src_ip is not None:
+            wanted["TLS/a" if (dest_ip, dst_port, proto) == ("192.0.2.9", 443, "TCP") else "unknown"].append(row)
+    assert set(summary) == set(wanted) and sorted(os.listdir(target)) == ["TLS%2Fa.pcap", "unknown.pcap"]
+    for name, own in wanted.items():
+        path = os.path.join(target, name.replace("/", "%2F") + ".pcap")
+        with open(path, "rb") as written:
+            assert [row[1:] for row in plain_decode(written.read())] == [row[3:] for row in own]
+        got = summary[name]
+        assert (got["frames"], got["wire_bytes"], got["files"]) == (len(own), sum(row[9] for row in own), len({row[1] for row in own}))
+        assert (got["first_ts_us"], got["last_ts_us"], got["file_bytes"]) == (own[0][0], own[-1][0], os.path.getsize(path))

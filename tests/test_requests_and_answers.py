@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from flowcut.operators.scoring import score_answers
-from flowcut.plans import capture_jobs
+from flowcut.operators.scoring import failed_blocks, score_answers
+from flowcut.plans import capture_jobs, model_jobs
 from flowcut.plans.label_jobs import update_labels
 from flowcut.plans.tables import table
 
@@ -54,3 +54,31 @@ def test_labels_keep_user_entries_and_learn_the_rest(spark):
         ("a", 1, "TCP", "Own", "Web", "h1", 10, 4), ("b", 2, "UDP", None, None, "", 0, 0), ("n", 3, "tcp", None, None, None, None, 1),
     ]
     assert sorted(map(tuple, update_labels(once, flows).collect())) == sorted(map(tuple, once.collect()))
+
+
+def test_blocks_without_a_full_answer_are_found(spark):
+    # Truth and answers are made up for the test.
+    label = '{"proto":"TLS","cat":""}'
+    truth = f'{{"1":{label},"1":{label},"2":{label}}}'
+    answers = {
+        0: truth, 1: f'{{"1":{label},"2":{label}}}', 2: f'{{"2":{label},"1":{{"proto":"x"}},"1":{label}}}', 3: "{}", 4: "[1]", 5: None,
+        6: f'{{"1":{label},"9":{label},"2":{label},"1":{{"proto":"wrong","cat":"wrong"}}}}', 99: "{}",
+    }
+    blocks = spark.createDataFrame(
+        [("c", n, 3, f"[{n}]", truth) for n in range(8)], "capture string, block_id long, flow_count long, input_json string, truth_json string"
+    )
+    given = spark.createDataFrame([("c", n, a) for n, a in answers.items()], "capture string, block_id long, answer_json string")
+    found = {r["block_id"]: (r["reason"], r["unanswered"], r["input_json"]) for r in failed_blocks(blocks, given).collect()}
+    assert found == {
+        1: ("incomplete", 1, "[1]"), 2: ("incomplete", 1, "[2]"), 3: ("incomplete", 3, "[3]"), 4: ("unusable", 3, "[4]"),
+        5: ("missing", 3, "[5]"), 7: ("missing", 3, "[7]"),
+    }
+
+
+def test_blocks_to_ask_again_add_up_with_the_scores(spark, small_dir):
+    failed = model_jobs.reask_failed_blocks(spark, small_dir).collect()
+    flows = table(spark, small_dir, "flows").where("src_ip is not null").count()
+    answered = sum(r["answered"] for r in model_jobs.score_model_answers(spark, small_dir).collect())
+    # Scores also count an entry with one label as answered.
+    assert 0 < flows - answered <= sum(r["unanswered"] for r in failed)
+    assert all(r["unanswered"] == r["flow_count"] for r in failed if r["reason"] != "incomplete")
