@@ -6,21 +6,25 @@ centre and covariance over four transformed statistics, and a document is
 rejected when its Mahalanobis distance from its group's centre exceeds
 ``cutoff``.
 
-The estimate starts from medians and quartile ranges and takes concentration
-steps: keep the ``COVERAGE`` share of documents nearest to the centre, then
-recompute mean and covariance from them.  A step is two grouped aggregates over
-all documents, so the size of a group does not matter.  ``FLOORS`` adds a least
-spread to each statistic, since most documents of a clean source have no symbol
-and no repeated line at all.
-
-A group below ``MIN_GROUP`` documents is judged by the estimate of its whole
-language.  Languages that are below it too share one estimate, in which the word
-length counts from the language's own median and in units of its own spread.
+The estimate looks for the ``COVERAGE`` share of documents whose covariance has the
+smallest determinant.  It starts at the three quartiles and takes concentration
+steps from each: keep the documents nearest to the centre, then recompute mean and
+covariance from them.  No step raises the determinant; a start ends when it stops
+falling, and the smallest one wins.  A step is two grouped aggregates over all
+documents, so the size of a group does not matter.  ``FLOORS`` adds a least spread to
+each statistic, since most documents of a clean source have no symbol and no
+repeated line at all.
+
+Small groups say little about themselves.  So a group's estimate is blended with that
+of its language, and a language's with that of all documents, by their numbers of
+documents (``PRIOR``).  For the last, word lengths count from the median of each
+language and in units of its spread.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -34,8 +38,12 @@ from flowcut.session import materialize
 COVERAGE = 0.75
 #: Makes the covariance of the nearest 75 % of four normal variables that of all of them.
 CONSISTENCY = 1.49
-MIN_GROUP = 200
-STEPS = 3
+#: The broader estimate weighs as much as this many documents.
+PRIOR = 200
+#: A start ends when the logarithm of its determinant falls by less.
+LEAST_FALL = 1e-4
+#: Ranks are exact in groups of up to this many documents, and off by this part of the group beyond.
+RANKS = 5000
 #: Transformed statistics and their least standard deviation.
 FLOORS = {"word_length": 0.3, "symbols": 0.03, "line_repeats": 0.15, "word_repeats": 0.15}
 PAIRS = [(i, j) for i in range(len(FLOORS)) for j in range(i, len(FLOORS))]
@@ -82,24 +90,32 @@ def _statistics(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(columns, ["doc_id", "lang", "source", *STATISTICS])
 
 
+def _estimate_columns() -> list[str]:
+    return [f"m{i}" for i in range(len(FLOORS))] + [f"w{i}{j}" for i, j in PAIRS]
+
+
+def _floored(spread: np.ndarray) -> np.ndarray:
+    return spread + np.diag([floor * floor for floor in FLOORS.values()])
+
+
+def _weights(spread: np.ndarray) -> list[float]:
+    """The factors of ``_distance``, from a covariance."""
+    inverse = np.linalg.inv(_floored(spread))
+    return [inverse[i, j] * (1 if i == j else 2) for i, j in PAIRS]
+
+
 def _estimates(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Centre and inverse covariance of each group from its sums of values and products."""
+    """Centre, covariance and its determinant from each group's sums of values and products."""
     for batch in batches:
         rows = []
         for row in batch.to_dict("records"):
             mean = np.array([row[f"s{i}"] for i in range(len(FLOORS))]) / row["n"]
-            spread = np.diag([v * v for v in FLOORS.values()])
+            spread = np.zeros((len(FLOORS), len(FLOORS)))
             for i, j in PAIRS:
-                value = CONSISTENCY * (row[f"p{i}{j}"] / row["n"] - mean[i] * mean[j])
-                spread[i, j] += value
-                spread[j, i] = spread[i, j]
-            inverse = np.linalg.inv(spread)
-            rows.append([row["grp"], *mean, *[inverse[i, j] * (1 if i == j else 2) for i, j in PAIRS]])
-        yield pd.DataFrame(rows, columns=["grp", *_estimate_columns()])
-
-
-def _estimate_columns() -> list[str]:
-    return [f"m{i}" for i in range(len(FLOORS))] + [f"w{i}{j}" for i, j in PAIRS]
+                spread[i, j] = spread[j, i] = CONSISTENCY * (row[f"p{i}{j}"] / row["n"] - mean[i] * mean[j])
+            log_det = np.linalg.slogdet(_floored(spread))[1]
+            rows.append([row["grp"], row["start"], log_det, log_det < row["log_det"] - LEAST_FALL, spread.ravel(), *mean, *_weights(spread)])
+        yield pd.DataFrame(rows, columns=["grp", "start", "log_det", "falls", "spread", *_estimate_columns()])
 
 
 def _distance() -> Column:
@@ -112,63 +128,102 @@ def _distance() -> Column:
 
 
 def robust_estimates(rows: DataFrame) -> DataFrame:
-    """One row per group ``grp``: centre and inverse covariance of the statistics in ``FLOORS``."""
-    schema = "grp string, " + ", ".join(f"{c} double" for c in _estimate_columns())
-    quartiles = [F.percentile_approx(name, [0.25, 0.5, 0.75], 1000).alias(name) for name in FLOORS]
-    start = [F.col(name)[1].cast("double").alias(f"m{i}") for i, name in enumerate(FLOORS)]
+    """The estimate with the smallest determinant for each group ``grp`` of the statistics in ``FLOORS``.
+
+    Returns ``grp``, the logarithm ``log_det``, the covariance ``spread`` (row by row,
+    without ``FLOORS``), the centre ``m0`` to ``m3`` and the factors of the distance.
+    """
+    names, columns = list(FLOORS), _estimate_columns()
+    schema = "grp string, start int, log_det double, falls boolean, spread array<double>, " + ", ".join(f"{c} double" for c in columns)
+    quartiles = rows.groupBy("grp").agg(*[F.percentile_approx(name, [0.25, 0.5, 0.75], RANKS).alias(name) for name in names])
+    first = [F.col(name)[F.col("start")].cast("double").alias(f"m{i}") for i, name in enumerate(names)]
     for i, j in PAIRS:
-        name = list(FLOORS)[i]
-        scale = (F.col(name)[2] - F.col(name)[0]) / 1.35
-        start.append((1 / (scale * scale + FLOORS[name] ** 2) if i == j else F.lit(0.0)).alias(f"w{i}{j}"))
-    estimates = materialize(rows.groupBy("grp").agg(*quartiles).select("grp", *start), "estimates")
-    for _ in range(STEPS):
-        placed = rows.join(estimates, "grp").withColumn("d2", _distance())
-        limits = placed.groupBy("grp").agg(F.percentile_approx("d2", COVERAGE, 1000).alias("limit"))
-        names = list(FLOORS)
+        scale = (F.col(names[i])[2] - F.col(names[i])[0]) / 1.35
+        first.append((1 / (scale * scale + FLOORS[names[i]] ** 2) if i == j else F.lit(0.0)).alias(f"w{i}{j}"))
+    starts = quartiles.withColumn("start", F.explode(F.array(F.lit(0), F.lit(1), F.lit(2))))
+    going = materialize(starts.select("grp", "start", F.lit(float("inf")).alias("log_det"), *first), "estimates")
+    found = []
+    while not going.isEmpty():
+        going = going.select("grp", "start", "log_det", *columns)
+        # Written tables have a known size, so Spark sends them to the rows where they are small.
+        limits = rows.join(going, "grp").groupBy("grp", "start").agg(F.percentile_approx(_distance(), COVERAGE, RANKS).alias("limit"))
+        limited = materialize(going.join(materialize(limits, "limits"), ["grp", "start"]), "limited-estimates")
         sums = (
-            rows.join(estimates.join(limits, "grp"), "grp")
+            rows.join(limited, "grp")
             .where(_distance() <= F.col("limit") * (1 + 1e-9))
-            .groupBy("grp")
+            .groupBy("grp", "start", "log_det")
             .agg(
                 F.count(F.lit(1)).alias("n"),
                 *[F.sum(name).alias(f"s{i}") for i, name in enumerate(names)],
                 *[F.sum(F.col(names[i]) * F.col(names[j])).alias(f"p{i}{j}") for i, j in PAIRS],
             )
         )
-        estimates = materialize(sums.mapInPandas(_estimates, schema), "estimates")
-    return estimates
+        found.append(materialize(sums.mapInPandas(_estimates, schema), "estimates"))
+        going = found[-1].where("falls")
+    if not found:
+        return rows.sparkSession.createDataFrame([], schema).drop("start", "falls")
+    best = reduce(DataFrame.unionByName, found).groupBy("grp").agg(F.min(F.struct("log_det", "start", "spread", *columns)).alias("best"))
+    return best.select("grp", "best.*").drop("start")
 
 
-def _grouped(judged: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Add ``grp``, the group that judges each row; also return the rows that each group's estimate is made from.
+def _blend(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """One estimate per group from its own, its language's and that of all documents."""
 
-    A language's estimate is made from all its documents, also those of large groups.
-    """
-    sound = judged.where("not base_failed")
-    groups = materialize(sound.groupBy("own", "language").agg(F.count(F.lit(1)).alias("n")), "groups")
-    large = groups.where(F.col("n") >= MIN_GROUP).select("own", F.lit(True).alias("large"))
-    languages = groups.groupBy("language").agg(
-        (F.sum("n") >= MIN_GROUP).alias("common"), (F.min("n") < MIN_GROUP).alias("has_small")
-    )
-    quartiles = F.percentile_approx("word_length", [0.25, 0.5, 0.75], 1000)
-    rare = materialize(
-        sound.join(languages.where("not common"), "language", "left_semi").groupBy("language").agg(quartiles.alias("q")).select(
-            "language", F.col("q")[1].alias("usual"), ((F.col("q")[2] - F.col("q")[0]) / 1.35).alias("spread")
+    def mixed(n, centre, spread, broad_centre, broad_spread):
+        share, off = n / (n + PRIOR), centre - broad_centre
+        # The covariance of a mixture also holds the distance between its parts.
+        return (
+            share * centre + (1 - share) * broad_centre,
+            share * spread + (1 - share) * broad_spread + share * (1 - share) * np.outer(off, off),
+        )
+
+    for batch in batches:
+        rows = []
+        for row in batch.to_dict("records"):
+            own, language, everything = (
+                (np.array(row[f"{level}_centre"]), np.array(row[f"{level}_spread"]).reshape(len(FLOORS), -1))
+                for level in ("own", "language", "all")
+            )
+            # From units of the language's spread back to characters.
+            scale = np.array([row["unit"], 1, 1, 1])
+            broad = everything[0] * scale + np.array([row["usual"], 0, 0, 0]), everything[1] * np.outer(scale, scale)
+            centre, spread = mixed(row["n"], *own, *mixed(row["n_language"], *language, *broad))
+            rows.append([row["own"], *centre, *_weights(spread)])
+        yield pd.DataFrame(rows, columns=["own", *_estimate_columns()])
+
+
+def group_estimates(sound: DataFrame) -> DataFrame:
+    """Centre and distance factors for each group ``own`` of ``sound`` rows, which also have ``language`` and ``FLOORS``."""
+    floor = FLOORS["word_length"]
+    quartiles = F.percentile_approx("word_length", [0.25, 0.5, 0.75], RANKS)
+    languages = materialize(
+        sound.groupBy("language").agg(F.count(F.lit(1)).alias("n_language"), quartiles.alias("q")).select(
+            "language", "n_language", F.col("q")[1].alias("usual"),
+            (F.greatest((F.col("q")[2] - F.col("q")[0]) / 1.35, F.lit(floor)) / floor).alias("unit"),
         ),
-        "rare-languages",
+        "languages",
     )
-    floor = FLOORS["word_length"]
-    relative = (F.col("word_length") - F.col("usual")) * floor / F.greatest("spread", F.lit(floor))
-    judged = (
-        judged.join(large, "own", "left")
-        .join(languages, "language", "left")
-        .join(rare, "language", "left")
-        .withColumn("grp", F.when(F.col("large"), F.col("own")).when(F.col("common"), F.col("language")).otherwise("rare"))
-        .withColumn("word_length", F.when(F.col("usual").isNotNull(), relative).otherwise(F.col("word_length")))
+    others = [name for name in FLOORS if name != "word_length"]
+    relative = (F.col("word_length") - F.col("usual")) / F.col("unit")
+    levels = F.array(
+        F.struct(F.col("own").alias("grp"), "word_length"), F.struct(F.col("language").alias("grp"), "word_length"),
+        F.struct(F.lit("all").alias("grp"), relative.alias("word_length")),
+    )
+    members = sound.join(languages, "language").select(F.explode(levels).alias("level"), *others).select("level.*", *others)
+    found = materialize(robust_estimates(members), "best-estimates")
+
+    def of(level: str) -> DataFrame:
+        centre = F.array(*[f"m{i}" for i in range(len(FLOORS))])
+        return found.select(F.col("grp").alias(f"{level}_grp"), centre.alias(f"{level}_centre"), F.col("spread").alias(f"{level}_spread"))
+
+    groups = sound.groupBy("own", "language").agg(F.count(F.lit(1)).alias("n")).join(languages, "language")
+    levelled = (
+        groups.join(of("own"), F.col("own") == F.col("own_grp"))
+        .join(of("language"), F.col("language") == F.col("language_grp"))
+        .withColumn("everything", F.lit("all"))
+        .join(of("all"), F.col("everything") == F.col("all_grp"))
     )
-    whole = F.when(F.col("common") & F.col("has_small"), F.col("language"))
-    estimated = F.explode(F.array_distinct(F.array_compact(F.array("grp", whole))))
-    return judged, judged.where("not base_failed").select(estimated.alias("grp"), *FLOORS)
+    return levelled.mapInPandas(_blend, "own string, " + ", ".join(f"{c} double" for c in _estimate_columns()))
 
 
 def judge_documents(docs: DataFrame, cutoff: float = 8.0) -> DataFrame:
@@ -197,11 +252,10 @@ def judge_documents(docs: DataFrame, cutoff: float = 8.0) -> DataFrame:
         .withColumn("line_repeats", F.when(~failed, F.sqrt(F.col("n_dup_lines") / F.col("n_lines"))))
         .withColumn("word_repeats", F.when(~failed, F.sqrt(F.col("n_repeat_words") / F.col("n_words"))))
     )
-    judged, members = _grouped(judged)
-    estimates = robust_estimates(members)
+    estimates = materialize(group_estimates(judged.where("not base_failed")), "group-estimates")
     distance = F.when(~F.col("base_failed"), F.sqrt(F.greatest(_distance(), F.lit(0.0))))
     return (
-        judged.join(estimates, "grp", "left")
+        judged.join(estimates, "own", "left")
         .withColumn("distance", distance)
         .select("doc_id", *STATISTICS, "base_failed", "distance", F.coalesce(F.col("distance") <= cutoff, F.lit(False)).alias("kept"))
     )
