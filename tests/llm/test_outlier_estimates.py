@@ -41,8 +41,8 @@ def _plain_estimate(points: np.ndarray) -> float:
 def test_estimates_equal_plain_steps_and_leave_out_far_points(spark):
     """In groups of 12 with three far points, no nine documents have a smaller determinant.
 
-    Among near points alone the steps may end beside the smallest one, as in any such
-    search; there the estimates only have to equal the plain version.
+    With fewer far points the steps may end beside the smallest determinant, as in any
+    such search; there the estimates only have to equal the plain version.
     """
     draw, groups = np.random.default_rng(5), {}
     for k in range(16):
