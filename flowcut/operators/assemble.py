@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowcut.operators.ordinal import with_ordinal
-from flowcut.session import materialize
+from flowcut.session import materialize, tasks_for
 
 IDLE_TIMEOUT_US = 30_000_000
 # Width of the time chunks an endpoint pair is cut into.  Any width gives the
@@ -66,15 +66,16 @@ def with_endpoints(packets: DataFrame, chunk_us: int = PAIR_CHUNK_US) -> DataFra
     )
 
 
-def frame_pieces(packets: DataFrame, idle_us: int = IDLE_TIMEOUT_US, chunk_us: int = PAIR_CHUNK_US) -> DataFrame:
+def frame_pieces(packets: DataFrame, tasks: int, idle_us: int = IDLE_TIMEOUT_US, chunk_us: int = PAIR_CHUNK_US) -> DataFrame:
     """One row per piece: the frames of one time chunk of a pair between idle gaps.
 
     ``seg`` numbers the pieces of a chunk from 0 in time order.  Gaps (in
     milliseconds) are those between frames of the same piece; gaps across
     piece edges are added when pieces are stitched into flows.  Side ``a`` is
     the frames sent by the pair's first endpoint, side ``b`` the others.
+    The frames are dealt to ``tasks`` tasks.
     """
-    frames = with_endpoints(packets, chunk_us)
+    frames = with_endpoints(packets, chunk_us).repartition(tasks, *PAIR, "chunk")
     order = ["ts_us", "pkt_no"]
     in_chunk = Window.partitionBy(*PAIR, "chunk").orderBy(*order)
     prev = F.lag("ts_us").over(in_chunk)
@@ -303,6 +304,7 @@ def assemble_flows(
     idle_us: int = IDLE_TIMEOUT_US,
     chunk_us: int = PAIR_CHUNK_US,
     columns: Sequence[str] | None = None,
+    frame_count: int | None = None,
 ) -> DataFrame:
     """Flows of decoded frames with ``seq`` and the wanted ``columns`` (default: every per-flow statistic).
 
@@ -311,8 +313,13 @@ def assemble_flows(
     scanned and shuffled only once.  Columns are chosen before that write, so
     only the statistics they need are computed.  Frames with a ``file_id`` give
     flows with ``files``, the number of files their frames came from.
+
+    The number of frames sets the number of tasks, so that a task needs the same
+    memory however many frames there are.  They are counted unless ``frame_count``
+    tells it, which saves decoding them twice.
     """
-    pieces = stitch_pieces(frame_pieces(packets, idle_us, chunk_us), idle_us)
+    tasks = tasks_for(packets.sparkSession, packets.count() if frame_count is None else frame_count)
+    pieces = stitch_pieces(frame_pieces(packets, tasks, idle_us, chunk_us).repartition(tasks, *PAIR), idle_us)
     flows = flow_statistics(merge_pieces(pieces))
     if columns is not None:
         flows = flows.select(*dict.fromkeys(["capture", "first_ts_us", "first_pkt_no", *columns]))

@@ -13,13 +13,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flowcut.session import tasks_for
+
 
 def with_ordinal(
     df: DataFrame, part_cols: list[str], order_cols: list[Column | str], bucket: Column, name: str = "ordinal"
 ) -> DataFrame:
     """Add ``name``: the 0-based position of each row in its ``part_cols`` group by ``order_cols``.
 
-    ``bucket`` must not decrease along ``order_cols`` within a group.
+    ``bucket`` must not decrease along ``order_cols`` within a group.  ``df`` is read
+    three times (its rows are counted first), so it should be a written table.
     """
     bucketed = df.withColumn("_bucket", bucket)
     sizes = bucketed.groupBy(*part_cols, "_bucket").agg(F.count(F.lit(1)).alias("_rows"))
@@ -28,8 +31,10 @@ def with_ordinal(
         *part_cols, "_bucket", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_offset")
     )
     inside = Window.partitionBy(*part_cols, "_bucket").orderBy(*order_cols)
+    tasks = tasks_for(df.sparkSession, df.count())
     return (
-        bucketed.join(offsets, [*part_cols, "_bucket"])
+        bucketed.repartition(tasks, *part_cols, "_bucket")
+        .join(offsets, [*part_cols, "_bucket"])
         .withColumn(name, (F.col("_offset") + F.row_number().over(inside) - 1).cast("bigint"))
         .drop("_bucket", "_offset")
     )

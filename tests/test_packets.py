@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flowcut.operators import assemble as A
+from flowcut.session import ROWS_PER_TASK, tasks_for
 from flowcut.sources.pcap import check_files, decode_files, is_classic
 
 A_EP, B_EP = ("10.0.0.1", 50000), ("192.0.2.9", 443)
@@ -189,3 +190,11 @@ def test_chunk_width_does_not_change_flows(spark):
                 assert n[key] == pytest.approx(value, rel=1e-12, abs=1e-9), key
             else:
                 assert n[key] == value, key
+
+
+def test_tasks_grow_with_the_rows(spark):
+    """A task's share of frames stays the same size, so its memory does too."""
+    cores = spark.sparkContext.defaultParallelism
+    assert [tasks_for(spark, rows) for rows in (0, 10, 100 * ROWS_PER_TASK + 1)] == [cores, cores, 101]
+    packets = spark.createDataFrame(exchange_rows(), PACKET_DDL)
+    assert A.frame_pieces(packets, 30).rdd.getNumPartitions() == 30
