@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
+from flowcut.operators.block_requests import blocks_of_slices, lay_out_slices
+from flowcut.operators.dataset import build_blocks
+from flowcut.operators.features import records_from_table
 from flowcut.operators.scoring import failed_blocks, score_answers
 from flowcut.plans import capture_jobs, model_jobs
 from flowcut.plans.label_jobs import update_labels
 from flowcut.plans.tables import table
+from flowcut.spec import V1_SPEC, BlockSpec
 
 
 def test_block_requests_follow_their_rules(spark, small_dir):
@@ -24,6 +30,19 @@ def test_block_requests_follow_their_rules(spark, small_dir):
             assert all(r["blocks"] == -(-r["flows"] // size) and r["max_flows"] <= size for r in found.values())
 
 
+def test_requests_share_one_shuffle_of_the_flows(spark, small_dir):
+    # Some flows come twice and some have no start time; blocks reach over slices, and slices over blocks.
+    flows = table(spark, small_dir, "flows").withColumn("first_seen", F.expr("if(seq % 11 = 3, null, first_seen)"))
+    records = records_from_table(flows.unionAll(flows.where("seq % 7 = 0")))
+    specs = [V1_SPEC, BlockSpec("time", 60), BlockSpec("time", 1e6), BlockSpec("count", 1), BlockSpec("count", 7), BlockSpec("count", 1e6)]
+    slices = lay_out_slices(records, specs, slice_rows=16, chunk_rows=64)
+    for number, spec in enumerate(specs):
+        blocks = blocks_of_slices(slices, number, spec)
+        assert sorted(blocks.collect()) == sorted(build_blocks(records, spec).collect())
+        # Only pieces of blocks that reach over the edge of a slice are moved.
+        assert blocks._jdf.queryExecution().sparkPlan().toString().count("Exchange") <= 1
+
+
 def test_answers_score_by_exact_labels(spark):
     # Truth and answers are made up for the test.
     truth = '{"1":{"proto":"DNS","cat":"Network"},"1":{"proto":"TLS","cat":"Web"},"2":{"proto":"TLS","cat":"Web"}}'
