@@ -27,6 +27,7 @@ import uuid
 import zlib
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -44,8 +45,7 @@ PERCENTILE = 90
 BATCH = 256
 HEADER = np.dtype([("least", "<u4"), ("bits", "u1"), ("zero", "u1"), ("exceptions", "<u2")])
 FOOTER = struct.Struct("<4Q")
-#: Marks where a text is cut; a character of the private use area.
-CUT = "\ue000"
+#: Pieces that a worker remembers; beyond that it forgets the later half, as frequent ones come early.
 CACHED_PIECES = 800_000
 #: A space beside other white space: there the cut of a text depends on more than that space.
 DOUBLE_SPACE = re.compile(r" (?:(?=\s)|(?<=\s ))")
@@ -187,8 +187,8 @@ def text_encoder(tokenizer_file: str) -> Callable[[str], bytes]:
 
     A byte-level tokenizer never joins characters across a single space between two
     others, so such texts are encoded piece by piece and pieces seen before are
-    looked up.  New pieces are encoded together: each begins with the only space it
-    has, so the tokens that begin with a space tell the pieces apart.  Other texts
+    looked up.  New pieces are encoded together, each after a space: they hold none
+    themselves, so the tokens that begin with a space tell the pieces apart.  Other texts
     and tokenizers are encoded as they are.  A worker keeps its encoder for later tasks.
     """
     from tokenizers import Tokenizer
@@ -208,23 +208,27 @@ def text_encoder(tokenizer_file: str) -> Callable[[str], bytes]:
     spaced[[number for token, number in tokenizer.get_vocab().items() if token.startswith("\u0120")]] = True
 
     def learn(pieces: list[str]) -> None:
-        """Add pieces that begin with a space to ``known``."""
-        data = whole(["".join(pieces)])[0]
+        """Add pieces to ``known``, each with the ids that it has after a space."""
+        data = whole([" " + " ".join(pieces)])[0]
         starts = np.flatnonzero(spaced[np.frombuffer(data, "<u4")]) * 4
         ends = [*starts[1:].tolist(), len(data)]
         known.update(zip(pieces, [data[a:b] for a, b in zip(starts.tolist(), ends)], strict=True))
 
     def encode(text: str) -> bytes:
-        if not piecewise or CUT in text or any(token in text for token in added) or text != text.strip() or DOUBLE_SPACE.search(text):
+        if not piecewise or any(token in text for token in added) or text != text.strip() or DOUBLE_SPACE.search(text):
             return whole([text])[0]
-        pieces = text.replace(" ", CUT + " ").split(CUT)
         if len(known) > CACHED_PIECES:
+            earlier = dict(islice(known.items(), CACHED_PIECES // 2))
             known.clear()
+            known.update(earlier)
+        pieces = text.split(" ")
+        # No space comes before the first piece, so it has a key of its own: only such keys hold a space.
+        first, pieces[0] = pieces[0], f" {pieces[0]}"
         if pieces[0] not in known:
-            known[pieces[0]] = whole(pieces[:1])[0]
-        new = [piece for piece in set(pieces[1:]) if piece not in known]
+            known[pieces[0]] = whole([first])[0]
+        new = set(pieces).difference(known)
         if new:
-            learn(new)
+            learn(list(new))
         return b"".join(map(known.__getitem__, pieces))
 
     return encode

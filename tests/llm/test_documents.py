@@ -21,6 +21,7 @@ from flowcut.llm.near_copies import BANDS, ROWS, near_copy_groups
 from flowcut.llm.outliers import judge_documents, text_statistics
 from flowcut.llm.packing import pack_documents
 from flowcut.llm.queries import packed_documents
+from flowcut.llm import token_files
 from flowcut.llm.token_files import decode_blocks, encode_blocks, read_token_files, text_encoder, write_token_files
 from flowcut.session import scratch_path
 
@@ -110,6 +111,36 @@ def test_token_files_round_trip(spark, docs, rows):
     assert sorted(got) == sorted(expected)
 
 
+def test_frequent_pieces_stay_known(tmp_path, monkeypatch):
+    """Beyond the limit a worker forgets late pieces, not the early ones that most texts share."""
+    import tokenizers
+    from tokenizers import models, pre_tokenizers
+
+    letters = sorted(pre_tokenizers.ByteLevel.alphabet())
+    tokenizer = tokenizers.Tokenizer(models.BPE(vocab={c: n for n, c in enumerate(letters)}, merges=[]))
+    tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
+    tokenizer.save(str(tmp_path / "letters.json"))
+    encoded = []
+
+    class Recorder:
+        from_file = staticmethod(lambda path: Recorder())
+
+        def __getattr__(self, name):
+            return getattr(tokenizer, name)
+
+        def encode_batch_fast(self, texts, **options):
+            encoded.extend(texts)
+            return tokenizer.encode_batch_fast(texts, **options)
+
+    monkeypatch.setattr(tokenizers, "Tokenizer", Recorder)
+    monkeypatch.setattr(token_files, "CACHED_PIECES", 20)
+    encode = text_encoder(str(tmp_path / "letters.json"))
+    for k in range(40):
+        text = f"often seen rare{k} often"
+        assert encode(text) == np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+    assert sum("seen" in text for text in encoded) == 1
+
+
 def test_blocks_of_ids_round_trip():
     random = np.random.default_rng(3)
     ids = np.stack([random.integers(0, 2**top, 1024) for top in (1, 7, 16, 32)] + [np.full(1024, 9)]).astype("<u4")
