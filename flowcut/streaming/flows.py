@@ -13,7 +13,7 @@ first stamp and frame; only then is a flow's number certain.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -26,6 +26,8 @@ from flowcut.session import materialize
 
 #: Groups of endpoint pairs that a capture's state is spread over; fixed for the life of a checkpoint.
 BUCKETS = 16
+#: Frames of a bucket that are merged at once, so that memory follows its flows and not its frames.
+FRAMES_AT_ONCE = 100_000
 
 FLOW_SCHEMA = (
     "capture string, seq bigint, client_ip string, client_port int, server_ip string, server_port int, proto string, "
@@ -52,19 +54,36 @@ def merge_intervals(rows: pd.DataFrame, idle_us: int) -> pd.DataFrame:
     return rows.groupby((~goes_on).cumsum(), sort=False).agg(first | {"last_ts": "max", "packets": "sum"}).reset_index(drop=True)
 
 
+def merge_batches(batches: Iterable[pd.DataFrame], idle_us: int) -> pd.DataFrame:
+    """``merge_intervals`` over all batches; it holds no more frames at once than ``FRAMES_AT_ONCE``, or than there are flows."""
+    numbers = dict.fromkeys([name for name, kind in FIELDS.items() if kind != "string"], np.int64)
+    held, waiting, flows = [pd.DataFrame(columns=list(FIELDS))], 0, 0
+    for batch in batches:
+        if len(batch):
+            held = [*(rows for rows in held if len(rows)), batch[list(FIELDS)].astype(numbers)]
+            waiting += len(batch)
+        if waiting > max(flows, FRAMES_AT_ONCE):
+            held, waiting = [merge_intervals(pd.concat(held, ignore_index=True), idle_us)], 0
+            flows = len(held[0])
+    return merge_intervals(pd.concat(held, ignore_index=True), idle_us) if waiting else held[0]
+
+
 def flow_merger(idle_us: int = IDLE_TIMEOUT_US):
     """The state function of one capture and bucket for ``applyInPandasWithState``."""
 
     def merge(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        frames = pd.concat(list(batches), ignore_index=True)
-        ended = bool(frames["ts_us"].isna().any())
-        rows = frames[frames["ts_us"].notna()][list(FIELDS)]
-        if state.exists:
-            known = pd.DataFrame(dict(zip(FIELDS, map(list, state.get))))
-            rows = pd.concat([known, rows], ignore_index=True) if len(rows) else known
-        numbers = [name for name, kind in FIELDS.items() if kind != "string"]
-        if len(rows):
-            rows = merge_intervals(rows.astype(dict.fromkeys(numbers, np.int64)), idle_us)
+        ended = False
+
+        def frames() -> Iterator[pd.DataFrame]:
+            nonlocal ended
+            if state.exists:
+                yield pd.DataFrame(dict(zip(FIELDS, map(list, state.get))))
+            for batch in batches:
+                is_end = batch["ts_us"].isna()
+                ended |= bool(is_end.any())
+                yield batch[~is_end]
+
+        rows = merge_batches(frames(), idle_us)
         if not ended:
             state.update(tuple(rows[name].tolist() for name in FIELDS))
             return

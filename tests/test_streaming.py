@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+from types import SimpleNamespace
 
 import pandas as pd
 import pytest
@@ -13,6 +14,7 @@ from flowcut.operators.assemble import assemble_flows
 from flowcut.plans.block_jobs import line_blocks
 from flowcut.plans.capture_jobs import capture_files_to_flow_files, flow_lines_to_block_files
 from flowcut.spec import BlockSpec
+from flowcut.streaming import flows
 from flowcut.streaming.blocks import start_block_stream
 from flowcut.streaming.captures import read_blocks, start_capture_stream, watch_folder
 from flowcut.streaming.flows import FIELDS, merge_intervals, read_flow_table, start_flow_stream
@@ -111,6 +113,25 @@ def test_intervals_keep_one_row_per_flow():
     assert joined[["ts_us", "last_ts", "packets"]].values.tolist() == [[0, 100, 6]]
 
 
+def test_frames_of_a_bucket_are_merged_in_parts(monkeypatch):
+    """Made-up frames of 9 pairs, half of them late, and in no batch more than 50."""
+    frames = pd.DataFrame(
+        [("UDP", "a", n % 9, "b", 1, n * 7 % 1000, n, n * 7 % 1000, 1) for n in range(1000)], columns=list(FIELDS)
+    )
+    sizes, whole = [], merge_intervals(frames, 10)
+
+    def recorded(rows, idle_us):
+        sizes.append(len(rows))
+        return merge_intervals(rows, idle_us)
+
+    monkeypatch.setattr(flows, "merge_intervals", recorded)
+    monkeypatch.setattr(flows, "FRAMES_AT_ONCE", 100)
+    state = SimpleNamespace(exists=False, update=lambda value: setattr(state, "value", value))
+    list(flows.flow_merger(10)(("c", 0), (frames[k : k + 50] for k in range(0, 1000, 50)), state))
+    assert pd.DataFrame(dict(zip(FIELDS, state.value))).equals(whole)
+    assert max(sizes) < 1000
+
+
 def test_landing_captures_give_the_blocks_of_the_batch_job(spark):
     """Two capture files and one other file land in turn; then one whose name is taken."""
     root, spec = tempfile.mkdtemp(prefix="landing-"), BlockSpec("time", 1.0)
