@@ -33,7 +33,7 @@ from flowcut.session import materialize
 
 #: Text per block; a longer text is a block of its own.
 BLOCK_BYTES = 8 << 20
-#: Distinct words of a block that are encoded together.
+#: Words of a block that are lined up, or put together to texts, at once: this bounds a task's memory.
 WORDS_AT_ONCE = 50_000
 #: Neither tokenizer joins characters across a single space between two others.
 WORD_START = re.compile(r"(?<=\S)(?= \S)")
@@ -86,10 +86,6 @@ class TokenizerPair:
 
     def encode(self, words: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
         """For both tokenizers, the ids of ``words``, which begin with a space, and how many each word has."""
-        parts = [self._encode(words[k:k + WORDS_AT_ONCE]) for k in range(0, len(words), WORDS_AT_ONCE)] or [self._encode([])]
-        return [(np.concatenate(ids), np.concatenate(counts)) for ids, counts in (zip(*side) for side in zip(*parts))]
-
-    def _encode(self, words: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
         # Beside white space, what surrounds a word would change its tokens; all others are encoded in one go.
         alone = [k for k, word in enumerate(words) if word[1:2].isspace() or word[-1].isspace()]
         together = words.copy()
@@ -193,27 +189,46 @@ def align_words(pair: TokenizerPair, words: list[str]) -> tuple[np.ndarray, dict
     return spelled, numbers, names, cut_column(pa.array(places.astype(np.uint32)), numbers["n_links"]), pairs
 
 
-def align(pair: TokenizerPair, texts: list[str]) -> tuple[dict[str, list], np.ndarray, np.ndarray]:
-    """Groups and links of texts: columns with one value per text, the id pairs, and how often each is linked.
+def align_all_words(pair: TokenizerPair, words: list[str]) -> tuple[np.ndarray, dict[str, np.ndarray], pa.Array, pa.Array, np.ndarray]:
+    """What ``align_words`` returns, for any number of words: a part of them at a time."""
+    parts = [align_words(pair, words[k:k + WORDS_AT_ONCE]) for k in range(0, len(words), WORDS_AT_ONCE)] or [align_words(pair, [])]
+    spelled, numbers, names, links, found = zip(*parts)
+    pairs, places = np.unique(np.concatenate(found), return_inverse=True)
+    places = np.split(places.astype(np.uint32), np.cumsum([len(own) for own in found[:-1]]))
+    links = [pa.ListArray.from_arrays(own.offsets, pa.array(at[own.values.to_numpy()])) for own, at in zip(links, places)]
+    numbers = {name: np.concatenate([own[name] for own in numbers]) for name in numbers[0]}
+    return np.concatenate(spelled), numbers, pa.concat_arrays(names), pa.concat_arrays(links), pairs
+
+
+def align(pair: TokenizerPair, ids: list[int], texts: list[str]) -> Iterator[dict[str, list]]:
+    """Groups and links of texts: columns with one value per text, for some texts at a time.
 
+    The last columns hold one value each: the id pairs of all texts, and how often each is linked.
     Both tokenizers cut between words, so each distinct word is lined up once.
     """
     places: dict[str, int] = defaultdict(count().__next__)  # numbers each new word
     found = [np.fromiter(map(places.__getitem__, WORD_START.split(" " + text) if text else []), np.int64) for text in texts]
-    spelled, numbers, names, links, pairs = align_words(pair, list(places))
-    used, counts = np.concatenate(found), np.array([len(own) for own in found], np.int64)
-    # A text with a word that one tokenizer does not spell has no tokens.
-    whole = np.diff(starts_of(~spelled[used])[starts_of(counts)]) == 0
-    used, counts = used[np.repeat(whole, counts)], counts * whole
-    texts_at = starts_of(counts)
-    columns = {name: np.diff(starts_of(values[used])[texts_at]).tolist() for name, values in numbers.items()}
-
-    written = pc.binary_join(cut_column(names.take(pa.array(used)), counts), "")
-    columns["groups_sha256"] = [hashlib.sha256(x.as_buffer()[:-1]).hexdigest() if n else "" for x, n in zip(written, columns["n_a"])]
-    linked = pc.list_flatten(links.take(pa.array(used))).to_numpy()
-    bounds = starts_of(np.array(columns["n_links"], np.int64)).tolist()
-    columns["links"] = [linked[x:y].tobytes() for x, y in zip(bounds, bounds[1:])]
-    return columns, pairs, np.bincount(linked, minlength=len(pairs))
+    spelled, numbers, names, links, pairs = align_all_words(pair, list(places))
+    del places
+    totals = np.zeros(len(pairs), np.int64)
+    part = np.cumsum([len(own) for own in found]) // WORDS_AT_ONCE
+    edges = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(texts)]
+    for first, last in zip(edges, edges[1:]):
+        used, counts = np.concatenate(found[first:last]), np.array([len(own) for own in found[first:last]], np.int64)
+        # A text with a word that one tokenizer does not spell has no tokens.
+        whole = np.diff(starts_of(~spelled[used])[starts_of(counts)]) == 0
+        used, counts = used[np.repeat(whole, counts)], counts * whole
+        texts_at = starts_of(counts)
+        columns = {name: np.diff(starts_of(values[used])[texts_at]).tolist() for name, values in numbers.items()}
+
+        written = pc.binary_join(cut_column(names.take(pa.array(used)), counts), "")
+        columns["groups_sha256"] = [hashlib.sha256(x.as_buffer()[:-1]).hexdigest() if n else "" for x, n in zip(written, columns["n_a"])]
+        linked = pc.list_flatten(links.take(pa.array(used))).to_numpy()
+        bounds = starts_of(np.array(columns["n_links"], np.int64)).tolist()
+        columns["links"] = [linked[x:y].tobytes() for x, y in zip(bounds, bounds[1:])]
+        totals += np.bincount(linked, minlength=len(pairs))
+        yield {"doc_id": ids[first:last], **columns}
+    yield {"pairs": [pairs], "counts": [totals]}
 
 
 def _align_blocks(byte_file: str, piece_file: str):
@@ -238,13 +253,11 @@ def _align_blocks(byte_file: str, piece_file: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pair = tokenizer_pair(byte_file, piece_file)
         for number, (ids, texts) in enumerate(blocks(batches)):
-            columns, pairs, totals = align(pair, texts)
             block = TaskContext.get().partitionId() << 32 | number
-            none = [None] * len(ids)
-            rows = {"block": [block] * len(ids), "doc_id": ids, **columns, "pairs": none, "counts": none}
-            yield pa.RecordBatch.from_pydict(rows, schema)
-            own = dict.fromkeys(schema.names, [None]) | {"block": [block], "pairs": [pairs], "counts": [totals]}
-            yield pa.RecordBatch.from_pydict(own, schema)
+            for columns in align(pair, ids, texts):
+                size = len(next(iter(columns.values())))
+                rows = dict.fromkeys(schema.names, [None] * size) | {"block": [block] * size} | columns
+                yield pa.RecordBatch.from_pydict(rows, schema)
 
     return run
 

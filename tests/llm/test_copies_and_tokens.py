@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from flowcut.llm import token_alignment
 from flowcut.llm.exact_copies import exact_copy_groups
 from flowcut.llm.fuse_filters import build_filter, filter_holds
 from flowcut.llm.middle_fill import fill_in_middle, restored_text
@@ -153,6 +154,26 @@ def test_alignment_equals_a_plain_version(docs, texts, monkeypatch):
     assert pairs.agg(F.sum("total")).first()[0] == sum(row[4] for row in wanted)
 
 
+def test_alignment_handles_a_few_words_at_a_time(monkeypatch):
+    pair = token_alignment.TokenizerPair(*(os.path.join(os.environ["TOKENIZER_DIR"], name) for name in TOKENIZERS))
+    texts = ["one two three one", "", "two  four\n five", "two \u2581 spelled otherwise", "six seven eight nine ten eleven", "one"]
+    ids = list(range(len(texts)))
+
+    def merged(rows):
+        *parts, last = rows
+        columns = {name: [value for part in parts for value in part[name]] for name in parts[0]}
+        return columns, [own[0].tolist() for own in last.values()], len(parts)
+
+    *whole, parts = merged(token_alignment.align(pair, ids, texts))
+    assert parts == 1
+    sizes, align_words = [], token_alignment.align_words
+    monkeypatch.setattr(token_alignment, "WORDS_AT_ONCE", 4)
+    monkeypatch.setattr(token_alignment, "align_words", lambda pair, words: sizes.append(len(words)) or align_words(pair, words))
+    *cut, parts = merged(token_alignment.align(pair, ids, texts))
+    assert cut == whole and parts > 1
+    assert max(sizes) == 4
+
+
 def test_empty_tables_give_empty_results(no_docs):
     folder = os.environ["TOKENIZER_DIR"]
     assert exact_copy_groups(no_docs, load=F.lit(0), loads=2).count() == 0
