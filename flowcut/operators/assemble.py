@@ -228,7 +228,10 @@ def flow_statistics(flows: DataFrame) -> DataFrame:
     Directions are named from the client: ``out`` frames are sent by the
     client, ``back`` frames by the server.
     """
-    agg = flows.withColumn("client_is_a", F.col("first_is_a"))
+    bin_counts = F.array(*[F.col(f"bin_{i}") for i in range(BIN_COUNT)])
+    # A column of its own: inside the function over the bins it would be added up again for every bin.
+    binned = F.aggregate(bin_counts, F.lit(0).cast("bigint"), lambda acc, c: acc + c)
+    agg = flows.withColumn("client_is_a", F.col("first_is_a")).withColumn("binned", binned)
 
     def out(name):
         return _pick("a", "b", name)
@@ -245,12 +248,10 @@ def flow_statistics(flows: DataFrame) -> DataFrame:
     zero = F.lit(0.0)
     out_bytes = F.coalesce(out("bytes"), F.lit(0)).cast("bigint")
     back_bytes = F.coalesce(back("bytes"), F.lit(0)).cast("bigint")
-    bin_counts = F.array(*[F.col(f"bin_{i}") for i in range(BIN_COUNT)])
-    total_binned = F.aggregate(bin_counts, F.lit(0).cast("bigint"), lambda acc, c: acc + c)
     normalized = F.array_join(
         F.transform(
             bin_counts,
-            lambda c: F.when(total_binned > 0, F.floor(F.lit(100) * c / total_binned)).otherwise(F.lit(0))
+            lambda c: F.when(F.col("binned") > 0, F.floor(F.lit(100) * c / F.col("binned"))).otherwise(F.lit(0))
             .cast("bigint").cast("string"),
         ),
         ",",

@@ -192,6 +192,18 @@ def test_chunk_width_does_not_change_flows(spark):
                 assert n[key] == value, key
 
 
+def test_length_bins_are_added_up_once_for_each_flow(spark):
+    packets = spark.createDataFrame(exchange_rows(), PACKET_DDL)
+    flows = A.flow_statistics(A.merge_pieces(A.stitch_pieces(A.frame_pieces(packets, 1))))
+    fields = "spark.sql.debug.maxToStringFields"
+    spark.conf.set(fields, "1000")
+    try:
+        plan = flows.select("normalized")._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        spark.conf.unset(fields)
+    assert plan.count("aggregate(") == 1
+
+
 def test_tasks_grow_with_the_rows(spark):
     """A task's share of frames stays the same size, so its memory does too."""
     cores = spark.sparkContext.defaultParallelism
