@@ -44,14 +44,21 @@ STATE_SCHEMA = ", ".join(f"{name} array<{kind}>" for name, kind in FIELDS.items(
 
 def merge_intervals(rows: pd.DataFrame, idle_us: int) -> pd.DataFrame:
     """Join rows of one endpoint pair that are at most ``idle_us`` apart; a row is a frame or an earlier result."""
-    source, target = (list(zip(rows[ip], rows[port])) for ip, port in (("src_ip", "src_port"), ("dest_ip", "dst_port")))
-    pairs = [(proto, min(ends), max(ends)) for proto, *ends in zip(rows["proto"], source, target)]
-    rows = rows.assign(pair=pd.factorize(pd.Series(pairs, index=rows.index, dtype=object))[0])
-    rows = rows.sort_values(["pair", "ts_us", "pkt_no"], kind="stable", ignore_index=True)
-    seen_until = rows.groupby("pair")["last_ts"].cummax()
-    goes_on = rows["pair"].eq(rows["pair"].shift()) & (rows["ts_us"] - seen_until.shift() <= idle_us)
-    first = {name: "first" for name in FIELDS}
-    return rows.groupby((~goes_on).cumsum(), sort=False).agg(first | {"last_ts": "max", "packets": "sum"}).reset_index(drop=True)
+    ips = pd.factorize(np.concatenate([rows["src_ip"], rows["dest_ip"]]))[0].reshape(2, -1)
+    ports = np.stack([rows["src_port"], rows["dst_port"]])
+    # A pair has the same two ends in both directions, so its smaller end comes first.
+    turned = (ips[0] > ips[1]) | ((ips[0] == ips[1]) & (ports[0] > ports[1]))
+    pair = np.stack([pd.factorize(rows["proto"])[0], *np.where(turned, ips[::-1], ips), *np.where(turned, ports[::-1], ports)])
+    order = np.lexsort([rows["pkt_no"], rows["ts_us"], *pair[::-1]])
+    rows, pair = rows[list(FIELDS)].iloc[order].reset_index(drop=True), pair[:, order]
+    new_pair = np.ones(len(rows), bool)
+    new_pair[1:] = (pair[:, 1:] != pair[:, :-1]).any(axis=0)
+    seen_until = rows["last_ts"].groupby(new_pair.cumsum()).cummax()
+    starts = np.flatnonzero(new_pair | (rows["ts_us"] - seen_until.shift() > idle_us))
+    # A flow keeps the fields of its first row, but for its last stamp and its frames.
+    return rows.iloc[starts].reset_index(drop=True).assign(
+        last_ts=np.maximum.reduceat(rows["last_ts"].to_numpy(), starts), packets=np.add.reduceat(rows["packets"].to_numpy(), starts)
+    )
 
 
 def merge_batches(batches: Iterable[pd.DataFrame], idle_us: int) -> pd.DataFrame:

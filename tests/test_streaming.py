@@ -113,6 +113,20 @@ def test_intervals_keep_one_row_per_flow():
     assert joined[["ts_us", "last_ts", "packets"]].values.tolist() == [[0, 100, 6]]
 
 
+def test_only_both_directions_of_a_pair_are_one_flow():
+    """Made-up frames: swapped ports, one address at both ends, an unknown protocol and a repeated frame."""
+    ends = [
+        ("UDP", "a", 1, "b", 2), ("UDP", "b", 2, "a", 1), ("UDP", "a", 2, "b", 1), ("UDP", "a", 2, "a", 1), ("UDP", "a", 1, "a", 2),
+        (None, "a", 1, "b", 2), (None, "b", 2, "a", 1), (None, "b", 2, "a", 1),
+    ]
+    frames = pd.DataFrame([(*end, n, n, n, 1) for n, end in enumerate(ends)], columns=list(FIELDS))
+    merged = merge_intervals(frames, 30).sort_values("pkt_no")
+    assert merged[["proto", "src_ip", "src_port", "dest_ip", "dst_port", "pkt_no", "last_ts", "packets"]].values.tolist() == [
+        ["UDP", "a", 1, "b", 2, 0, 1, 2], ["UDP", "a", 2, "b", 1, 2, 2, 1], ["UDP", "a", 2, "a", 1, 3, 4, 2], [None, "a", 1, "b", 2, 5, 7, 3],
+    ]
+    assert merge_intervals(frames[:0], 30).empty
+
+
 def test_frames_of_a_bucket_are_merged_in_parts(monkeypatch):
     """Made-up frames of 9 pairs, half of them late, and in no batch more than 50."""
     frames = pd.DataFrame(
