@@ -126,25 +126,15 @@ def compare_v1_v2_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
             F.min("seq").alias("lo"), F.max("seq").alias("hi"), F.count(F.lit(1)).alias("n")
         )
 
-    m1, m2 = spans(v1), spans(v2)
-    v2_spans = m2.select("capture", "lo", "hi", "n").withColumn("in_v2", F.lit(True))
-    same = (
-        m1.join(v2_spans, ["capture", "lo", "hi", "n"], "left")
-        .groupBy("capture")
-        .agg(
-            F.count(F.lit(1)).alias("v1_blocks"),
-            F.sum("n").alias("v1_flows"),
-            F.count_if(F.coalesce("in_v2", F.lit(False))).alias("same_blocks"),
-        )
-    )
-    s2 = m2.groupBy("capture").agg(F.count(F.lit(1)).alias("v2_blocks"), F.sum("n").alias("v2_flows"))
-    return s2.join(same, "capture", "left").select(
-        "capture",
-        F.coalesce("v1_flows", F.lit(0)).cast("bigint").alias("v1_flows"),
-        F.col("v2_flows").cast("bigint").alias("v2_flows"),
-        F.coalesce("v1_blocks", F.lit(0)).cast("bigint").alias("v1_blocks"),
-        F.col("v2_blocks").cast("bigint").alias("v2_blocks"),
-        F.coalesce("same_blocks", F.lit(0)).cast("bigint").alias("same_blocks"),
+    # Equal blocks of both versions meet in one group, so each version is cut and read once.
+    blocks = spans(v1).withColumns({"v1": F.lit(1), "v2": F.lit(0)}).union(spans(v2).withColumns({"v1": F.lit(0), "v2": F.lit(1)}))
+    matched = blocks.groupBy("capture", "lo", "hi", "n").agg(F.sum("v1").alias("v1"), F.sum("v2").alias("v2"))
+    return matched.groupBy("capture").agg(
+        F.sum(F.col("n") * F.col("v1")).alias("v1_flows"),
+        F.sum(F.col("n") * F.col("v2")).alias("v2_flows"),
+        F.sum("v1").alias("v1_blocks"),
+        F.sum("v2").alias("v2_blocks"),
+        F.count_if((F.col("v1") > 0) & (F.col("v2") > 0)).alias("same_blocks"),
     )
 
 

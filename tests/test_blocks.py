@@ -6,10 +6,13 @@ import pandas as pd
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from flowcut.operators.blocks import _Rule, assign_chunk, summarize_chunk, time_block_ids, with_count_blocks
 from flowcut.operators.chunk_tree import combine_chunks, enter_chunks
 from flowcut.operators.dataset import with_blocks
+from flowcut.operators.features import RECORD_FIELDS
+from flowcut.plans.reports import compare_v1_v2_blocks
 from flowcut.spec import V1_SPEC, BlockSpec
 
 import sequential
@@ -142,3 +145,17 @@ def test_groups_of_chunks_on_spark(spark):
     values = [100.0 + (7 * k % 11) * 0.25 + 0.1 * k for k in range(40)]
     df = spark.createDataFrame([("c", k, t) for k, t in enumerate(values)], "capture string, seq bigint, t double")
     assert _ids(time_block_ids(df, 0.5, chunk_rows=2, group_chunks=3)) == sequential.time_blocks(values, 0.5)
+
+
+def test_versions_are_compared_by_whole_blocks(spark, tmp_path):
+    """Made-up flows with a copy, a flow without a time, one without an address, and a capture that only v2 keeps."""
+    flows = [("c", k, "a", t) for k, t in enumerate([100.0, 100.25, 100.5, 101.5, None, 200.0])]
+    flows += [("c", 3, "a", 101.5), ("c", 9, None, 300.0), ("d", 0, "a", None), ("e", 0, None, 1.0)]
+    table = spark.createDataFrame(flows, "capture string, seq bigint, src_ip string, first_seen double")
+    absent = {name: F.lit(None).cast("string") for name in RECORD_FIELDS if name not in table.columns}
+    table.withColumns(absent).write.parquet(f"{tmp_path}/flows.parquet")
+    found = compare_v1_v2_blocks(spark, str(tmp_path))
+    # Blocks of c: 0-2, 3 with its copy, and 5 in v1; 0-1, 2, 3 with its copy and 4, and 5 in v2.
+    assert sorted(map(tuple, found.collect())) == [("c", 6, 7, 3, 4, 1), ("d", 0, 1, 0, 1, 0)]
+    # For each version, one step enters the chunks and one cuts the blocks.
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("FlatMapGroupsInPandas") == 4
