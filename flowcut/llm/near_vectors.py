op3_near_vectors: compare vectors in blocks

Symptom: comparing the vectors that share a code takes most of the query's time, nearly all of it in Python.
Evidence: over 0.02 GB of embeddings the comparing stage took 55 s of task time; it multiplied each vector singly with all earlier ones of its unit, though most are near none.
Fix: 64 vectors are multiplied at once, and only those that may be near an earlier one are looked at singly; a cosine at the limit is still decided by the single product, so links stay the same.
Effect: at 0.6 GB of input CPU 450 -> 328 s, shuffle 1.27 -> 1.27 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 202 -> 202 MB; at 6 GB of input CPU 3991 -> 1854 s, shuffle 25.26 -> 25.26 GB, spill 0.00 -> 0.00 GB, read 1.41 -> 1.41 GB, longest task 42 -> 43 s, peak JVM execution memory of a task 407 -> 407 MB; with hot keys, at 0.6 GB of input CPU 426 -> 390 s, shuffle 0.93 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 157 -> 157 MB.

@@ -29,6 +29,10 @@ from flowcut.session import materialize
 
 BUCKET = 256
 CHUNK = 2048
+#: Vectors of a unit that are multiplied with those before them at once.
+ROWS = 64
+#: Far above the rounding error of a cosine.
+ROUNDING = 1e-9
 
 
 def table_shape(entries: int, cosine: float, recall: float) -> tuple[int, int]:
@@ -78,6 +82,21 @@ def _codes(bits: int, tables: int):
     return codes
 
 
+def _near_rows(vectors: np.ndarray, cosine: float) -> Iterator[tuple[int, np.ndarray]]:
+    """Each position whose vector may be near an earlier one, with its cosines to all earlier ones.
+
+    Most vectors are near none, which a product of whole blocks tells at once.  It rounds
+    otherwise than a product with one vector, so that one decides about cosines at the limit.
+    """
+    for start in range(0, len(vectors), ROWS):
+        block = vectors[start : start + ROWS] @ vectors[: start + ROWS].T
+        for k in np.flatnonzero(np.tril(block >= cosine - ROUNDING, start - 1).any(axis=1)):
+            i = start + int(k)
+            cosines = block[k, :i]
+            at_limit = (np.abs(cosines - cosine) <= ROUNDING).any()
+            yield i, vectors[:i] @ vectors[i] if at_limit else cosines
+
+
 def _compare(cosine: float):
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for unit in runs(batches, "unit"):
@@ -85,10 +104,10 @@ def _compare(cosine: float):
             ids, copies = unit.column("id").to_numpy(), unit.column("copies").to_numpy()
             sides = np.array([-1 if s is None else s for s in unit.column("side").to_pylist()])
             table = unit.column("table")[0].as_py()
-            codes = np.array(unit.column("codes").to_pylist(), np.int64)[:, :table]
+            codes = unit.column("codes").combine_chunks().flatten().to_numpy().reshape(len(ids), -1)[:, :table]
             count, labels = np.zeros(len(ids), np.int64), np.arange(len(ids))
-            for i in range(1, len(ids)):
-                near = np.flatnonzero((vectors[:i] @ vectors[i] >= cosine) & ((sides[:i] != sides[i]) | (sides[i] < 0)))
+            for i, cosines in _near_rows(vectors, cosine):
+                near = np.flatnonzero((cosines >= cosine) & ((sides[:i] != sides[i]) | (sides[i] < 0)))
                 near = near[~(codes[near] == codes[i]).any(axis=1)]
                 if len(near):
                     count[near] += copies[i]

@@ -9,7 +9,7 @@ import pytest
 
 from flowcut.llm.archives import archived_records, read_chunks, write_archives
 from flowcut.llm.main_text import extract_main_text
-from flowcut.llm.near_vectors import near_vector_groups
+from flowcut.llm.near_vectors import _near_rows, near_vector_groups, unit_vectors
 from flowcut.llm.page_blocks import blocks_of
 from flowcut.session import scratch_path
 
@@ -112,3 +112,15 @@ def test_near_vectors_equal_brute_force(spark):
     got = near_vector_groups(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
     assert {r["vec_id"]: (r["n_links"], r["component_id"]) for r in got} == expected
     assert all(r["kept"] == (r["vec_id"] == r["component_id"]) for r in got)
+
+
+def test_only_vectors_near_an_earlier_one_are_looked_at_singly():
+    """Made-up vectors of several blocks: 12 pairs are near, one of them exactly at the limit."""
+    random = np.random.default_rng(3)
+    rows = random.standard_normal((200, 64))
+    rows[150:162] = rows[20:32] + random.standard_normal((12, 64)) * 0.1
+    unit = unit_vectors([row.tobytes() for row in rows])
+    limit = min((unit[:i] @ unit[i])[i - 130] for i in range(150, 162))
+    found = {i: np.flatnonzero(cosines >= limit).tolist() for i, cosines in _near_rows(unit, limit)}
+    assert found == {i: [i - 130] for i in range(150, 162)}
+    assert not list(_near_rows(unit[:1], limit))
